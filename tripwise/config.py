@@ -29,6 +29,7 @@ class Config:
         knn_k: Numbers of neighbours tried for the neighbour vote.
         forest_depths: Tree depths tried for the random forest.
         forest_trees: Trees in the random forest.
+        files_per_batch: Most input files that a stream takes in one batch. ``None`` takes all new ones.
     """
 
     seed: int = 42
@@ -47,6 +48,7 @@ class Config:
     knn_k: tuple[int, ...] = (15, 35)
     forest_depths: tuple[int, ...] = (10, 20)
     forest_trees: int = 100
+    files_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         if self.cap_method not in CAP_METHODS:

@@ -1,20 +1,27 @@
-"""Data-quality checks on prepared flights. They report; they never change or remove a row."""
+"""Data-quality checks on prepared flights. They report; they never change or remove a row.
+
+Most checks read a frequency table rather than the flights, so the whole audit needs two scans.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwise.concurrency import side_by_side
 from tripwise.functions.classes import class_name
 from tripwise.functions.dates import month_start
 from tripwise.functions.numbers import count_sum, half_even, percent
 from tripwise.functions.text import clean_code
-from tripwise.operators.distributions import describe
-from tripwise.operators.duplicates import distinct_records, record_columns
-from tripwise.operators.features import code_counts
+from tripwise.operators.distributions import describe, histogram, number_counts
+from tripwise.operators.duplicates import distinct_records, duplicate_summary, record_columns
 from tripwise.operators.ordering import report_rank
-from tripwise.operators.reshape import lookup, stack_rows, union_all
-from tripwise.schema import NUMERIC_COLUMNS, SCHEDULE_COLUMNS
+from tripwise.operators.reshape import lookup, stack_rows, union_all, with_every_column
+from tripwise.schema import CODE_COLUMNS, NUMERIC_COLUMNS, SCHEDULE_COLUMNS
+from tripwise.sources.storage import materialize
 
 # The smallest and largest value that each numeric feature can really take. None leaves that end open.
 ALLOWED_RANGES = {
@@ -28,42 +35,56 @@ ALLOWED_RANGES = {
 FENCE_WIDTH = 1.5
 IMBALANCE_LIMIT = 3
 
+_SLOT_TYPES = {"whole": "bigint", "real": "double", "text": "string"}
+_SLOT_OF_TYPE = {"date": "whole", "int": "whole", "bigint": "whole", "double": "real"}
+
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """The type and exact number of distinct non-null values of each column.
+def frequencies(rows: DataFrame) -> DataFrame:
+    """The number of rows ``n`` per ``column_name`` and value, for columns of any type.
 
-    Several ``count_distinct`` in one aggregate would shuffle a key as wide as the table for every
-    column. Here a value travels in one of three narrow slots beside the number of its column.
+    A value lies in the one of the slots ``whole``, ``real`` and ``text`` that holds it exactly. That
+    keeps the shuffle key narrow, where grouping sets would make it as wide as the table.
     """
-    types = {name: kind for name, kind in rows.dtypes if name != "row_id"}
-    cells = stack_rows(rows, [{"column_no": F.lit(n), **_slots(*column)} for n, column in enumerate(types.items())])
-    is_value = F.col("whole").isNotNull() | F.col("real").isNotNull() | F.col("text").isNotNull()
-    per_column = (F.count_if(is_value & (F.col("column_no") == n)).alias(name) for n, name in enumerate(types))
-    return stack_rows(
-        cells.distinct().agg(*per_column),
-        [
-            {"column_name": F.lit(name), "data_type": F.lit(kind), "unique_values": F.col(name)}
-            for name, kind in types.items()
-        ],
-    )
+
+    def cell(name: str, kind: str) -> dict[str, Column]:
+        slots = {slot: F.lit(None) for slot in _SLOT_TYPES}
+        slots[_SLOT_OF_TYPE.get(kind, "text")] = F.unix_date(name) if kind == "date" else F.col(name)
+        return {"column_name": F.lit(name), **{slot: value.cast(_SLOT_TYPES[slot]) for slot, value in slots.items()}}
+
+    cells = stack_rows(rows, [cell(name, kind) for name, kind in rows.select(record_columns(rows)).dtypes])
+    counted = with_every_column(cells.withColumn("n", F.lit(1)), record_columns(rows))
+    return counted.groupBy("column_name", *_SLOT_TYPES).agg(count_sum("n").alias("n"))
 
 
-def _slots(name: str, kind: str) -> dict[str, Column]:
-    """A column's value in the one slot that holds it exactly; the other slots are null."""
-    value = F.unix_date(name) if kind == "date" else F.col(name)
-    used = {"date": "whole", "int": "whole", "bigint": "whole", "double": "real"}.get(kind, "text")
-    slot_types = {"whole": "bigint", "real": "double", "text": "string"}
-    return {slot: (value if slot == used else F.lit(None)).cast(slot_type) for slot, slot_type in slot_types.items()}
+def _slot_value(kind: str) -> Column:
+    return F.coalesce(*(F.col(slot).try_cast(kind) for slot in _SLOT_TYPES))
+
+
+def _as_value_counts(counts: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
+    wanted = counts.where(F.col("column_name").isin(*columns))
+    return wanted.select("column_name", _slot_value(kind).alias("value"), "n")
+
+
+def column_profile(counts: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The type and exact number of distinct non-null values of each column of ``frequencies``."""
+    return counts.groupBy("column_name").agg(
+        lookup("column_name", types).alias("data_type"), F.count(_slot_value("string")).alias("unique_values")
+    )
 
 
-def missing_values(rows: DataFrame) -> DataFrame:
-    """The nulls of each column, ranked worst first. Empty text is a value."""
+def null_counts(rows: DataFrame) -> DataFrame:
+    """Each column's ``missing_count`` and ``n_rows``, without a shuffle of values. Empty text is a value."""
     columns = record_columns(rows)
-    counts = rows.agg(F.count("*").alias("_n_rows"), *(F.count_if(F.isnull(name)).alias(name) for name in columns))
-    return counts.unpivot("_n_rows", columns, "column_name", "missing_count").select(
+    counts = rows.agg(F.count("*").alias("n_rows"), *(F.count_if(F.isnull(name)).alias(name) for name in columns))
+    return counts.unpivot("n_rows", columns, "column_name", "missing_count")
+
+
+def missing_values(nulls: DataFrame) -> DataFrame:
+    """``null_counts`` as percentages, ranked worst first."""
+    return nulls.select(
         "column_name",
         "missing_count",
-        percent("missing_count", "_n_rows", 3).alias("missing_percent"),
+        percent("missing_count", "n_rows", 3).alias("missing_percent"),
         report_rank(F.desc("missing_count"), "column_name").alias("missing_rank"),
     )
 
@@ -74,38 +95,37 @@ def is_outside(value: Column, lower: Column | float | None, upper: Column | floa
 
 
 def has_impossible_schedule() -> Column:
-    """Whether a row's distance or scheduled duration is out of range. NaN is a gap and does not count."""
+    """Whether a row's distance or scheduled duration is out of range. Neither null nor NaN is."""
     distance, duration = (is_outside(F.col(name), *ALLOWED_RANGES[name]) for name in ("distance", "crs_elapsed_time"))
     return distance | duration
 
 
-def impossible_values(rows: DataFrame) -> DataFrame:
-    """Per numeric feature: the allowed and the actual range, and how many values break the former."""
-    checks = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(lower).cast("double").alias("allowed_min"),
-            F.lit(upper).cast("double").alias("allowed_max"),
-            F.min(name).cast("double").alias("actual_min"),
-            F.max(name).cast("double").alias("actual_max"),
-            F.count_if(is_outside(F.col(name), lower, upper)).alias("impossible_values"),
-        )
-        for name, (lower, upper) in ALLOWED_RANGES.items()
-    ]
-    return rows.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
+def impossible_values(numbers: DataFrame) -> DataFrame:
+    """Per column of ``number_counts``: the allowed and the actual range, and how many values break the former."""
+    lower, upper = (
+        lookup("column_name", {name: bounds[end] for name, bounds in ALLOWED_RANGES.items()}).cast("double")
+        for end in (0, 1)
+    )
+    return numbers.groupBy("column_name").agg(
+        lower.alias("allowed_min"),
+        upper.alias("allowed_max"),
+        F.min("value").alias("actual_min"),
+        F.max("value").alias("actual_max"),
+        count_sum("n", is_outside(F.col("value"), lower, upper)).alias("impossible_values"),
+    )
 
 
-def label_consistency(rows: DataFrame) -> DataFrame:
-    """Per code column: the distinct values as they are, and after trimming and upper-casing them."""
-    counts = code_counts(rows).groupBy("column_name")
-    return counts.agg(
+def label_consistency(codes: DataFrame) -> DataFrame:
+    """Per column of ``code_counts``: the distinct values as they are, and after trimming and upper-casing them."""
+    distinct = codes.groupBy("column_name").agg(
         F.count("value").alias("n_raw"), F.count_distinct(clean_code(F.col("value"))).alias("n_cleaned")
-    ).withColumn("inconsistent", F.col("n_raw") != F.col("n_cleaned"))
+    )
+    return distinct.withColumn("inconsistent", F.col("n_raw") != F.col("n_cleaned"))
 
 
-def label_variants(rows: DataFrame) -> DataFrame:
-    """Every spelling of the codes that have several, as a mapping from ``raw_value`` to ``clean_value``."""
-    spellings = code_counts(rows).select(
+def label_variants(codes: DataFrame) -> DataFrame:
+    """Every spelling in ``code_counts`` of a code that has several, as a mapping from raw to clean value."""
+    spellings = codes.select(
         "column_name",
         F.col("value").alias("raw_value"),
         clean_code(F.col("value")).alias("clean_value"),
@@ -121,13 +141,14 @@ def with_fences(quartiles: DataFrame) -> DataFrame:
     return quartiles.withColumns({"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach})
 
 
-def outliers(histogram: DataFrame) -> DataFrame:
-    """Per column of a histogram: its quartiles and fences, and the values beyond the unrounded fences."""
+def outliers(numbers: DataFrame) -> DataFrame:
+    """Per column of ``number_counts``: its exact quartiles and fences, and the values beyond the unrounded fences."""
     bounds = ["q1", "q3", "lower_fence", "upper_fence"]
-    fences = with_fences(describe(histogram)).select("column_name", *bounds)
+    placed = histogram(numbers)
+    fences = with_fences(describe(placed)).select("column_name", *bounds)
     n_outliers = count_sum("n", is_outside(F.col("value"), F.col("lower_fence"), F.col("upper_fence")))
     return (
-        histogram.join(F.broadcast(fences), "column_name")
+        placed.join(F.broadcast(fences), "column_name")
         .groupBy("column_name")
         .agg(
             *(half_even(F.max(name), 1).alias(name) for name in bounds),
@@ -137,9 +158,10 @@ def outliers(histogram: DataFrame) -> DataFrame:
     )
 
 
-def flagged_values(rows: DataFrame, histogram: DataFrame) -> DataFrame:
-    """Every impossible or outlying numeric value with its ``row_id``. The rows are scanned, not shuffled."""
-    fences = {row.column_name: (row.lower_fence, row.upper_fence) for row in with_fences(describe(histogram)).collect()}
+def flagged_values(rows: DataFrame) -> DataFrame:
+    """Every impossible or outlying numeric value with its ``row_id``. The rows are scanned twice but never shuffled."""
+    described = with_fences(describe(histogram(number_counts(rows))))
+    fences = {column.column_name: (column.lower_fence, column.upper_fence) for column in described.collect()}
     cells = [
         {
             "column_name": F.lit(name),
@@ -152,12 +174,12 @@ def flagged_values(rows: DataFrame, histogram: DataFrame) -> DataFrame:
     return stack_rows(rows, cells, keep=["row_id"]).where(F.col("is_impossible") | F.col("is_outlier"))
 
 
-def class_distribution(rows: DataFrame) -> DataFrame:
-    """The size and share of each class that occurs, and the ratio of the largest to the smallest."""
+def class_distribution(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """The size and share of each ``delay_class`` that occurs, and the ratio of the largest to the smallest."""
     everything = Window.partitionBy()
     ratio = F.max("n_flights").over(everything) / F.min("n_flights").over(everything)
-    counts = rows.groupBy("delay_class").agg(F.count("*").alias("n_flights"))
-    return counts.select(
+    counts = rows.groupBy("delay_class").agg(count_sum(weight or F.lit(1)).alias("n_flights"))
+    return counts.where(F.col("n_flights") > 0).select(
         "delay_class",
         class_name("delay_class").alias("class_name"),
         "n_flights",
@@ -179,8 +201,30 @@ def by_carrier_month(rows: DataFrame) -> DataFrame:
     )
 
 
-def findings(tables: dict[str, DataFrame]) -> DataFrame:
-    """One line per check, from the result table of each. Empty columns and outliers call for no action."""
+def run_all_checks(rows: DataFrame) -> dict[str, DataFrame]:
+    """The computed result table of each of the seven checks, by the name of the check."""
+    spark = rows.sparkSession
+    scans = [partial(materialize, frequencies(rows)), partial(materialize, duplicate_summary(rows))]
+    counts, duplicates = side_by_side(spark, scans)
+    numbers = _as_value_counts(counts, NUMERIC_COLUMNS, "double")
+    classes = _as_value_counts(counts, ["delay_class"], "int").withColumnRenamed("value", "delay_class")
+    nulls = counts.groupBy("column_name").agg(
+        count_sum("n", _slot_value("string").isNull()).alias("missing_count"), F.sum("n").alias("n_rows")
+    )
+    derived = {
+        "types": column_profile(counts, dict(rows.dtypes)),
+        "missing": missing_values(nulls),
+        "impossible": impossible_values(numbers),
+        "labels": label_consistency(_as_value_counts(counts, CODE_COLUMNS, "string")),
+        "outliers": outliers(numbers),
+        "class_distribution": class_distribution(classes, weight="n"),
+    }
+    computed = side_by_side(spark, [partial(materialize, table) for table in derived.values()])
+    return {"duplicates": duplicates, **dict(zip(derived, computed))}
+
+
+def findings(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One line per result of ``run_all_checks``. Empty columns and outliers call for no action."""
     counted = {
         "types": F.count_if(F.col("unique_values") == 0),
         "missing": F.count_if(F.col("missing_count") > 0),

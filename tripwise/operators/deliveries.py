@@ -17,6 +17,7 @@ from tripwise.operators.prepare import flight_day
 from tripwise.schema import EXPORT_TYPES, POST_DEPARTURE_COLUMNS, SCHEDULE_COLUMNS
 
 _FATES = ("refused", "empty", "rejected", "loaded")
+_LINE_FACTS = ("file_id", "line_no", "fate", "n_fields", "n_columns")
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -27,46 +28,46 @@ def headers(lines: DataFrame) -> DataFrame:
     return files.join(first_lines, "file_id", "left").select("file_id", "n_lines", names.alias("names"))
 
 
-def _names(column: str) -> Column:
+def names_column(column: str) -> Column:
     """Whether a header names the column. Headers are in upper case and must match exactly."""
     return F.array_contains("names", column.upper())
 
 
 def header_report(files: DataFrame) -> DataFrame:
     """Which required and which post-departure columns each of the ``headers`` has."""
-    missing = F.concat_ws(",", *(F.when(~_names(name), name.upper()) for name in sorted(SCHEDULE_COLUMNS)))
+    missing = F.concat_ws(",", *(F.when(~names_column(name), name.upper()) for name in sorted(SCHEDULE_COLUMNS)))
     return files.select(
         "file_id",
         F.size("names").alias("n_columns"),
-        _names("fl_date").alias("has_date"),
-        _names("arr_delay").alias("has_delay"),
+        names_column("fl_date").alias("has_date"),
+        names_column("arr_delay").alias("has_delay"),
         missing.alias("missing_schedule"),
-        total(_names(name).cast("int") for name in POST_DEPARTURE_COLUMNS).alias("n_forbidden"),
-        (_names("arr_delay") & (missing == "")).alias("usable"),
+        total(names_column(name).cast("int") for name in POST_DEPARTURE_COLUMNS).alias("n_forbidden"),
+        (names_column("arr_delay") & (missing == "")).alias("usable"),
     )
 
 
 def files_lacking(files: DataFrame, column: str) -> DataFrame:
     """Those of the ``headers`` that do not name a column, with the columns that they do name."""
-    return files.where(~_names(column)).select("file_id", F.array_join("names", ",").alias("columns_found"))
+    return files.where(~names_column(column)).select("file_id", F.array_join("names", ",").alias("columns_found"))
 
 
-def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Every line with its ``fate`` and its typed flight columns.
+def split_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Every line with its ``fields`` and its ``fate``.
 
     The fate is 'header', 'refused' (the file's header lacks the date), 'empty', 'rejected' (bad
-    quoting or more fields than the header) or 'loaded'. Only loaded lines have meaningful values.
+    quoting or more fields than the header) or 'loaded'.
     """
     positions = [F.array_position("names", name.upper()).cast("int") - 1 for name in EXPORT_TYPES]
     layouts = files.select(
         "file_id",
         "n_lines",
         F.size("names").alias("n_columns"),
-        _names("fl_date").alias("has_date"),
+        names_column("fl_date").alias("has_date"),
         F.array(*positions).alias("positions"),
     )
     # A generator splits each line exactly once. Under a plain projection, every filter on a parsed
-    # column would be pushed down with a copy of the splitting.
+    # column would be pushed down with its own copy of the splitting.
     split = join_back(lines, layouts, ["file_id"], size="n_lines", spread_by="line_no").withColumn(
         "fields", F.explode(F.array(split_fields(F.col("line_text"))))
     )
@@ -78,31 +79,40 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         .when(n_fields <= F.col("n_columns"), "loaded")
         .otherwise("rejected")
     )
+    return split.withColumns({"fate": fate, "n_fields": n_fields}).select(*_LINE_FACTS, "fields", "positions")
+
+
+def typed_lines(split: DataFrame) -> DataFrame:
+    """Replace the fields of ``split_lines`` by the typed flight columns. Only loaded lines have meaningful values."""
     values = (
         typed_field(F.get("fields", F.col("positions")[index]), kind).alias(name)
         for index, (name, kind) in enumerate(EXPORT_TYPES.items())
     )
-    return split.select("file_id", "line_no", fate.alias("fate"), n_fields.alias("n_fields"), "n_columns", *values)
+    return split.select(*_LINE_FACTS, *values)
+
+
+def is_loaded() -> Column:
+    """Whether a line is a flight."""
+    return F.col("fate") == "loaded"
 
 
-def loaded_flights(parsed: DataFrame) -> DataFrame:
-    """The flights among ``parse_lines``, each with the file and line it came from."""
-    return parsed.where(F.col("fate") == "loaded").select("file_id", "line_no", *EXPORT_TYPES)
+def loaded_flights(typed: DataFrame) -> DataFrame:
+    """The flights among ``typed_lines``, each with the file and line it came from."""
+    return typed.where(is_loaded()).select("file_id", "line_no", *EXPORT_TYPES)
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The damaged lines among ``parse_lines``, and what is wrong with each."""
+def rejected_lines(split: DataFrame) -> DataFrame:
+    """The damaged lines, and what is wrong with each."""
     reason = F.when(F.col("n_fields").isNull(), "bad_quoting").otherwise("too_many_fields")
-    return parsed.where(F.col("fate") == "rejected").select("file_id", "line_no", reason.alias("reason"))
+    return split.where(F.col("fate") == "rejected").select("file_id", "line_no", reason.alias("reason"))
 
 
-def parse_report(parsed: DataFrame) -> DataFrame:
+def parse_report(typed: DataFrame) -> DataFrame:
     """Per file: what became of its data lines, and how many of the loaded ones cannot be learned from."""
-    loaded = F.col("fate") == "loaded"
-    return parsed.groupBy("file_id").agg(
+    return typed.groupBy("file_id").agg(
         F.count_if(F.col("fate") != "header").alias("n_lines"),
         *(F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in _FATES),
-        F.count_if(loaded & (F.col("n_fields") < F.col("n_columns"))).alias("n_short"),
-        F.count_if(loaded & flight_day().isNull()).alias("n_bad_date"),
-        F.count_if(loaded & F.col("arr_delay").isNull()).alias("n_no_outcome"),
+        F.count_if(is_loaded() & (F.col("n_fields") < F.col("n_columns"))).alias("n_short"),
+        F.count_if(is_loaded() & flight_day().isNull()).alias("n_bad_date"),
+        F.count_if(is_loaded() & F.col("arr_delay").isNull()).alias("n_no_outcome"),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripwise.functions.numbers import count_sum
 from tripwise.operators.ordering import with_running_total
 from tripwise.operators.reshape import with_every_column
+from tripwise.schema import CODE_COLUMNS, NUMERIC_COLUMNS
 from tripwise.sources.storage import materialize_measured
 
 ONE_TASK_VALUES = 200_000
@@ -34,15 +35,23 @@ def value_counts(rows: DataFrame, columns: Sequence[str], kind: str, weight: str
     return with_every_column(cells, columns).groupBy("column_name", "value").agg(count_sum("_n").alias("n"))
 
 
-def histograms(
-    rows: DataFrame, columns: Sequence[str], weight: str | None = None, one_task_values: int = ONE_TASK_VALUES
-) -> DataFrame:
-    """The numeric ``value_counts``, each with its place in the sorted column.
+def number_counts(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """The ``value_counts`` of the numeric features."""
+    return value_counts(rows, NUMERIC_COLUMNS, "double", weight)
+
+
+def code_counts(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """The ``value_counts`` of the airline and airport columns."""
+    return value_counts(rows, CODE_COLUMNS, "string", weight)
+
+
+def histogram(counts: DataFrame, one_task_values: int = ONE_TASK_VALUES) -> DataFrame:
+    """Give each of some numeric ``value_counts`` its place in the sorted column.
 
     Adds ``n_below`` (rows with a smaller value) and the column's ``n_values`` and ``mean_value``.
     Up to ``one_task_values`` distinct values a window per column does that; beyond, a range sort.
     """
-    counts, measured = materialize_measured(value_counts(rows, columns, "double", weight))
+    counts, measured = materialize_measured(counts)
     counts = counts.withColumn("_n", F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0))
     n_values, value_sum = F.sum("_n"), F.sum(F.col("value") * F.col("_n"))
 
@@ -69,11 +78,11 @@ def histograms(
     )
 
 
-def describe(histogram: DataFrame) -> DataFrame:
-    """Per column: counts, extremes, mean, exact quartiles and ``squares``, the summed squared deviations."""
+def describe(placed: DataFrame) -> DataFrame:
+    """Per column of a ``histogram``: counts, extremes, mean, exact quartiles and the summed squared deviations."""
     value = F.col("value")
     squares = F.sum(F.col("n") * (value - F.col("mean_value")) ** 2)
-    return histogram.groupBy("column_name").agg(
+    return placed.groupBy("column_name").agg(
         F.max("n_values").alias("n_values"),
         count_sum("n", value.isNull()).alias("n_missing"),
         F.min(value).alias("min_value"),

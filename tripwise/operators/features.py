@@ -7,7 +7,6 @@ six z values and three feature numbers (``VECTOR_COLUMNS``). Shuffles and stored
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -19,15 +18,16 @@ from pyspark.sql import functions as F
 from tripwise.concurrency import side_by_side
 from tripwise.exceptions import CheckFailed, InputError
 from tripwise.functions.numbers import count_sum, half_even, percent, total
-from tripwise.operators.distributions import describe, histograms, sample_deviation, value_counts
+from tripwise.operators.distributions import code_counts, describe, histogram, number_counts, sample_deviation
 from tripwise.operators.ordering import report_rank
 from tripwise.operators.reshape import lookup
 from tripwise.operators.split import SIDES
 from tripwise.schema import CODE_COLUMNS, NUMERIC_COLUMNS
-from tripwise.sources.storage import materialize
-from tripwise.sources.tables import read_note, require_columns, small_table, write_note
+from tripwise.sources.storage import materialize, read_json, read_marker, subfolder, write_json
+from tripwise.sources.tables import require_columns, small_table
 
 OTHER = "OTHER"
+SETTINGS_FILE = "feature_settings.json"
 INPUT_COLUMNS = (*NUMERIC_COLUMNS, *CODE_COLUMNS)
 Z_COLUMNS = tuple(f"{name}_z" for name in NUMERIC_COLUMNS)
 INDICATOR_COLUMNS = tuple(f"{name}_feature" for name in CODE_COLUMNS)
@@ -44,7 +44,7 @@ def numeric_settings(rows: DataFrame, weight: str | None = None) -> DataFrame:
     gap = F.col("median_value") - F.col("mean_value")
     missing_share = F.try_divide(missing, present + missing)
     deviation = sample_deviation(F.col("squares") + gap * gap * present * missing_share, present + missing)
-    return describe(histograms(rows, NUMERIC_COLUMNS, weight)).select(
+    return describe(histogram(number_counts(rows, weight))).select(
         "column_name",
         "n_missing",
         F.col("median_value").alias("fill_value"),
@@ -53,11 +53,6 @@ def numeric_settings(rows: DataFrame, weight: str | None = None) -> DataFrame:
     )
 
 
-def code_counts(rows: DataFrame, weight: str | None = None) -> DataFrame:
-    """The frequency table of the airline and airport columns."""
-    return value_counts(rows, CODE_COLUMNS, "string", weight)
-
-
 def top_categories(counts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """The most frequent values of each column in a frequency table, ties in code point order."""
     ranked = counts.where(F.col("value").isNotNull()).select(
@@ -120,14 +115,19 @@ class FeatureSettings:
             {name: [row.category for row in codes if row.column_name == name] for name in CODE_COLUMNS},
         )
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         """Store the settings as JSON."""
-        write_note(spark, path, json.dumps({"scaling": self.scaling, "vocabulary": self.vocabulary}))
+        write_json(spark, subfolder(folder, SETTINGS_FILE), {"scaling": self.scaling, "vocabulary": self.vocabulary})
+
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether the folder holds complete settings."""
+        return read_marker(spark, subfolder(folder, SETTINGS_FILE)) is not None
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> FeatureSettings:
+    def load(cls, spark: SparkSession, folder: str) -> FeatureSettings:
         """Read what ``save`` stored."""
-        stored = json.loads(read_note(spark, path))
+        stored = read_json(spark, subfolder(folder, SETTINGS_FILE))
         return cls({name: Scaling(*values) for name, values in stored["scaling"].items()}, stored["vocabulary"])
 
     @property

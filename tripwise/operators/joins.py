@@ -1,4 +1,4 @@
-"""Joining per-group results back to the rows of the groups, when one group may dwarf the others."""
+"""Bringing per-group results together with the rows of the groups, when one group may dwarf the others."""
 
 from __future__ import annotations
 
@@ -9,40 +9,48 @@ from pyspark.sql import functions as F
 
 from tripwise.sources.storage import materialize_measured
 
-ROWS_PER_SLICE = 500_000
+ROWS_PER_SLICE = 250_000
 _MAX_HOT_GROUPS = 10_000
 
 
-def join_back(
-    rows: DataFrame,
-    groups: DataFrame,
-    keys: Sequence[str],
-    size: str,
-    spread_by: str,
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
-    """Inner-join rows to a table that has one row per group. Null keys match each other.
+def salt_hot_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: str, rows_per_slice: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``salt`` to both tables, so that no pair of key and salt has many more rows than one slice.
 
     Args:
-        rows: The large side.
-        groups: One row per key. It is stored first, so Spark broadcasts it only if its real size allows.
+        rows: The large side. The rows of a hot group are spread over several salts.
+        groups: One row per key, which is repeated for each salt of its group. It is stored first,
+            so a later join broadcasts it only if its real size allows.
         keys: The columns that name a group on both sides.
         size: The column of ``groups`` that tells how many of ``rows`` the group has.
         spread_by: A column of ``rows`` that varies within a group.
-        rows_per_slice: Larger groups are salted into slices of about this size. The size grows with
-            the input so that the list of hot groups, which is broadcast, never exceeds 10,000 rows.
+        rows_per_slice: The size of a slice. On huge inputs it is raised to a 10,000th of all rows,
+            so the list of hot groups, which is broadcast, never has more than 10,000 entries.
     """
     groups, sizes = materialize_measured(groups, largest=F.max(size), total=F.sum(size))
     slice_size = max(rows_per_slice, (sizes["total"] or 0) // _MAX_HOT_GROUPS)
     if (sizes["largest"] or 0) <= slice_size:
-        return _null_safe_join(rows, groups, keys, "inner")
+        return rows.withColumn("salt", F.lit(0)), groups.withColumn("salt", F.lit(0))
 
-    slices = F.ceil(F.col(size) / slice_size)
+    slices = F.greatest(F.ceil(F.col(size) / slice_size), F.lit(1))
     hot = groups.where(slices > 1).select(*keys, slices.alias("_slices"))
     salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_slices", F.lit(1)))
-    salted_rows = _null_safe_join(rows, F.broadcast(hot), keys, "left").withColumn("_salt", salt)
-    salted_groups = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.greatest(slices - 1, F.lit(0)))))
-    return _null_safe_join(salted_rows, salted_groups, [*keys, "_salt"], "inner").drop("_slices", "_salt")
+    salted_rows = _null_safe_join(rows, F.broadcast(hot), keys, "left").withColumn("salt", salt).drop("_slices")
+    return salted_rows, groups.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+
+
+def join_back(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    spread_by: str,
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """Inner-join rows to a table with one row per group, after ``salt_hot_groups``. Null keys match each other."""
+    rows, groups = salt_hot_groups(rows, groups, keys, size, spread_by, rows_per_slice)
+    return _null_safe_join(rows, groups, [*keys, "salt"], "inner").drop("salt")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -41,3 +41,9 @@ def by_dimension(rows: DataFrame, dimensions: Iterable[str], keep: Sequence[str]
         for name in dimensions
     ]
     return stack_rows(rows, variants, keep).where(F.col("group_value").isNotNull())
+
+
+def one_dimension(report: DataFrame, name: str, kind: str = "string") -> DataFrame:
+    """The part of a report over ``by_dimension`` rows that is about one dimension, under that column's own name."""
+    measures = [column for column in report.columns if column not in ("dimension", "group_value")]
+    return report.where(F.col("dimension") == name).select(F.col("group_value").try_cast(kind).alias(name), *measures)

@@ -7,8 +7,10 @@ true size when it chooses between a broadcast and a shuffle join.
 
 from __future__ import annotations
 
+import json
 import posixpath
 import tempfile
+from contextlib import closing
 from typing import Any
 from uuid import uuid4
 
@@ -40,6 +42,35 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def require_path(spark: SparkSession, path: str) -> str:
+    """Return the path, or fail if nothing is there."""
+    if not exists(spark, path):
+        raise InputError(f"No input found at {path}.")
+    return path
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON file, such as learned settings."""
+    file_system, location = _on_file_system(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(json.dumps(content, indent=2, default=str).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON file."""
+    file_system, location = _on_file_system(spark, require_path(spark, path))
+    with closing(file_system.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
+def read_marker(spark: SparkSession, path: str) -> Any | None:
+    """The content of a JSON file that marks work as done; None if it is absent or was cut off by a crash."""
+    try:
+        return read_json(spark, path)
+    except (InputError, json.JSONDecodeError):
+        return None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
     context = spark.sparkContext

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tripwise.exceptions import InputError
 from tripwise.schema import STREAM_SCHEMAS
-from tripwise.sources.storage import exists, is_file, subfolder
+from tripwise.sources.storage import is_file, require_path, subfolder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,13 +19,6 @@ def table_path(data_dir: str, name: str) -> str:
     return subfolder(data_dir, f"{name}.parquet")
 
 
-def require_path(spark: SparkSession, path: str) -> str:
-    """Return the path, or fail if nothing is there."""
-    if not exists(spark, path):
-        raise InputError(f"No input found at {path}.")
-    return path
-
-
 def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> None:
     """Fail before any work is done if columns are absent, naming those that are there."""
     if absent := [name for name in required if name not in rows.columns]:
@@ -54,11 +47,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def write_note(spark: SparkSession, path: str, line: str) -> None:
-    """Store one line of text, such as learned settings in JSON, in place of an earlier one."""
-    small_table(spark, [(line,)], "value string").write.mode("overwrite").text(path)
-
-
-def read_note(spark: SparkSession, path: str) -> str:
-    """The line that ``write_note`` stored; empty if the writing never finished."""
-    return "".join(line for (line,) in spark.read.text(require_path(spark, path)).take(1))
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table with columns but no rows."""
+    return spark.createDataFrame([], schema).limit(0)
