@@ -6,6 +6,7 @@ predictions produces it, and every score is then a projection.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import product
 
 from pyspark.sql import Column
@@ -18,29 +19,33 @@ from tripwise.schema import CLASSES
 CELLS = {(actual, predicted): f"n_{actual}_as_{predicted}" for actual, predicted in product(CLASSES, CLASSES)}
 
 
+def _sum_of(pairs: Iterable[tuple[int, int]]) -> Column:
+    return F.expr(" + ".join(CELLS[pair] for pair in pairs))
+
+
 def cell(actual: int, predicted: int) -> Column:
     """The rows of one class that were predicted as another, or as the same."""
-    return F.col(CELLS[actual, predicted])
+    return _sum_of([(actual, predicted)])
 
 
 def n_actual(label: int) -> Column:
     """The rows that really have the class."""
-    return total(cell(label, predicted) for predicted in CLASSES)
+    return _sum_of(product([label], CLASSES))
 
 
 def n_predicted(label: int) -> Column:
     """The rows that were predicted as the class."""
-    return total(cell(actual, label) for actual in CLASSES)
+    return _sum_of(product(CLASSES, [label]))
 
 
 def n_scored() -> Column:
     """All rows."""
-    return total(CELLS.values())
+    return _sum_of(CELLS)
 
 
 def n_correct() -> Column:
     """The rows that were predicted correctly."""
-    return total(cell(label, label) for label in CLASSES)
+    return _sum_of(zip(CLASSES, CLASSES))
 
 
 def accuracy() -> Column:
@@ -65,7 +70,7 @@ def f1(label: int) -> Column:
 
 def macro_f1() -> Column:
     """The plain mean of F1 over the classes that occur as actual or predicted, so rare classes count in full."""
-    n_classes = total((n_actual(label) + n_predicted(label) > 0).cast("int") for label in CLASSES)
+    n_classes = total(F.signum(n_actual(label) + n_predicted(label)) for label in CLASSES)
     return share(total(map(f1, CLASSES)), n_classes)
 
 
