@@ -19,7 +19,9 @@ DISTANCES = [100.0, 250.5, 600.0, 600.0, 601.0, 730.25, 1.0, 0.0, -1.0, 19999.0,
 DURATIONS = [45.0, 90.0, 90.0, 120.0, 121.0, 0.999, -99.0, None, math.nan]
 MODELS = ["forest", "Forest", "baseline_draw", "baseline_majority", "Baseline/odd name=1"]
 
-HEADER = "FL_DATE,OP_CARRIER,OP_CARRIER_FL_NUM,ORIGIN,DEST,CRS_DEP_TIME,CRS_ARR_TIME,ARR_DELAY,CRS_ELAPSED_TIME,DISTANCE,"
+HEADER = (
+    "FL_DATE,OP_CARRIER,OP_CARRIER_FL_NUM,ORIGIN,DEST,CRS_DEP_TIME,CRS_ARR_TIME,ARR_DELAY,CRS_ELAPSED_TIME,DISTANCE,"
+)
 TEXT_FIELDS = ["QKA", "QKA", '"QKA"', '"a,""b"""', " q ", "NA", '"NULL"', "null", '""', "", "\\", "#é", "a\rb"]
 NUMBER_FIELDS = ["5", "5", "-5", "70", ".5", "12.", '"30"', "1e3", " 5", "5d", "NaN", "", "9" * 12, "9" * 400, "٣"]
 DAMAGED_LINES = ["", " ", ",", '"open', 'a"b,c', '"a"b,c', '"a" ,c', "," * 11, "x," * 3000, HEADER, "2018-10-01"]

@@ -79,7 +79,9 @@ class ExactLogistic:
         p = self._softmax(x, self.coefficients)
         penalised = np.arange(N_FEATURES + 1) > 0
         gradient = ((p - np.eye(len(indexes))[self.labels]).T * self.weights) @ x + self.coefficients * penalised
-        hessian = np.block([[(x.T * self.weights * p[:, a] * ((a == b) - p[:, b])) @ x for b in indexes] for a in indexes])
+        hessian = np.block(
+            [[(x.T * self.weights * p[:, a] * ((a == b) - p[:, b])) @ x for b in indexes] for a in indexes]
+        )
         hessian += np.diag(np.tile(penalised, len(indexes)) + 1e-6)
         return np.linalg.solve(hessian, gradient.ravel()).reshape(gradient.shape)
 

@@ -19,7 +19,9 @@ def test_assignments_override_the_settings_file(tmp_path):
     assert read_config(file, ["seed=2"]) == Config(seed=2, knn_k=(5, 7), extract_start=date(2018, 11, 1))
 
 
-@pytest.mark.parametrize("assignment", ["sead=1", "cap_method='newest'", "test_share=1.0", "folds=1", "knn_k=[]", "seed"])
+@pytest.mark.parametrize(
+    "assignment", ["sead=1", "cap_method='newest'", "test_share=1.0", "folds=1", "knn_k=[]", "seed"]
+)
 def test_bad_settings_are_refused(assignment):
     with pytest.raises(ValueError):
         read_config(None, [assignment])

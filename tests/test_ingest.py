@@ -38,7 +38,8 @@ def test_the_extract_is_ordered_and_replaces_an_earlier_one(spark, medium_dir, o
 
 
 def test_any_text_survives_the_extract(spark, tmp_path):
-    texts = [" padded\t", " ", 'a,"b"', '"', "back\\slash\\", "\\\"", "#note", "a\rb", "a\nb", "a\r\nb", "\ufeffx", "a\0b"]
+    texts = [" padded\t", " ", 'a,"b"', '"', "back\\slash\\", '\\"', "#note"]
+    texts += ["a\rb", "a\nb", "a\r\nb", "\ufeffx", "a\0b"]
     quoted = ['2018-10-01,"{}"'.format(text.replace('"', '""')) for text in texts]
     data_dir = write_tables(tmp_path, export_lines=delivery(1, "FL_DATE,ORIGIN", *quoted))
     assert sorted(row.origin for row in ingest.extract_date_range(spark, data_dir).collect()) == sorted(texts)

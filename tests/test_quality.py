@@ -25,7 +25,7 @@ def test_the_audit_replaces_its_earlier_tables(spark, small_dir, tmp_path, outpu
 def test_an_audit_of_no_rows_still_lists_every_column(spark, tmp_path):
     data_dir = write_tables(tmp_path, flights=numbered([flight(arr_delay=None)]))
     expected = {
-        quality.data_audit: [(0, 0, False)] * 7,
+        quality.data_audit: [(0, 16, False)] + [(0, 0, False)] * 6,
         quality.audit_label_consistency: [(0, 0, False)] * 3,
         quality.audit_outliers: [(None, None, None, None, 0, None)] * 6,
         quality.approx_outlier_fences: [(0, None, None, None, None, None, 0)] * 6,
@@ -63,8 +63,8 @@ class TestEstimates:
             values, row = sorted(rows[name].drop_null().to_pylist()), found[name]
             slack = 0.001 * len(values) + 1
             for fraction, value in zip((0.25, 0.5, 0.75), (row.q1, row.median_value, row.q3)):
-                assert value in values
-                assert bisect_left(values, value) - slack < fraction * len(values) <= bisect_right(values, value) + slack
+                first, last = bisect_left(values, value), bisect_right(values, value)
+                assert first < last and first - slack < fraction * len(values) <= last + slack
             assert row.n_outliers == sum(not row.lower_fence <= value <= row.upper_fence for value in values)
 
     def test_vocabulary(self, spark, data_dir):

@@ -3,6 +3,7 @@
 import shutil
 from datetime import date, datetime
 from functools import partial
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -59,7 +60,7 @@ def test_a_stream_survives_a_crash_and_late_rows(spark, awkward_dir, tmp_path, o
 
 def test_each_flight_keeps_the_forecast_of_its_newest_listing(spark, awkward_dir, tmp_path, output):
     forecasts = {row.listing_id: row for row in score_upcoming_flights(spark, awkward_dir).collect()}
-    in_order = sorted(read_rows(awkward_dir, "upcoming_flights"), key=lambda row: (row["published_at"], row["listing_id"]))
+    in_order = sorted(read_rows(awkward_dir, "upcoming_flights"), key=itemgetter("published_at", "listing_id"))
     current = {tuple(map(row.get, FLIGHT_KEY)): row["listing_id"] for row in in_order if row["listing_id"] in forecasts}
     expected = sorted(listing_id for key, listing_id in current.items() if None not in key)
 
@@ -78,7 +79,8 @@ def test_a_stream_without_rows_gives_an_empty_table(spark, awkward_dir, tmp_path
 
 def test_withdrawing_a_day_s_only_outcome_removes_its_rate(spark, tmp_path, output):
     def deliver(hour, delay):
-        add_part(tmp_path, "flight_feed", [flight(message_id=hour, sent_at=datetime(2019, 1, 1, hour), arr_delay=delay)])
+        message = flight(message_id=hour, sent_at=datetime(2019, 1, 1, hour), arr_delay=delay)
+        add_part(tmp_path, "flight_feed", [message])
         return [row[2:] for row in feed.stream_daily_delay_rates(spark, str(tmp_path), output).collect()]
 
     assert deliver(5, 70.0) == [(1, 100.0, 100.0)]
@@ -98,7 +100,8 @@ def test_a_file_delivered_twice_is_taken_once(spark, tmp_path, output):
 
 def test_a_crash_while_partitions_are_swapped_loses_no_rows(spark, output, monkeypatch):
     def rows(*versions):
-        return small_table(spark, [(date(2018, 1, on), *rest) for on, *rest in versions], "day date, key int, version int")
+        dated = [(date(2018, 1, day), key, version) for day, key, version in versions]
+        return small_table(spark, dated, "day date, key int, version int")
 
     def crash_after_deleting(*_):
         shutil.rmtree(Path(output, "rows", "day=2018-01-01"))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 
 CAP_METHODS = ("stratified_by_day", "oldest", "random")
+MAX_VOCABULARY = 1000
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,12 @@ class Config:
             raise ValueError("extract_start must not be later than extract_end.")
         if self.folds < 2:
             raise ValueError("Cross-validation needs at least two folds.")
+        if not all(grid and min(grid) > 0 for grid in (self.logistic_c, self.knn_k, self.forest_depths)):
+            raise ValueError("logistic_c, knn_k and forest_depths must each list at least one value, all positive.")
+        if self.forest_trees < 1:
+            raise ValueError("A forest needs at least one tree.")
+        if not all(0 <= size <= MAX_VOCABULARY for size in self.vocabulary_sizes.values()):
+            raise ValueError(f"A code column can keep from 0 to {MAX_VOCABULARY} values.")
 
     @property
     def vocabulary_sizes(self) -> dict[str, int]:

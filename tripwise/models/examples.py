@@ -7,7 +7,7 @@ objective stays the same, but each of a learner's many passes reads the distinct
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -64,8 +64,8 @@ class Examples:
         return sum(self.class_counts.values())
 
     @contextmanager
-    def for_spark_ml(self) -> Iterator[DataFrame]:
-        """The cached ``features``, class-balanced ``weight`` and ``label``, which indexes ``class_counts``.
+    def for_spark_ml(self, classes: Sequence[int]) -> Iterator[DataFrame]:
+        """The cached ``features``, class-balanced ``weight`` and ``label``, which is an index into ``classes``.
 
         Spark ML seeds its draws by partition and position, so both are made a function of the data
         alone. Class weights are cut to as many binary digits as keeps every sum of them exact: a
@@ -73,8 +73,8 @@ class Examples:
         """
         step = 2.0 ** (self.n_flights.bit_length() - 50)
         weights = {label: round(weight / step) * step for label, weight in balanced_weights(self.class_counts).items()}
-        labels = {label: float(index) for index, label in enumerate(self.class_counts)}
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
+        labels = {label: float(index) for index, label in enumerate(classes)}
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
         dataset = (
             self.rows.repartition(math.ceil(self.n_examples / _EXAMPLES_PER_PARTITION), "row_id")
             .sortWithinPartitions("row_id")

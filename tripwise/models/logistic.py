@@ -48,7 +48,7 @@ class LogisticModel:
             tol=_TOLERANCE,
             maxIter=_MAX_ITERATIONS,
         )
-        with examples.for_spark_ml() as dataset:
+        with examples.for_spark_ml(labels) as dataset:
             fitted = learner.fit(dataset)
         per_class = zip(labels, fitted.interceptVector.toArray().tolist(), fitted.coefficientMatrix.toArray().tolist())
         return cls({label: [intercept, *slopes] for label, intercept, slopes in per_class})

@@ -156,10 +156,14 @@ class FeatureSettings:
 
     def full_vector(self) -> Column:
         """All features of encoded rows as an array of doubles, in the order of ``feature_names``."""
-        indicators = [
-            f"double({name}_feature = {number})" for name in CODE_COLUMNS for number in self.indicator_numbers(name)
-        ]
-        return F.expr(f"array({', '.join([*Z_COLUMNS, *indicators])})")
+        blocks = [f"array({', '.join(Z_COLUMNS)})"]
+        for name in CODE_COLUMNS:
+            # A window that slides over a single 1 keeps the generated code small enough for the JIT
+            # compiler, which a comparison per indicator does not.
+            numbers = self.indicator_numbers(name)
+            zeros = f"array_repeat(0d, {len(numbers) - 1})"
+            blocks.append(f"slice({zeros} || array(1d) || {zeros}, {numbers.stop} - {name}_feature, {len(numbers)})")
+        return F.expr(" || ".join(blocks))
 
     def _z_value(self, column: str) -> Column:
         median, mean, std = self.scaling[column]
@@ -178,17 +182,18 @@ def _is_missing(name: str) -> Column:
 
 
 def verify_matrix(matrix: DataFrame, settings: FeatureSettings) -> None:
-    """Fail unless both sides have every feature in their ``features`` array, complete and scaled."""
+    """Fail unless both sides of a compact matrix have exactly the features of the settings, complete and scaled."""
     names = settings.feature_names
     if "arr_delay" in names:
         raise CheckFailed("arr_delay is the outcome and must not be a feature.")
+    numbers = {f"{name}_feature": settings.indicator_numbers(name) for name in CODE_COLUMNS}
     sides = matrix.groupBy("side").agg(
-        F.count_if(~F.size("features").eqNullSafe(len(names))).alias("n_misshapen"),
+        total(F.count_if(~F.col(name).between(own[0], own[-1])) for name, own in numbers.items()).alias("n_foreign"),
         total(F.count_if(_is_missing(name)) for name in VECTOR_COLUMNS).alias("n_missing"),
         *(F.avg(name).alias(name) for name in Z_COLUMNS),
     )
     found = {row.side: row for row in sides.collect()}
-    if set(found) != set(SIDES) or any(row.n_misshapen for row in found.values()):
+    if set(found) != set(SIDES) or any(row.n_foreign for row in found.values()):
         raise CheckFailed(f"Train and test do not both have the same {len(names)} features.")
     if n_missing := sum(row.n_missing for row in found.values()):
         raise CheckFailed(f"{n_missing} feature values are still missing after filling.")

@@ -16,10 +16,11 @@ from tripwise.functions.numbers import count_sum, share
 from tripwise.operators.audit import is_outside, with_fences
 from tripwise.operators.duplicates import record_columns
 from tripwise.operators.features import VECTOR_COLUMNS, top_categories
-from tripwise.operators.reshape import lookup, stack_rows
+from tripwise.operators.reshape import lookup
 from tripwise.operators.split import SIDES
-from tripwise.schema import CODE_COLUMNS, NUMERIC_COLUMNS
+from tripwise.schema import NUMERIC_COLUMNS
 from tripwise.sources.storage import materialize
+from tripwise.sources.tables import small_table
 
 # A distinct-count sketch keeps 2**16 hashes: exact up to there, and within about 0.4% beyond.
 _LOG2_HASHES = 16
@@ -88,15 +89,19 @@ def outlier_fences(rows: DataFrame) -> DataFrame:
 
 def vocabulary(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """The most frequent codes by estimated counts, each within 0.05% of the number of rows."""
+    tracked = F.lit(_TRACKED_CODES)
     sketched = rows.agg(
-        *(
-            F.call_function("approx_top_k", F.col(name), F.lit(_TRACKED_CODES), F.lit(_TRACKED_CODES)).alias(name)
-            for name in CODE_COLUMNS
-        )
+        *(F.struct(F.count(name), F.call_function("approx_top_k", F.col(name), tracked, tracked)) for name in sizes)
     )
-    tracked = stack_rows(sketched, [{"column_name": F.lit(name), "items": F.col(name)} for name in CODE_COLUMNS])
-    counts = tracked.select("column_name", F.inline("items")).toDF("column_name", "value", "n")
-    top = top_categories(counts, sizes)
+    estimates = []
+    for name, (n_values, items) in zip(sizes, sketched.first()):
+        counts = {code: n for code, n in items if code is not None}
+        if len(counts) < sizes[name] and sum(counts.values()) != n_values:
+            # The sketch forgets codes that are too rare to tell apart, so any of them may fill the list.
+            rare = rows.select(name).dropna().distinct().orderBy(name).take(sizes[name])
+            counts = {code: 1 for (code,) in rare} | counts
+        estimates += [(name, code, n) for code, n in counts.items()]
+    top = top_categories(small_table(rows.sparkSession, estimates, "column_name string, value string, n bigint"), sizes)
     return top.select("column_name", "category_rank", "category", F.col("n_flights").alias("approx_flights"))
 
 

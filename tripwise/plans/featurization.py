@@ -54,11 +54,10 @@ def save_features(data: Dataset, out: OutputFolder) -> DataFrame:
     """Verify and store the full feature matrix, its feature names and its settings."""
     ignored = [name for name in data.prepared.columns if name not in (*features.INPUT_COLUMNS, "delay_class")]
     log.info("Admitted %d features. Ignored columns: %s", len(data.settings.feature_names), ignored)
-    matrix = data.matrix.withColumn("features", data.settings.full_vector())
-    features.verify_matrix(matrix, data.settings)
+    features.verify_matrix(data.matrix, data.settings)
     data.settings.save(data.spark, out.root)
     out.save_csv("feature_names", data.settings.feature_table(data.spark).coalesce(1))
-    return out.save_table("matrix", matrix)
+    return out.save_table("matrix", data.matrix.withColumn("features", data.settings.full_vector()))
 
 
 def feature_profile(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
@@ -125,8 +124,7 @@ def forbidden_column_correlation(spark: SparkSession, data_dir: str) -> DataFram
 
 def unseen_categories(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Measure how many test codes fall into OTHER, telling rare ones from those never seen in training."""
-    data = Dataset(spark, data_dir, config)
-    return overlap.unseen_categories(data.split, data.settings)
+    return overlap.unseen_categories(Dataset(spark, data_dir, config).records, config.vocabulary_sizes)
 
 
 def feature_collisions(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:

@@ -3,7 +3,9 @@
 WITH cells AS (
     SELECT row_id, column_name, value::DOUBLE AS value
     FROM prepare_flights
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (distance, crs_elapsed_time, month, day_of_week, dep_hour, arr_hour))
+    UNPIVOT INCLUDE NULLS (
+        value FOR column_name IN (distance, crs_elapsed_time, month, day_of_week, dep_hour, arr_hour)
+    )
 ),
 ranges (column_name, allowed_min, allowed_max) AS (
     VALUES ('distance', 1e0, NULL), ('crs_elapsed_time', 1, NULL), ('month', 1, 12e0), ('day_of_week', 0, 6),

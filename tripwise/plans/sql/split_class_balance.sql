@@ -1,6 +1,7 @@
 -- uses: time_split, delay_classes
 WITH counts AS (
-    SELECT delay_class, class_name, count(*) FILTER (side = 'train') AS n_train, count(*) FILTER (side = 'test') AS n_test
+    SELECT delay_class, class_name,
+        count(*) FILTER (side = 'train') AS n_train, count(*) FILTER (side = 'test') AS n_test
     FROM delay_classes LEFT JOIN time_split USING (delay_class)
     GROUP BY ALL
 )

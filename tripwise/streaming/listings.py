@@ -51,7 +51,7 @@ def stream_featurize_upcoming(
 def stream_score_upcoming(
     spark: SparkSession, data_dir: str, output: str | None = None, config: Config = DEFAULTS
 ) -> DataFrame:
-    """Keep one delay forecast per upcoming flight in ``current_forecasts``, replacing it when the flight is relisted."""
+    """Keep one delay forecast per upcoming flight in ``current_forecasts``, replaced when it is listed again."""
     listings = stream_table(spark, data_dir, "upcoming_flights", config.files_per_batch)
     out = OutputFolder.open(spark, output, "stream_score_upcoming")
     folder = out.path("forecaster")

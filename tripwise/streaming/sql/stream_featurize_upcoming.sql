@@ -19,7 +19,9 @@ scheduled AS (
 numbers AS (
     SELECT listing_id, map(list(column_name), list((coalesce(value, fill_value) - mean_value) / std_value)) AS z
     FROM scheduled
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (distance, crs_elapsed_time, month, day_of_week, dep_hour, arr_hour))
+    UNPIVOT INCLUDE NULLS (
+        value FOR column_name IN (distance, crs_elapsed_time, month, day_of_week, dep_hour, arr_hour)
+    )
     JOIN learn_numeric_settings USING (column_name)
     GROUP BY listing_id
 ),
