@@ -53,13 +53,15 @@ def _flights(draw):
     days = [*range(0, 360, 7), *[350] * 26]
     varied = [_record(draw, days) for _ in range(1500)]
     shuttle = [flight(fl_date=day(number), arr_delay=draw.choice(DELAYS)) for number in days]
-    records = varied + shuttle + draw.choices(varied, k=60) + [flight(fl_date=day(343))] * 800
+    mistyped = [flight(fl_date="0218-10-05"), flight(fl_date="9018-10-05")]
+    records = varied + shuttle + mistyped + draw.choices(varied, k=60) + [flight(fl_date=day(343))] * 800
     return [record | {"row_id": row_id} for record, row_id in zip(records, draw.sample(range(-50, 5000), len(records)))]
 
 
 def _stream(draw, id_column, time_column):
     records = [_record(draw, [343, 350, 370]) | {id_column: n, time_column: _moment(draw)} for n in range(500)]
     records += [flight(origin="NEW", op_carrier="N1") | {id_column: -n, time_column: _moment(draw)} for n in (1, 2, 3)]
+    records[0] |= flight(fl_date="0219-01-05")
     return records + draw.choices(records, k=40) + records[-1:] * 200
 
 

@@ -20,7 +20,8 @@ def confusion_row(spark, counts):
 
 
 def flawless_folder(folder, predicted_class=0):
-    calls = [{"row_id": 2, "model": "../odd", "predicted_class": predicted_class, "scored_at": datetime(2018, 1, 1)}]
+    model = "../a name that no folder could have " + "é" * 300
+    calls = [{"row_id": 2, "model": model, "predicted_class": predicted_class, "scored_at": datetime(2018, 1, 1)}]
     flights = numbered([flight(fl_date=day(0)), flight(fl_date=day(1))])
     return write_tables(folder, flights=flights, predictions=calls, predictions_rerun=calls)
 
@@ -54,7 +55,7 @@ def test_exploration_saves_chart_data_in_axis_order(spark, small_dir, output):
 
 def test_error_reports_carry_the_model_s_name_and_empty_ones_leave_no_file(spark, small_dir, tmp_path, output):
     best = assessment.error_analysis(spark, small_dir, output).first().model
-    ranks = [int(row["error_rank"]) for row in read_csv(output, "errors_by_carrier", f"model={best}")]
+    ranks = [int(row["error_rank"]) for row in read_csv(output, "errors_by_carrier", f"of={best}")]
     assert ranks and ranks == sorted(ranks)
     assert assessment.error_analysis(spark, flawless_folder(tmp_path), output).count() == 1
     assert {file.parent.parent.name for file in Path(output).rglob("*.csv")} == {"errors_severity"}

@@ -1,15 +1,16 @@
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.support import run_sql
-from tripwise.models.neighbour_index import NeighbourIndex, distinct_vectors
+from tests.support import run_sql, scattered
+from tripwise.models.neighbour_index import Limits, NeighbourIndex, distinct_vectors
 from tripwise.operators.features import INDICATOR_COLUMNS, Z_COLUMNS
 from tripwise.plans import training
 
+# Many blocks, a deep tree and salted joins, as a huge input would have.
+TINY_LIMITS = Limits(block_size=24, fanout=4, probes_per_task=40, broadcast_boxes=200)
+
 
 def sides(data_dir):
     matrix = run_sql(data_dir, "feature_matrix").to_pandas()
@@ -27,10 +28,9 @@ def cloud(seed, n_rows, on_grid, n_codes=3):
     return rows.assign(row_id=random.permutation(n_rows), delay_class=random.integers(0, 3, n_rows, "int32"), scope=0)
 
 
-def search(spark, train, queries, k, recall=1.0):
-    """Search an index with tiny blocks, a deep tree and salted probes, as a huge input would have."""
+def search(spark, train, queries, k, recall=1.0, limits=TINY_LIMITS):
     vectors = distinct_vectors(spark.createDataFrame(train), k)
-    index = replace(NeighbourIndex.build(vectors, k, block_size=24, fanout=4), probes_per_task=40)
+    index = NeighbourIndex.build(vectors, k, limits)
     found = index.search(spark.createDataFrame(queries), recall).collect()
     return {row.row_id: [neighbour.row_id for neighbour in row.neighbours] for row in found}
 
@@ -70,3 +70,10 @@ def test_approximate_neighbours_have_true_distances_in_order(spark, awkward_dir)
         assert found.equals(found.sort_values(["feature_distance", "neighbour_row_id"]))
         assert found.neighbour_class.tolist() == train.delay_class.iloc[places].tolist()
         assert (squared[places] <= squared[true_places[-1]] + 1e-6).mean() >= 0.9
+
+
+def test_an_approximate_search_depends_on_neither_classes_nor_partitions(spark):
+    train, queries = cloud(5, 600, on_grid=True, n_codes=2), cloud(6, 60, on_grid=True, n_codes=2)
+    found = search(spark, train, queries, k=10, recall=0.3, limits=Limits(block_size=16))
+    with scattered(spark):
+        assert search(spark, train.assign(delay_class=0), queries, 10, 0.3, Limits(block_size=16)) == found

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import by, flight, numbered, read_csv, run_sql, write_tables
 from tripwise.config import DEFAULTS
+from tripwise.exceptions import InputError
 from tripwise.operators import sketches
 from tripwise.plans import featurization, quality
 from tripwise.schema import CODE_COLUMNS, NUMERIC_COLUMNS
@@ -97,3 +98,12 @@ def test_frequency_estimates_hold_once_the_sketch_is_full(spark):
     assert Counter(row.column_name for row in found) == dict(zip(CODE_COLUMNS, (15, 30)))
     assert all(abs(row.approx_flights - counts[row.category]) <= slack for row in found)
     assert all(row.category.startswith("Q") == (row.category_rank <= 10) for row in found)
+
+
+def test_a_folder_that_no_job_made_is_never_replaced(spark, small_dir, tmp_path):
+    notes = tmp_path / "audit_types" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(InputError, match="will not be replaced"):
+        quality.data_audit(spark, small_dir, str(tmp_path))
+    assert notes.read_text() == "keep"

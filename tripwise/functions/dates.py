@@ -1,5 +1,7 @@
 """Calendar and clock expressions."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
+def date_literal(day: date) -> Column:
+    """A constant date. Unlike ``lit`` it also takes the very early years that a mistyped date can have."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def clock_hour(reading: Column) -> Column:
     """The hour of a clock reading such as 1435. Readings wrap around the day: 2400 gives 0 and -1 gives 23."""
     return F.pmod(F.floor(reading / 100), F.lit(24)).cast("int")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.concurrency import side_by_side
-from tripwise.functions.dates import month_start
+from tripwise.functions.dates import date_literal, month_start
 from tripwise.models.baselines import MajorityBaseline
 from tripwise.models.examples import Examples, tally
 from tripwise.models.logistic import LogisticModel
@@ -33,11 +33,11 @@ def walk_forward(rows: DataFrame, sizes: Mapping[str, int], warm_up: int = WARM_
     months = sorted(tallies.groupBy("month_start").sum("n_flights").collect())
 
     def score_month(month: date, n_scored: int) -> tuple:
-        earlier = tallies.where(F.col("month_start") < F.lit(month))
+        earlier = tallies.where(F.col("month_start") < date_literal(month))
         settings = FeatureSettings.learn(earlier, sizes, weight="n_flights")
         encode = partial(settings.encode, keep=["row_id", "delay_class", "n_flights"])
         examples = Examples.of(encode(earlier), settings)
-        current = encode(tallies.where(F.col("month_start") == F.lit(month)))
+        current = encode(tallies.where(F.col("month_start") == date_literal(month)))
         models = (LogisticModel.fit(examples), MajorityBaseline.fit(examples.class_counts))
         scores = [macro_f1_by(model.predict(current)).first().macro_f1 for model in models]
         return month, examples.n_flights, n_scored, *scores

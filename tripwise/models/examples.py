@@ -19,7 +19,10 @@ from tripwise.exceptions import InputError
 from tripwise.operators.features import VECTOR_COLUMNS, FeatureSettings
 from tripwise.operators.reshape import lookup
 
-_EXAMPLES_PER_PARTITION = 64_000
+# Every partition sends statistics for every tree node, so beyond a few hundred of them they grow instead.
+_USUAL_PARTITIONS = 256
+_MIN_PER_PARTITION = 64_000
+_MAX_PER_PARTITION = 500_000
 
 
 def tally(rows: DataFrame, *keys: str) -> DataFrame:
@@ -75,8 +78,9 @@ class Examples:
         weights = {label: round(weight / step) * step for label, weight in balanced_weights(self.class_counts).items()}
         labels = {label: float(index) for index, label in enumerate(classes)}
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
+        per_partition = min(max(self.n_examples / _USUAL_PARTITIONS, _MIN_PER_PARTITION), _MAX_PER_PARTITION)
         dataset = (
-            self.rows.repartition(math.ceil(self.n_examples / _EXAMPLES_PER_PARTITION), "row_id")
+            self.rows.repartition(math.ceil(self.n_examples / per_partition), "row_id")
             .sortWithinPartitions("row_id")
             .select(
                 lookup("delay_class", labels).alias("label", metadata=nominal),

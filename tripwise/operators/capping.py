@@ -9,17 +9,19 @@ Everything that is collected or broadcast here has one row per calendar day.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.config import CAP_METHODS
+from tripwise.functions.dates import date_literal
 from tripwise.functions.draws import uniform
 from tripwise.operators.ordering import with_position
+from tripwise.sources.storage import materialize
 from tripwise.sources.tables import small_table
 
 DayCounts = Mapping[date, int]
@@ -60,16 +62,16 @@ def cap_rows(rows: DataFrame, days: DayCounts, cap: int | None, method: str, see
     if method == "oldest":
         return _oldest(rows, oldest_quotas(days, cap))
     if method == "random":
-        return _draw(rows, F.lit(min(days)), {min(days): cap}, seed)
-    return _draw(rows, F.col("fl_date"), proportional_quotas(days, cap), seed)
+        return _draw(rows, [(day, 0, cap) for day in days], seed)
+    return _draw(rows, [(day, day.toordinal(), quota) for day, quota in proportional_quotas(days, cap).items()], seed)
 
 
-def number_within(rows: DataFrame, day: str, *order: str) -> DataFrame:
-    """Add ``position``: how many rows of the same day come before this one, however large the day is."""
-    placed = with_position(rows, day, *order)
-    starts = placed.groupBy(day).agg(F.min("position").alias("_start"))
+def number_within(rows: DataFrame, stratum: str, *order: str) -> DataFrame:
+    """Add ``position``: how many rows of the same day, or group of days, come before this one, however many it has."""
+    placed = with_position(rows, stratum, *order)
+    starts = placed.groupBy(stratum).agg(F.min("position").alias("_start"))
     position = F.col("position") - F.col("_start")
-    return placed.join(F.broadcast(starts), day).select(*rows.columns, position.alias("position"))
+    return placed.join(F.broadcast(starts), stratum).select(*rows.columns, position.alias("position"))
 
 
 def _oldest(rows: DataFrame, quotas: DayCounts) -> DataFrame:
@@ -77,26 +79,29 @@ def _oldest(rows: DataFrame, quotas: DayCounts) -> DataFrame:
     if not quotas:
         return rows.limit(0)
     last_day = max(quotas)
-    on_last_day = F.col("fl_date") == F.lit(last_day)
+    on_last_day = F.col("fl_date") == date_literal(last_day)
     ids = with_position(rows.where(on_last_day).select("row_id"), "row_id")
     last_id = ids.where(F.col("position") == quotas[last_day] - 1).first().row_id
-    return rows.where((F.col("fl_date") < F.lit(last_day)) | (on_last_day & (F.col("row_id") <= last_id)))
+    return rows.where((F.col("fl_date") < date_literal(last_day)) | (on_last_day & (F.col("row_id") <= last_id)))
 
 
-def _draw(rows: DataFrame, stratum: Column, quotas: DayCounts, seed: int) -> DataFrame:
-    """Draw exactly the quota of each stratum, without replacement. A stratum is named by its first day."""
+def _draw(rows: DataFrame, strata: Iterable[tuple[date, int, int]], seed: int) -> DataFrame:
+    """Draw without replacement, given for each day the stratum that it belongs to and that stratum's quota."""
     draw = uniform("cap", seed, "row_id")
-    banded = rows.withColumns({"_stratum": stratum, "_draw": draw, "_band": F.ceil(F.log2(draw) * _BANDS_PER_DOUBLING)})
+    days = small_table(rows.sparkSession, strata, "fl_date date, _stratum int, _quota bigint")
+    banded = rows.join(F.broadcast(days), "fl_date").withColumns(
+        {"_draw": draw, "_band": F.ceil(F.log2(draw) * _BANDS_PER_DOUBLING)}
+    )
     in_lower_bands = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_band")) - F.col("count")
     reach = (
-        banded.groupBy("_stratum", "_band")
+        banded.groupBy("_stratum", "_quota", "_band")
         .count()
-        .withColumn("_in_lower_bands", in_lower_bands)
-        .join(F.broadcast(small_table(rows.sparkSession, quotas.items(), "_stratum date, _quota bigint")), "_stratum")
-        .where(F.col("_in_lower_bands") < F.col("_quota"))
-        .groupBy("_stratum", "_quota")
+        .withColumn("_is_needed", in_lower_bands < F.col("_quota"))
+        .where("_is_needed")
+        .groupBy("_stratum")
         .agg(F.max("_band").alias("_last_band"))
     )
     candidates = banded.join(F.broadcast(reach), "_stratum").where(F.col("_band") <= F.col("_last_band"))
-    ranked = number_within(candidates, "_stratum", "_draw", "row_id")
+    # Stored first, because a range sort reads its input twice.
+    ranked = number_within(materialize(candidates), "_stratum", "_draw", "row_id")
     return ranked.where(F.col("position") < F.col("_quota")).select(rows.columns)

@@ -15,13 +15,14 @@ _MEASURES = tuple(name for name in (*POST_DEPARTURE_COLUMNS, *SCHEDULE_COLUMNS)
 def delay_correlations(raw: DataFrame) -> DataFrame:
     """The Pearson correlation of each numeric column with ``arr_delay``, over the rows where both are finite.
 
-    It is null where either is constant. ``corr`` would raise a division by zero there, so the
-    quotient is formed from the covariance and the deviations.
+    It is null where either is constant. There ``corr`` would divide by zero or by rounding noise,
+    so the extremes decide, and the quotient is formed from the covariance and the deviations.
     """
     columns = [name for name in _MEASURES if name in raw.columns]
     labelled = raw.where(is_finite("arr_delay")).select("arr_delay", *(F.col(name).cast("double") for name in columns))
     pairs = labelled.unpivot("arr_delay", columns, "column_name", "value").where(is_finite("value"))
-    spreads = F.stddev_pop("value") * F.stddev_pop("arr_delay")
+    both_vary = (F.min("value") < F.max("value")) & (F.min("arr_delay") < F.max("arr_delay"))
+    spreads = F.when(both_vary, F.stddev_pop("value") * F.stddev_pop("arr_delay"))
     return (
         with_every_column(pairs, columns)
         .groupBy("column_name")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.exceptions import InputError
+from tripwise.functions.dates import date_literal
 from tripwise.functions.numbers import percent
 from tripwise.operators.deliveries import loaded_flights, typed_lines
 from tripwise.operators.prepare import flight_day, within_dates
@@ -38,8 +39,8 @@ def coverage(spark: SparkSession, rows_read: int, kept_days: Mapping[date, int],
     return counts.withColumns(
         {
             "percent_kept": percent("rows_kept", "rows_read"),
-            "first_date": F.lit(min(kept_days)),
-            "last_date": F.lit(max(kept_days)),
+            "first_date": date_literal(min(kept_days)),
+            "last_date": date_literal(max(kept_days)),
             "n_days": F.lit(len(kept_days)),
             "n_train_days": F.lit(n_train),
             "n_test_days": F.lit(n_test),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripwise.exceptions import CheckFailed, InputError
+from tripwise.functions.dates import date_literal
 from tripwise.functions.numbers import count_sum, percent
 from tripwise.operators.reshape import stack_rows
 from tripwise.schema import CLASS_NAMES
@@ -35,7 +36,7 @@ def find_cutoff(rows: DataFrame, test_share: float) -> date:
 
 def with_side(rows: DataFrame, cutoff: date) -> DataFrame:
     """Add ``side``: 'train' up to and including the cutoff, 'test' after it."""
-    return rows.withColumn("side", F.when(F.col("fl_date") <= F.lit(cutoff), "train").otherwise("test"))
+    return rows.withColumn("side", F.when(F.col("fl_date") <= date_literal(cutoff), "train").otherwise("test"))
 
 
 def on_side(rows: DataFrame, side: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripwise.concurrency import side_by_side
 from tripwise.config import DEFAULTS, Config
+from tripwise.functions.text import folder_name
 from tripwise.models.baselines import MajorityBaseline
 from tripwise.models.examples import count_classes
 from tripwise.operators import compare, evaluation, mistakes
@@ -154,7 +155,7 @@ def error_analysis(
 def save_error_analysis(errors: DataFrame, matrices: DataFrame, out: OutputFolder) -> DataFrame:
     """Save the best model's error reports, and return its error rates.
 
-    Each report lies in a folder ``model=<name>``. An empty report therefore leaves no CSV file, and
+    Each report lies in a folder ``of=<model>``. An empty report therefore leaves no CSV file, and
     the reports of an earlier run's best model do not linger.
     """
     best = [model for (model,) in evaluation.comparison(matrices).where("model_rank = 1").select("model").collect()]
@@ -162,15 +163,17 @@ def save_error_analysis(errors: DataFrame, matrices: DataFrame, out: OutputFolde
     rates = materialize(mistakes.rates_by_dimension(errors.where(is_best)))
     severity = mistakes.severity(matrices.where(is_best))
     worst = one_dimension(rates, "origin").where(F.col("error_rank") <= mistakes.WORST_ORIGINS)
-    out.save_reports(
-        partition_by="model",
-        errors_confusion_pairs=mistakes.confusion_pairs(matrices.where(is_best)).orderBy("model", "pair_rank"),
-        errors_by_carrier=one_dimension(rates, "op_carrier").orderBy("model", "error_rank"),
-        errors_by_month=one_dimension(rates, "month", "int").orderBy("model", "month"),
-        errors_by_hour=one_dimension(rates, "dep_hour", "int").orderBy("model", "dep_hour"),
-        errors_worst_origins=worst.orderBy("model", "error_rank"),
-        errors_severity=severity,
-    )
+    reports = {
+        "errors_confusion_pairs": (mistakes.confusion_pairs(matrices.where(is_best)), "pair_rank"),
+        "errors_by_carrier": (one_dimension(rates, "op_carrier"), "error_rank"),
+        "errors_by_month": (one_dimension(rates, "month", "int"), "month"),
+        "errors_by_hour": (one_dimension(rates, "dep_hour", "int"), "dep_hour"),
+        "errors_worst_origins": (worst, "error_rank"),
+        "errors_severity": (severity, "model"),
+    }
+    folder = folder_name(F.col("model"))
+    named = {name: rows.withColumn("of", folder).orderBy("of", order) for name, (rows, order) in reports.items()}
+    out.save_reports(partition_by="of", **named)
     log_report("Errors of the best model", severity)
     log_report("Its worst origins", worst.orderBy("error_rank"))
     return rates

@@ -43,7 +43,7 @@ def feature_matrix(
 ) -> DataFrame:
     """Learn filling, scaling and encoding on the train side, and turn both sides into the same numeric features.
 
-    Writes ``matrix`` with labels and full ``features`` arrays, ``feature_names`` and the settings.
+    Writes ``matrix`` with labels and full ``features`` arrays, ``feature_names`` and ``feature_settings``.
     Returns the compact form: six z values and the number of each code column's set indicator.
     """
     matrix = save_features(Dataset(spark, data_dir, config), OutputFolder.open(spark, output, "feature_matrix"))
@@ -55,7 +55,7 @@ def save_features(data: Dataset, out: OutputFolder) -> DataFrame:
     ignored = [name for name in data.prepared.columns if name not in (*features.INPUT_COLUMNS, "delay_class")]
     log.info("Admitted %d features. Ignored columns: %s", len(data.settings.feature_names), ignored)
     features.verify_matrix(data.matrix, data.settings)
-    data.settings.save(data.spark, out.root)
+    data.settings.save(data.spark, out.claim("feature_settings"))
     out.save_csv("feature_names", data.settings.feature_table(data.spark).coalesce(1))
     return out.save_table("matrix", data.matrix.withColumn("features", data.settings.full_vector()))
 

@@ -122,7 +122,7 @@ def train_and_tune(
     """
     out = OutputFolder.open(spark, output, "train_and_tune")
     trained = tune_and_log(Dataset(spark, data_dir, config), out)
-    trained.save(spark, out.path("models"))
+    trained.save(spark, out.claim("models"))
     return trained.tuning_log(spark).drop("fit_time_seconds")
 
 
@@ -153,7 +153,7 @@ def score_upcoming_flights(
     """
     listings = read_table(spark, data_dir, "upcoming_flights").distinct()
     out = OutputFolder.open(spark, output, "score_upcoming_flights")
-    fit_forecaster(Dataset(spark, data_dir, config)).save(spark, out.path("forecaster"))
+    fit_forecaster(Dataset(spark, data_dir, config)).save(spark, out.claim("forecaster"))
     forecaster = Forecaster.load(spark, out.path("forecaster"))
     out.save_csv("dropped_listings", listings.where(flight_day().isNull()).select("listing_id", "fl_date"))
     return out.save_table("forecasts", forecaster.forecast(schedule_rows(listings), ["listing_id", "fl_date"]))

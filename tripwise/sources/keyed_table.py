@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripwise.functions.dates import date_literal
 from tripwise.sources.storage import materialize_measured, read_marker, subfolder, write_json
 
 
@@ -54,7 +55,7 @@ class KeyedTable:
         changes, measured = materialize_measured(changes)
         if not measured["n_rows"]:
             return changes
-        touched = [day for (day,) in changes.select(self.partition).distinct().collect()]
+        touched = [date_literal(day) for (day,) in changes.select(self.partition).distinct().collect()]
         stored = self.read().where(F.col(self.partition).isin(touched))
         self.resolve(stored.unionByName(changes)).write.parquet(self._path("staged"), mode="overwrite")
         write_json(self.spark, self._path("publishing.json"), True)

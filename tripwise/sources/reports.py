@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.concurrency import side_by_side
-from tripwise.sources.storage import new_folder, subfolder
+from tripwise.exceptions import InputError
+from tripwise.sources.storage import exists, new_folder, subfolder, write_json
 
 log = logging.getLogger(__name__)
 
@@ -45,15 +46,25 @@ class OutputFolder:
         """Where the named table lies."""
         return subfolder(self.root, name)
 
+    def claim(self, name: str) -> str:
+        """The path at which to write the named table. Fails if something is there that no job made."""
+        table = name.partition("/")[0]
+        receipt = subfolder(self.root, "_written_by_tripwise", table)
+        if not exists(self.spark, receipt):
+            if exists(self.spark, self.path(table)):
+                raise InputError(f"{self.path(table)} is not the output of an earlier run and will not be replaced.")
+            write_json(self.spark, receipt, True)
+        return self.path(name)
+
     def save_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store rows as Parquet and return what was stored."""
-        rows.write.option("partitionOverwriteMode", "static").parquet(self.path(name), "overwrite", partition_by)
+        rows.write.option("partitionOverwriteMode", "static").parquet(self.claim(name), "overwrite", partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
 
     def save_csv(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Store rows as CSV with a header. Sorted rows stay in order across the numbered part files."""
         writer = rows.write.options(**_CSV_OPTIONS, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
-        writer.save(self.path(name), "csv", "overwrite", partition_by, partitionOverwriteMode="static")
+        writer.save(self.claim(name), "csv", "overwrite", partition_by, partitionOverwriteMode="static")
 
     def save_reports(self, partition_by: str | None = None, **tables: DataFrame) -> None:
         """Store several tables as CSV at the same time."""

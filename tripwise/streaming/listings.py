@@ -37,14 +37,14 @@ def stream_featurize_upcoming(
     """
     listings = stream_table(spark, data_dir, "upcoming_flights", config.files_per_batch)
     out = OutputFolder.open(spark, output, "stream_featurize_upcoming")
-    folder = out.path("listing_settings")
+    folder = out.claim("listing_settings")
     if not FeatureSettings.is_saved(spark, folder):
         Dataset(spark, data_dir, config).settings.save(spark, folder)
     settings = FeatureSettings.load(spark, folder)
 
     encoded = settings.encode(schedule_rows(listings), ["listing_id"]).dropDuplicates(["listing_id"])
     sink = encoded.withColumn("features", settings.full_vector()).writeStream.format("parquet")
-    catch_up(sink.option("path", out.path("listing_features")), out, "listing_features")
+    catch_up(sink.option("path", out.claim("listing_features")), out, "listing_features")
     return spark.read.schema(encoded.schema).parquet(out.path("listing_features"))
 
 
@@ -54,7 +54,7 @@ def stream_score_upcoming(
     """Keep one delay forecast per upcoming flight in ``current_forecasts``, replaced when it is listed again."""
     listings = stream_table(spark, data_dir, "upcoming_flights", config.files_per_batch)
     out = OutputFolder.open(spark, output, "stream_score_upcoming")
-    folder = out.path("forecaster")
+    folder = out.claim("forecaster")
     if not Forecaster.is_saved(spark, folder):
         fit_forecaster(Dataset(spark, data_dir, config)).save(spark, folder)
 

@@ -70,7 +70,7 @@ def fixed_table(out: OutputFolder, name: str, build: Callable[[], DataFrame]) ->
 
 def open_state(out: OutputFolder, name: str, like: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> KeyedTable:
     """A table of per-flight rows with the columns of ``like``, partitioned by flight day and at first empty."""
-    return KeyedTable.open(out.path(name), empty_table(out.spark, like.schema), "fl_date", resolve)
+    return KeyedTable.open(out.claim(name), empty_table(out.spark, like.schema), "fl_date", resolve)
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ class LiveReport:
     def open(cls, out: OutputFolder, name: str, like: DataFrame, keys: Sequence[str], day: str | None) -> LiveReport:
         """Open a report with the columns of ``like``. It is partitioned by the month of the key column ``day``."""
         initial = cls._stamped(empty_table(out.spark, like.schema), day, batch_id=0)
-        return cls(KeyedTable.open(out.path(name), initial, "month", partial(newest, keys=keys, order=["batch"])), day)
+        return cls(KeyedTable.open(out.claim(name), initial, "month", partial(newest, keys=keys, order=["batch"])), day)
 
     @staticmethod
     def _stamped(rows: DataFrame, day: str | None, batch_id: int) -> DataFrame:
