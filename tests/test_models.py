@@ -2,13 +2,15 @@ import math
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.brute_force import N_FEATURES, ExactLogistic, encode, macro_f1
 from tests.support import day, flight, numbered, read_csv, read_rows, run_sql, scattered, write_tables
 from tripwise.config import Config
 from tripwise.models.base import PROBABILITY_COLUMNS
-from tripwise.plans import training
+from tripwise.plans import forecasting, training
+from tripwise.schema import FLIGHT_KEY
 
 FEW_TREES = Config(forest_trees=6)
 
@@ -72,13 +74,40 @@ def test_logistic_probabilities_are_those_of_the_exact_minimum(spark, medium_dir
 def test_upcoming_flights_are_scored_by_the_saved_model(spark, awkward_dir, output):
     listings = table(awkward_dir, "stream_featurize_upcoming", "listing_id")
     exact = ExactLogistic(table(awkward_dir, "feature_matrix").query("side == 'train'")).probabilities(listings)
-    rows, p = probabilities(training.score_upcoming_flights(spark, awkward_dir, output), "listing_id")
+    rows, p = probabilities(forecasting.score_upcoming_flights(spark, awkward_dir, output), "listing_id")
     assert rows.listing_id.equals(listings.listing_id) and np.abs(p - exact).max() < 0.01
     all_ids = {row["listing_id"] for row in read_rows(awkward_dir, "upcoming_flights")}
     dropped = [int(row["listing_id"]) for row in read_csv(output, "dropped_listings")]
     assert sorted(dropped) == sorted(all_ids - set(rows.listing_id))
 
 
+def test_each_flight_s_newest_forecast_meets_its_newest_outcome(spark, small_dir):
+    listings = table(small_dir, "stream_featurize_upcoming", "listing_id")
+    model = ExactLogistic(table(small_dir, "feature_matrix").query("side == 'train'"))
+    listings["predicted"] = model.probabilities(listings).argmax(1)
+    listed = pd.DataFrame(read_rows(small_dir, "upcoming_flights")).merge(listings)
+    newest = listed.sort_values(["published_at", "listing_id"]).drop_duplicates(list(FLIGHT_KEY), keep="last")
+    reported = table(small_dir, "latest_messages", "fl_date").dropna(subset="arr_delay").astype({"fl_date": str})
+    flights = newest.merge(reported, on=list(FLIGHT_KEY))
+    flights["actual"] = np.select([flights.arr_delay > 60, flights.arr_delay >= 15], [2, 1])
+    weeks = flights.groupby(pd.to_datetime(flights.fl_date).dt.to_period("W").dt.start_time.dt.date)
+    expected = [(week, len(rows), round(macro_f1(rows.actual, rows.predicted), 4)) for week, rows in weeks]
+    found = forecasting.forecast_outcomes(spark, small_dir).select("week_start", "n_flights", "macro_f1")
+    assert sorted(found.collect()) == expected
+
+
+def test_corrected_risks_are_close_to_real_delay_rates(spark, medium_dir):
+    bands = forecasting.forecast_calibration(spark, medium_dir).toPandas().sort_values("risk_band")
+    assert bands.n_flights.sum() == run_sql(medium_dir, "baseline_majority").num_rows
+    assert (bands.forecast_percent // 10 == bands.risk_band).all()
+    assert bands[bands.n_flights >= 500].delayed_percent.is_monotonic_increasing
+
+    def error(name):
+        return np.average(abs(bands[name] - bands.delayed_percent), weights=bands.n_flights)
+
+    assert error("corrected_percent") < 5 < 30 < error("forecast_percent")
+
+
 @pytest.mark.parametrize("job", [training.logistic_regression_predict, training.random_forest_predict])
 @pytest.mark.parametrize(("delays", "absent"), [((0.0, 90.0), [1]), ((30.0, 30.0), [0, 2])])
 def test_a_class_absent_from_train_has_probability_zero(spark, tmp_path, job, delays, absent):

@@ -13,7 +13,7 @@ from tripwise.catalog import JOBS
 from tripwise.config import Config
 from tripwise.models.base import PROBABILITY_COLUMNS
 from tripwise.operators.flight_state import newest
-from tripwise.plans.training import score_upcoming_flights
+from tripwise.plans.forecasting import score_upcoming_flights
 from tripwise.schema import FLIGHT_KEY
 from tripwise.sources.keyed_table import KeyedTable
 from tripwise.sources.tables import small_table

@@ -10,6 +10,7 @@ from tripwise.plans import (
     assessment,
     exploration,
     featurization,
+    forecasting,
     ingest,
     preparation,
     quality,
@@ -19,9 +20,10 @@ from tripwise.plans import (
 )
 from tripwise.streaming import deliveries, feed, listings, predictions
 
-_BATCH = (ingest, preparation, quality, exploration, featurization, training, assessment, workflow, staged)
-_STREAMING = (deliveries, feed, listings, predictions)
+_DATA = (ingest, preparation, quality, exploration, featurization)
+_MODELS = (training, forecasting, assessment, workflow, staged)
+_STREAMS = (deliveries, feed, listings, predictions)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in (*_BATCH, *_STREAMING) for name in module.__all__
+    name: getattr(module, name) for module in (*_DATA, *_MODELS, *_STREAMS) for name in module.__all__
 }

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.config import Config
 from tripwise.functions.numbers import count_sum, percent
 from tripwise.operators.joins import join_back
+from tripwise.operators.prepare import DERIVED_COLUMNS, with_derived_columns
 
 
 def record_columns(rows: DataFrame) -> list[str]:
@@ -19,14 +21,19 @@ def record_columns(rows: DataFrame) -> list[str]:
 
 
 def distinct_records(rows: DataFrame) -> DataFrame:
-    """The row with the lowest ``row_id`` of each record, and the record's ``n_copies``."""
-    records = rows.groupBy(record_columns(rows)).agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_copies"))
-    return records.select(*rows.columns, "n_copies")
+    """Each record's source columns and ``n_copies``, and its lowest ``row_id`` if the rows have one.
 
+    Derived columns cannot tell two records apart, so they are kept out of the shuffle.
+    """
+    sources = rows.drop(*DERIVED_COLUMNS)
+    first_id = [F.min("row_id").alias("row_id")] if "row_id" in rows.columns else []
+    records = sources.groupBy(record_columns(sources)).agg(*first_id, F.count("*").alias("n_copies"))
+    return records.select(*sources.columns, "n_copies")
 
-def deduplicate(rows: DataFrame) -> DataFrame:
-    """The row with the lowest ``row_id`` of each record."""
-    return distinct_records(rows).drop("n_copies")
+
+def deduplicate(rows: DataFrame, config: Config) -> DataFrame:
+    """The ``distinct_records`` as prepared rows."""
+    return with_derived_columns(distinct_records(rows), config)
 
 
 def duplicate_summary(rows: DataFrame) -> DataFrame:
@@ -39,5 +46,6 @@ def duplicate_summary(rows: DataFrame) -> DataFrame:
 def removed_copies(rows: DataFrame) -> DataFrame:
     """Every row that ``deduplicate`` removes, with the row that stays in its place."""
     repeated = distinct_records(rows).where(F.col("n_copies") > 1).withColumnRenamed("row_id", "kept_row_id")
-    members = join_back(rows, repeated, record_columns(rows), size="n_copies", spread_by="row_id")
+    record = record_columns(rows.drop(*DERIVED_COLUMNS))
+    members = join_back(rows, repeated, record, size="n_copies", spread_by="row_id")
     return members.where(F.col("row_id") != F.col("kept_row_id")).select("row_id", "kept_row_id", "fl_date", "n_copies")

@@ -120,17 +120,23 @@ def uplift(ranked: DataFrame) -> DataFrame:
     )
 
 
-def weekly_scores(predicted: DataFrame) -> DataFrame:
-    """Each model's scores and rank in every week, beside the share of flights that were really delayed."""
-    weeks = confusion(predicted, "model", week_start(F.col("fl_date")).alias("week_start"))
+def weekly_scores(predicted: DataFrame, *keys: str) -> DataFrame:
+    """The scores of every week, beside the share of its flights that were really delayed."""
+    weeks = confusion(predicted, *keys, week_start(F.col("fl_date")).alias("week_start"))
     return weeks.select(
-        "model",
+        *keys,
         "week_start",
         scores.n_scored().alias("n_flights"),
         rounded(scores.accuracy(), "accuracy"),
         rounded(scores.macro_f1(), "macro_f1"),
         rounded(share(scores.n_scored() - scores.n_actual(0), scores.n_scored()), "delay_share"),
-    ).withColumn("week_rank", report_rank(F.desc("macro_f1"), "model", within=["week_start"]))
+    )
+
+
+def weekly_ranking(predicted: DataFrame) -> DataFrame:
+    """Each model's ``weekly_scores`` and its rank in that week."""
+    rank = report_rank(F.desc("macro_f1"), "model", within=["week_start"])
+    return weekly_scores(predicted, "model").withColumn("week_rank", rank)
 
 
 def macro_f1_intervals(predicted: DataFrame, seed: int, resamples: int = BOOTSTRAP_RESAMPLES) -> DataFrame:

@@ -16,6 +16,7 @@ from tripwise.functions.classes import delay_class
 from tripwise.operators.prepare import schedule_rows
 from tripwise.schema import FLIGHT_KEY
 
+LISTING_ORDER = ("published_at", "listing_id")
 MESSAGE_ORDER = ("sent_at", "message_id")
 STATE_COLUMNS = ("dest", "crs_dep_time", "crs_arr_time", "arr_delay", "crs_elapsed_time", "distance", "delay_class")
 

@@ -17,8 +17,7 @@ from tripwise.functions.numbers import count_sum, nan_as_null
 from tripwise.schema import CLASS_NAMES, POST_DEPARTURE_COLUMNS, SCHEDULE_COLUMNS
 from tripwise.sources.tables import require_columns
 
-TIME_COLUMNS = ("month", "day_of_week", "dep_hour", "arr_hour")
-DERIVED_COLUMNS = ("delay_class", *TIME_COLUMNS)
+DERIVED_COLUMNS = ("delay_class", "month", "day_of_week", "dep_hour", "arr_hour")
 
 
 def post_departure_columns(raw: DataFrame) -> list[str]:
@@ -45,34 +44,45 @@ def within_dates(raw: DataFrame, first: date = date.min, last: date = date.max)
     return raw.where(F.col("fl_date").between(first.isoformat(), last.isoformat()) & flight_day().isNotNull())
 
 
-def schedule_rows(raw: DataFrame) -> DataFrame:
-    """Keep rows with a readable date, remove post-departure columns and add calendar and clock features."""
+def _dated(raw: DataFrame) -> DataFrame:
+    """The rows with a readable date, without post-departure columns and with NaN as null."""
     require_columns(raw, SCHEDULE_COLUMNS, "The flight table")
-    allowed = raw.drop(*post_departure_columns(raw))
+    allowed = raw.drop(*POST_DEPARTURE_COLUMNS)
     cleaned = {name: nan_as_null(name) for name, kind in allowed.dtypes if kind in ("float", "double")}
-    return (
-        allowed.withColumns({"fl_date": flight_day(), **cleaned})
-        .where(F.col("fl_date").isNotNull())
-        .withColumns(
-            {
-                "month": F.month("fl_date"),
-                "day_of_week": F.weekday("fl_date"),
-                "dep_hour": clock_hour(F.col("crs_dep_time")),
-                "arr_hour": clock_hour(F.col("crs_arr_time")),
-            }
-        )
-    )
+    return allowed.withColumns({"fl_date": flight_day(), **cleaned}).where("fl_date IS NOT NULL")
 
 
-def prepare(raw: DataFrame, config: Config = DEFAULTS) -> DataFrame:
-    """The ``schedule_rows`` that have an outcome, with their ``delay_class``.
+def _time_features() -> dict[str, Column]:
+    return {
+        "month": F.month("fl_date"),
+        "day_of_week": F.weekday("fl_date"),
+        "dep_hour": clock_hour(F.col("crs_dep_time")),
+        "arr_hour": clock_hour(F.col("crs_arr_time")),
+    }
+
+
+def schedule_rows(raw: DataFrame) -> DataFrame:
+    """Keep rows with a readable date, remove post-departure columns and add calendar and clock features."""
+    return _dated(raw).withColumns(_time_features())
+
+
+def usable_rows(raw: DataFrame) -> DataFrame:
+    """The rows that can be learned from: those with an outcome and a readable date, without post-departure columns.
 
     Repeated records, impossible numbers and untidy codes stay as they are: the audit reports them.
     """
     require_columns(raw, ["arr_delay"], "The flight table")
-    rows = schedule_rows(raw.where(F.col("arr_delay").isNotNull() & ~F.isnan("arr_delay")))
-    source_columns = [name for name in rows.columns if name not in DERIVED_COLUMNS]
-    return rows.select(*source_columns, delay_class(F.col("arr_delay"), config).alias("delay_class"), *TIME_COLUMNS)
+    return _dated(raw.where("arr_delay IS NOT NULL AND NOT isnan(arr_delay)"))
+
+
+def with_derived_columns(usable: DataFrame, config: Config) -> DataFrame:
+    """Add the ``delay_class`` and the calendar and clock features to ``usable_rows``."""
+    return usable.withColumns({"delay_class": delay_class(F.col("arr_delay"), config), **_time_features()})
+
+
+def prepare(raw: DataFrame, config: Config = DEFAULTS) -> DataFrame:
+    """The ``usable_rows``, labelled and with their calendar and clock features."""
+    return with_derived_columns(usable_rows(raw), config)
 
 
 def preparation_account(raw: DataFrame, config: Config = DEFAULTS) -> DataFrame:

@@ -135,7 +135,7 @@ def baseline_uplift(spark: SparkSession, data_dir: str, config: Config = DEFAULT
 
 def weekly_model_scores(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Follow each model through the test period week by week, to see whether scores and ranking hold."""
-    return evaluation.weekly_scores(error_table(spark, data_dir, config))
+    return evaluation.weekly_ranking(error_table(spark, data_dir, config))
 
 
 def macro_f1_uncertainty(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:

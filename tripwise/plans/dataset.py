@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tripwise.config import DEFAULTS, Config
 from tripwise.models.examples import Examples, tally
 from tripwise.operators import capping
-from tripwise.operators.duplicates import distinct_records
+from tripwise.operators.duplicates import deduplicate
 from tripwise.operators.features import INPUT_COLUMNS, VECTOR_COLUMNS, FeatureSettings
-from tripwise.operators.prepare import prepare, within_dates
+from tripwise.operators.prepare import usable_rows, with_derived_columns, within_dates
 from tripwise.operators.split import find_cutoff, on_side, with_side
 from tripwise.sources.inputs import read_flights
 from tripwise.sources.storage import materialize
@@ -40,27 +40,32 @@ class Dataset:
         return read_flights(self.spark, self.data_dir)
 
     @cached_property
-    def prepared(self) -> DataFrame:
-        """The labelled flights, repeats included, under the row cap if the configuration sets one."""
-        rows = prepare(self.raw, self.config)
+    def usable(self) -> DataFrame:
+        """The flights with an outcome and a date, repeats included, under the row cap if one is configured."""
+        rows = usable_rows(self.raw)
         return rows if self.config.max_rows is None else apply_cap(rows, capping.count_days(rows), self.config)
 
+    @cached_property
+    def prepared(self) -> DataFrame:
+        """The usable flights with their class and their calendar and clock features."""
+        return with_derived_columns(self.usable, self.config)
+
     @cached_property
     def cutoff(self) -> date:
         """The last train day."""
-        return find_cutoff(self.prepared, self.config.test_share)
+        return find_cutoff(self.usable, self.config.test_share)
 
     @cached_property
     def records(self) -> DataFrame:
         """The distinct prepared flights with their ``n_copies`` and ``side``, as a plan that is not stored."""
-        return with_side(distinct_records(self.prepared), self.cutoff)
+        return with_side(deduplicate(self.usable, self.config), self.cutoff)
 
     def side(self, name: str) -> DataFrame:
         """One side of ``records``, for a job that reads it once. The date bound reaches the scan."""
         if self.config.max_rows is not None:
             return on_side(self.records, name)
         bound = {"last": self.cutoff} if name == "train" else {"first": self.cutoff + timedelta(days=1)}
-        return with_side(distinct_records(prepare(within_dates(self.raw, **bound), self.config)), self.cutoff)
+        return with_side(deduplicate(usable_rows(within_dates(self.raw, **bound)), self.config), self.cutoff)
 
     @cached_property
     def split(self) -> DataFrame:

@@ -22,6 +22,7 @@ from tripwise.sources.storage import materialize
 __all__ = [
     "feature_matrix",
     "feature_profile",
+    "feature_shift",
     "learn_numeric_settings",
     "learn_vocabulary",
     "approx_vocabulary",
@@ -66,6 +67,11 @@ def feature_profile(spark: SparkSession, data_dir: str, config: Config = DEFAULT
     return features.profile(data.matrix, data.settings)
 
 
+def feature_shift(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
+    """Rank the model's inputs by how far the test period's flights differ from those that it learned from."""
+    return overlap.distribution_shift(Dataset(spark, data_dir, config).matrix)
+
+
 def learn_numeric_settings(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Learn the fill value, mean and deviation of each numeric feature from the train side."""
     return features.numeric_settings(Dataset(spark, data_dir, config).side("train"))

@@ -12,7 +12,8 @@ from tripwise.config import DEFAULTS, Config
 from tripwise.exceptions import InputError
 from tripwise.operators import deliveries, extract, split
 from tripwise.operators.capping import count_days
-from tripwise.operators.prepare import flight_day, prepare
+from tripwise.operators.duplicates import deduplicate
+from tripwise.operators.prepare import flight_day, usable_rows
 from tripwise.schema import EXPORT_TYPES, EXTRACT_SCHEMA
 from tripwise.sources.inputs import read_export_lines
 from tripwise.sources.reports import OutputFolder, log_report
@@ -97,7 +98,12 @@ def write_extract(
     extract.require_matches(len(kept_days), start, end)
     # File and line break ties, so that the sort can spread a single huge day over several files.
     out.save_csv("flights_subset", kept.orderBy("fl_date", "file_id", "line_no").select(*EXPORT_TYPES))
-    log_report("Extract", extract.coverage(out.spark, read.get["rows"], kept_days, test_share))
+    coverage = extract.coverage(out.spark, read.get["rows"], kept_days, test_share).first()
+    log.info("Extract: %s", coverage.asDict())
+    if coverage.short_test:
+        log.warning("The extract leaves only %d test days; consider a longer range.", coverage.n_test_days)
+    if coverage.single_month:
+        log.warning("The extract covers a single month, so the month cannot help a model.")
     return out.read_csv("flights_subset", EXTRACT_SCHEMA)
 
 
@@ -115,8 +121,7 @@ def csv_to_split_tables(
     subset = write_extract(lines, files, out, config.extract_start, config.extract_end, config.test_share)
     out.save_csv("incomplete_files", deliveries.header_report(files).where(~(F.col("has_date") & F.col("has_delay"))))
 
-    prepared = prepare(subset, config)
-    records = materialize(prepared.groupBy(prepared.columns).agg(F.count("*").alias("n_copies")))
+    records = materialize(deduplicate(usable_rows(subset), config))
     stored = out.save_table("split", split.with_side(records, split.find_cutoff(records, config.test_share)), "side")
     daily = split.daily_counts(stored)
     log.info("Split: %s", split.verify(daily).asDict())

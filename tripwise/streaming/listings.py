@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tripwise.config import DEFAULTS, Config
 from tripwise.models.forecaster import Forecaster
 from tripwise.operators.features import FeatureSettings
-from tripwise.operators.flight_state import named_flights, newest
+from tripwise.operators.flight_state import LISTING_ORDER, named_flights, newest
 from tripwise.operators.prepare import schedule_rows
 from tripwise.plans.dataset import Dataset
-from tripwise.plans.training import fit_forecaster
+from tripwise.plans.forecasting import fit_forecaster
 from tripwise.schema import CODE_COLUMNS, FLIGHT_KEY
 from tripwise.sources.reports import OutputFolder
 from tripwise.sources.tables import stream_table
@@ -25,8 +25,6 @@ from tripwise.streaming.runner import LiveReport, catch_up, fixed_table, open_st
 
 __all__ = ["stream_featurize_upcoming", "stream_score_upcoming", "stream_unseen_categories"]
 
-_LISTING_ORDER = ("published_at", "listing_id")
-
 
 def stream_featurize_upcoming(
     spark: SparkSession, data_dir: str, output: str | None = None, config: Config = DEFAULTS
@@ -58,8 +56,8 @@ def stream_score_upcoming(
     if not Forecaster.is_saved(spark, folder):
         fit_forecaster(Dataset(spark, data_dir, config)).save(spark, folder)
 
-    forecasts = Forecaster.load(spark, folder).forecast(named_flights(listings), [*FLIGHT_KEY, *_LISTING_ORDER])
-    current = open_state(out, "current_forecasts", forecasts, partial(newest, keys=FLIGHT_KEY, order=_LISTING_ORDER))
+    forecasts = Forecaster.load(spark, folder).forecast(named_flights(listings), [*FLIGHT_KEY, *LISTING_ORDER])
+    current = open_state(out, "current_forecasts", forecasts, partial(newest, keys=FLIGHT_KEY, order=LISTING_ORDER))
     catch_up(forecasts.writeStream.foreachBatch(lambda batch, _: current.upsert(batch)), out, "current_forecasts")
     return current.read().drop("published_at")
 
