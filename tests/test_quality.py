@@ -10,6 +10,7 @@ from tests.support import by, flight, numbered, read_csv, run_sql, write_tables
 from tripwise.config import DEFAULTS
 from tripwise.exceptions import InputError
 from tripwise.operators import sketches
+from tripwise.operators.features import VECTOR_COLUMNS
 from tripwise.plans import featurization, quality
 from tripwise.schema import CODE_COLUMNS, NUMERIC_COLUMNS
 from tripwise.sources.tables import small_table
@@ -107,3 +108,12 @@ def test_a_folder_that_no_job_made_is_never_replaced(spark, small_dir, tmp_path)
     with pytest.raises(InputError, match="will not be replaced"):
         quality.data_audit(spark, small_dir, str(tmp_path))
     assert notes.read_text() == "keep"
+
+
+@pytest.mark.parametrize("n_test", [400, 200_000])
+def test_the_overlap_estimate_holds_however_small_the_test_side_is(spark, n_test):
+    train = spark.range(600_000).withColumn("side", F.lit("train"))
+    test = spark.range(-3 * n_test // 4, n_test // 4).withColumn("side", F.lit("test"))
+    found = sketches.collisions(train.union(test).withColumns(dict.fromkeys(VECTOR_COLUMNS, F.col("id"))), 42).first()
+    assert found.approx_vector_percent == pytest.approx(25, abs=1.5)
+    assert found.approx_test_vectors == pytest.approx(n_test, rel=0.03)

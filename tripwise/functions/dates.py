@@ -27,11 +27,11 @@ def clock_hour(reading: Column) -> Column:
     return F.pmod(F.floor(reading / 100), F.lit(24)).cast("int")
 
 
-def month_start(day: Column) -> Column:
+def month_start(day: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")
 
 
-def week_start(day: Column) -> Column:
+def week_start(day: Column | str) -> Column:
     """The Monday on or before the day."""
     return F.date_sub(day, F.weekday(day))

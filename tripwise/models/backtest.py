@@ -28,7 +28,7 @@ def walk_forward(rows: DataFrame, sizes: Mapping[str, int], warm_up: int = WARM_
 
     The flights are read once. Every month's fit works on their tallies, and the fits run side by side.
     """
-    monthly = rows.withColumn("month_start", month_start(F.col("fl_date")))
+    monthly = rows.withColumn("month_start", month_start("fl_date"))
     tallies = materialize(tally(monthly, "month_start", *INPUT_COLUMNS))
     months = sorted(tallies.groupBy("month_start").sum("n_flights").collect())
 

@@ -192,7 +192,7 @@ def class_distribution(rows: DataFrame, weight: str | None = None) -> DataFrame:
 def by_carrier_month(rows: DataFrame) -> DataFrame:
     """Incomplete, impossible and repeated rows per reporting airline and month. A null airline is a group too."""
     incomplete = F.greatest(*(F.isnull(name) for name in SCHEDULE_COLUMNS))
-    groups = distinct_records(rows).groupBy("op_carrier", month_start(F.col("fl_date")).alias("month_start"))
+    groups = distinct_records(rows).groupBy("op_carrier", month_start("fl_date").alias("month_start"))
     return groups.agg(
         F.sum("n_copies").alias("n_rows"),
         count_sum("n_copies", incomplete).alias("n_incomplete"),

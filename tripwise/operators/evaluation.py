@@ -122,7 +122,7 @@ def uplift(ranked: DataFrame) -> DataFrame:
 
 def weekly_scores(predicted: DataFrame, *keys: str) -> DataFrame:
     """The scores of every week, beside the share of its flights that were really delayed."""
-    weeks = confusion(predicted, *keys, week_start(F.col("fl_date")).alias("week_start"))
+    weeks = confusion(predicted, *keys, week_start("fl_date").alias("week_start"))
     return weeks.select(
         *keys,
         "week_start",

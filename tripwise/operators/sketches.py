@@ -12,11 +12,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.functions.draws import uniform
 from tripwise.functions.numbers import count_sum, share
+from tripwise.operators import overlap
 from tripwise.operators.audit import is_outside, with_fences
 from tripwise.operators.duplicates import record_columns
 from tripwise.operators.features import VECTOR_COLUMNS, top_categories
-from tripwise.operators.reshape import lookup
 from tripwise.operators.split import SIDES
 from tripwise.schema import NUMERIC_COLUMNS
 from tripwise.sources.storage import materialize
@@ -24,8 +25,10 @@ from tripwise.sources.tables import small_table
 
 # A distinct-count sketch keeps 2**16 hashes: exact up to there, and within about 0.4% beyond.
 _LOG2_HASHES = 16
-# Quantiles are off by at most the number of values over this.
-_QUANTILE_ACCURACY = 10_000
+# With this many sampled vectors, a percentage of them has a standard error of at most half a point.
+_SAMPLED_VECTORS = 10_000
+# The rank of an estimated quantile is off by at most this share of the values.
+_RANK_ERROR = 0.0002
 # A frequent-items sketch that tracks m items miscounts by at most 3.5 / m of the rows.
 _TRACKED_CODES = math.ceil(3.5 / 0.0005)
 _MERGE_TASKS = 64
@@ -68,23 +71,24 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def outlier_fences(rows: DataFrame) -> DataFrame:
-    """Estimated quartiles and fences of the numeric features, and the exact count of values beyond those fences."""
+    """Estimated quartiles and fences of the numeric features, and the exact count of values beyond those fences.
+
+    ``approxQuantile`` merges its summaries in a tree, where ``approx_percentile`` would send all to one task.
+    """
+    estimates = rows.approxQuantile(list(NUMERIC_COLUMNS), [0.25, 0.5, 0.75], _RANK_ERROR)
+    quartiles = [(name, *(values or [None] * 3)) for name, values in zip(NUMERIC_COLUMNS, estimates)]
+    schema = "column_name string, q1 double, median_value double, q3 double"
+    fences = with_fences(small_table(rows.sparkSession, quartiles, schema))
     lines = [
         F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n_values"),
-            F.approx_percentile(F.col(name).cast("double"), [0.25, 0.5, 0.75], _QUANTILE_ACCURACY).alias("quartiles"),
+            F.lit(row.column_name).alias("column_name"),
+            F.count(row.column_name).alias("n_values"),
+            *(F.lit(row[name]).cast("double").alias(name) for name in fences.columns[1:]),
+            F.count_if(is_outside(F.col(row.column_name), row.lower_fence, row.upper_fence)).alias("n_outliers"),
         )
-        for name in NUMERIC_COLUMNS
-    ]
-    sketched = rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
-    quartiles = (F.get("quartiles", index).alias(name) for index, name in enumerate(["q1", "median_value", "q3"]))
-    fences = materialize(with_fences(sketched.select("column_name", "n_values", *quartiles)))
-    beyond = (
-        F.count_if(is_outside(F.col(row.column_name), row.lower_fence, row.upper_fence)).alias(row.column_name)
         for row in fences.collect()
-    )
-    return fences.withColumn("n_outliers", lookup("column_name", rows.agg(*beyond).first().asDict()).cast("bigint"))
+    ]
+    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def vocabulary(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
@@ -105,7 +109,7 @@ def vocabulary(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     return top.select("column_name", "category_rank", "category", F.col("n_flights").alias("approx_flights"))
 
 
-def collisions(matrix: DataFrame) -> DataFrame:
+def collisions(matrix: DataFrame, seed: int) -> DataFrame:
     """One row: estimated distinct vectors per side, and the percentage of the test ones that train has too."""
     in_side = {side: F.col("side") == side for side in SIDES}
     partial = matrix.groupBy(_merge_task()).agg(
@@ -119,8 +123,15 @@ def collisions(matrix: DataFrame) -> DataFrame:
     # Both parts come from the same sample of hashes, so the percentage cannot leave the range 0 to 100.
     shared = F.theta_sketch_estimate(F.theta_intersection("test", "train"))
     unshared = F.theta_sketch_estimate(F.theta_difference("test", "train"))
-    return merged.select(
+    estimates = merged.select(
         *(f"n_{side}_rows" for side in SIDES),
         *(F.theta_sketch_estimate(side).alias(f"approx_{side}_vectors") for side in SIDES),
         share(shared * 100.0, shared + unshared).alias("approx_vector_percent"),
     )
+    estimates = materialize(estimates)
+    n_train, n_test = estimates.select("approx_train_vectors", "approx_test_vectors").first()
+    if n_train <= 2**_LOG2_HASHES or n_test * 2**_LOG2_HASHES >= n_train * _SAMPLED_VECTORS:
+        return estimates
+    # A far larger train side thins that sample out, so vectors are sampled again at a rate that suits the test side.
+    sample = matrix.where(uniform("collisions", seed, *VECTOR_COLUMNS) * n_test <= _SAMPLED_VECTORS)
+    return estimates.withColumn("approx_vector_percent", overlap.collisions(sample).select("vector_percent").scalar())

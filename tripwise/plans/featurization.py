@@ -140,7 +140,7 @@ def feature_collisions(spark: SparkSession, data_dir: str, config: Config = DEFA
 
 def approx_feature_collisions(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Estimate each side's distinct vectors and their overlap from sketches, without shuffling the vectors."""
-    return sketches.collisions(Dataset(spark, data_dir, config).matrix)
+    return sketches.collisions(Dataset(spark, data_dir, config).matrix, config.seed)
 
 
 def outcome_ambiguity(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:

@@ -25,11 +25,16 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
+def flights_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the raw flights lie: in the table ``flights``, or else in the file or folder ``flights.csv``."""
+    table, csv = table_path(data_dir, "flights"), subfolder(data_dir, "flights.csv")
+    return csv if exists(spark, csv) and not exists(spark, table) else table
+
+
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw flights: the table ``flights``, or else the file or folder ``flights.csv``."""
-    csv_path = subfolder(data_dir, "flights.csv")
-    if exists(spark, csv_path) and not exists(spark, table_path(data_dir, "flights")):
-        return read_flight_csv(spark, csv_path)
+    """The raw flights of a data folder."""
+    if (path := flights_path(spark, data_dir)).endswith(".csv"):
+        return read_flight_csv(spark, path)
     flights = read_table(spark, data_dir, "flights")
     require_columns(flights, ["row_id"], "The flight table")
     return flights

@@ -1,4 +1,4 @@
-"""Upserts into a date-partitioned Parquet table."""
+"""Upserts into a partitioned Parquet table."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripwise.functions.dates import date_literal
 from tripwise.sources.storage import materialize_measured, read_marker, subfolder, write_json
 
 
@@ -22,7 +21,7 @@ class KeyedTable:
     There must be only one writer at a time.
 
     Attributes:
-        partition: A date column that follows from the key.
+        partition: A never-null column with a bounded number of values, such as a day, that follows from the key.
         resolve: Reduces stored and incoming rows to one per key. The order of the rows and repeats
             among them must not matter to it, which makes every upsert safe to repeat.
     """
@@ -55,8 +54,8 @@ class KeyedTable:
         changes, measured = materialize_measured(changes)
         if not measured["n_rows"]:
             return changes
-        touched = [date_literal(day) for (day,) in changes.select(self.partition).distinct().collect()]
-        stored = self.read().where(F.col(self.partition).isin(touched))
+        name = F.col(self.partition).cast("string")
+        stored = self.read().where(name.isin([touched for (touched,) in changes.select(name).distinct().collect()]))
         self.resolve(stored.unionByName(changes)).write.parquet(self._path("staged"), mode="overwrite")
         write_json(self.spark, self._path("publishing.json"), True)
         self._publish()

@@ -42,6 +42,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file is rewritten, or when a folder's files are added to or replaced."""
+    file_system, location = _on_file_system(spark, require_path(spark, path))
+    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
+    return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, at {status.getModificationTime()}"
+
+
 def require_path(spark: SparkSession, path: str) -> str:
     """Return the path, or fail if nothing is there."""
     if not exists(spark, path):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.config import DEFAULTS, Config
+from tripwise.functions.dates import month_start
 from tripwise.functions.numbers import nan_as_null
 from tripwise.operators.audit import has_impossible_schedule
 from tripwise.operators.explore import delay_rates
@@ -61,7 +62,7 @@ def stream_daily_delay_rates(
     group = ["fl_date", "op_carrier"]
     out = OutputFolder.open(spark, output, "stream_daily_delay_rates")
     outcomes = open_state(out, "flight_outcomes", states, partial(newest, keys=FLIGHT_KEY, order=MESSAGE_ORDER))
-    rates = LiveReport.open(out, "daily_delay_rates", delay_rates(states, *group), group, day="fl_date")
+    rates = LiveReport.open(out, "daily_delay_rates", delay_rates(states, *group), group, month_start("fl_date"))
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         rates.update(delay_rates(outcomes.upsert(batch), *group), batch_id)
@@ -95,6 +96,6 @@ def stream_audit_counters(
         .agg(*(F.count_if(name).alias(name) for name in ("n_deliveries", *per_message)))
     )
     out = OutputFolder.open(spark, output, "stream_audit_counters")
-    report = LiveReport.open(out, "hourly_counters", counters, list(hour), day="sent_date")
+    report = LiveReport.open(out, "hourly_counters", counters, list(hour), month_start("sent_date"))
     catch_up(counters.writeStream.outputMode("update").foreachBatch(report.update), out, "hourly_counters")
     return report.read()

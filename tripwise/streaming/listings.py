@@ -89,7 +89,7 @@ def stream_unseen_categories(
             F.max("published_at").cast("date").alias("last_published"),
         )
     )
-    report = LiveReport.open(out, "unseen_codes", listed, code, day=None)
+    report = LiveReport.open(out, "unseen_codes", listed, code, F.col("column_name"))
 
     def keep_unseen(changed: DataFrame, batch_id: int) -> None:
         report.update(changed.join(known, code, "left_anti"), batch_id)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.config import DEFAULTS, Config
+from tripwise.functions.dates import month_start
 from tripwise.operators.mistakes import daily_errors
 from tripwise.operators.predictions import latest_calls
 from tripwise.plans.dataset import Dataset
@@ -26,7 +27,7 @@ def stream_daily_error_rates(
     ``current_calls`` holds each model's latest valid call per test flight, and ``daily_error_rates``
     is recounted for the days that a batch touches, so a new call replaces the old one in every count.
     """
-    log = stream_table(spark, data_dir, "predictions", config.files_per_batch)
+    logged = stream_table(spark, data_dir, "predictions", config.files_per_batch)
     out = OutputFolder.open(spark, output, "stream_daily_error_rates")
 
     def test_flights() -> DataFrame:
@@ -38,11 +39,12 @@ def stream_daily_error_rates(
     def matched(calls: DataFrame) -> DataFrame:
         return latest_calls(calls).join(test, "row_id")
 
-    current = open_state(out, "current_calls", matched(log), partial(latest_calls, keep=["fl_date", "actual_class"]))
-    rates = LiveReport.open(out, "daily_error_rates", daily_errors(matched(log)), ["model", "fl_date"], day="fl_date")
+    current = open_state(out, "current_calls", matched(logged), partial(latest_calls, keep=["fl_date", "actual_class"]))
+    group = ["model", "fl_date"]
+    rates = LiveReport.open(out, "daily_error_rates", daily_errors(matched(logged)), group, month_start("fl_date"))
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         rates.update(daily_errors(current.upsert(matched(batch))), batch_id)
 
-    catch_up(log.writeStream.foreachBatch(recount), out, "daily_error_rates")
+    catch_up(logged.writeStream.foreachBatch(recount), out, "daily_error_rates")
     return rates.read()

@@ -7,12 +7,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tripwise.functions.dates import month_start
 from tripwise.operators.flight_state import newest
 from tripwise.sources.keyed_table import KeyedTable
 from tripwise.sources.reports import OutputFolder
@@ -78,23 +77,22 @@ class LiveReport:
     """A stored table of aggregates, in which a batch's row replaces the earlier row with the same key."""
 
     table: KeyedTable
-    day: str | None
+    part: Column
 
     @classmethod
-    def open(cls, out: OutputFolder, name: str, like: DataFrame, keys: Sequence[str], day: str | None) -> LiveReport:
-        """Open a report with the columns of ``like``. It is partitioned by the month of the key column ``day``."""
-        initial = cls._stamped(empty_table(out.spark, like.schema), day, batch_id=0)
-        return cls(KeyedTable.open(out.claim(name), initial, "month", partial(newest, keys=keys, order=["batch"])), day)
-
-    @staticmethod
-    def _stamped(rows: DataFrame, day: str | None, batch_id: int) -> DataFrame:
-        month = month_start(F.col(day)) if day else F.date_from_unix_date(F.lit(0))
-        return rows.withColumns({"month": month, "batch": F.lit(batch_id).cast("bigint")})
+    def open(cls, out: OutputFolder, name: str, like: DataFrame, keys: Sequence[str], part: Column) -> LiveReport:
+        """Open a report with the columns of ``like``, partitioned by an expression of its keys."""
+        initial = _stamped(empty_table(out.spark, like.schema), part, batch_id=0)
+        return cls(KeyedTable.open(out.claim(name), initial, "part", partial(newest, keys=keys, order=["batch"])), part)
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's new or changed rows."""
-        self.table.upsert(self._stamped(rows, self.day, batch_id))
+        self.table.upsert(_stamped(rows, self.part, batch_id))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.table.read().drop("month", "batch")
+        return self.table.read().drop("part", "batch")
+
+
+def _stamped(rows: DataFrame, part: Column, batch_id: int) -> DataFrame:
+    return rows.withColumns({"part": part, "batch": F.lit(batch_id).cast("bigint")})
