@@ -16,7 +16,14 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_assignments_override_the_settings_file(tmp_path):
     file = tmp_path / "run.toml"
     file.write_text("seed = 1\nknn_k = [5, 7]\nextract_start = 2018-11-01")
-    assert read_config(file, ["seed=2"]) == Config(seed=2, knn_k=(5, 7), extract_start=date(2018, 11, 1))
+    expected = Config(seed=2, cap_method="oldest", knn_k=(5, 7), extract_start=date(2018, 11, 1))
+    assert read_config(file, ["seed=2", "cap_method=oldest"]) == expected
+
+
+def test_an_empty_output_path_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "time_split", "--data", "flights", "--output", ""])
+    assert "the path is empty" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize(

@@ -22,14 +22,21 @@ from tripwise.session import session_builder
 from tripwise.sources.reports import OutputFolder
 
 
+def _folder(text: str) -> str:
+    if not text:
+        raise argparse.ArgumentTypeError("the path is empty")
+    return text
+
+
 def _parser() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("--data", required=True, help="folder with the input tables")
-    options.add_argument("--output", required=True, help="folder for the results")
+    options.add_argument("--data", required=True, type=_folder, help="folder with the input tables")
+    options.add_argument("--output", required=True, type=_folder, help="folder for the results")
     options.add_argument("--config", type=Path, help="TOML file with settings")
     options.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="one setting in TOML syntax; beats --config"
     )
+    options.add_argument("--spark-log-level", default="WARN", choices=["INFO", "WARN", "ERROR"])
 
     parser = argparse.ArgumentParser(prog="tripwise", description="Flight delay analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -41,11 +48,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _read_assignment(assignment: str) -> dict[str, object]:
+    """A value that is not valid TOML is taken as text, so that a word needs no quotes."""
+    name, equals, value = assignment.partition("=")
+    if not equals:
+        raise ValueError(f"{assignment!r} is not of the form NAME=VALUE.")
+    try:
+        return tomllib.loads(assignment)
+    except tomllib.TOMLDecodeError:
+        return {name: value}
+
+
 def read_config(file: Path | None, assignments: Sequence[str]) -> Config:
     """The default settings, overridden by a TOML file and then by single assignments."""
     settings = tomllib.loads(file.read_text("utf-8")) if file else {}
     for assignment in assignments:
-        settings |= tomllib.loads(assignment)
+        settings |= _read_assignment(assignment)
     known = [field.name for field in fields(Config)]
     if unknown := sorted(settings.keys() - known):
         raise ValueError(f"Unknown settings {unknown}; choose from {known}.")
@@ -75,6 +93,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripwise").setLevel(logging.INFO)
     spark = session_builder().getOrCreate()
+    spark.sparkContext.setLogLevel(arguments.spark_log_level)
     try:
         if arguments.command == "run":
             result = run_job(spark, arguments.job, arguments.data, arguments.output, config)
