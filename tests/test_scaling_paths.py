@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tripwise.concurrency import side_by_side
 from tripwise.operators.distributions import describe, histogram, value_counts
 from tripwise.operators.joins import join_back, salt_hot_groups
 from tripwise.operators.ordering import with_position, with_running_total
 from tripwise.plans import assessment
 from tripwise.plans.dataset import Dataset
 from tripwise.schema import POST_DEPARTURE_COLUMNS
+from tripwise.sources.storage import exists, materialize, materialize_final
 from tripwise.sources.tables import small_table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -76,3 +78,15 @@ def test_date_bounds_and_column_pruning_reach_the_scan(spark, small_dir, capsys)
 def test_intermediate_tables_lie_in_the_shared_folder(spark, small_dir):
     files = Dataset(spark, small_dir).split.inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
+def test_a_final_table_releases_its_own_intermediates_and_no_others(spark):
+    source, steps = materialize(spark.range(10)), []
+
+    def build():
+        steps.extend(side_by_side(spark, [lambda: materialize(source.where("id < 5"))]))
+        return steps[0].where("id > 1")
+
+    result = materialize_final(build)
+    assert (source.count(), result.count()) == (10, 3)
+    assert not any(exists(spark, file) for file in steps[0].inputFiles())

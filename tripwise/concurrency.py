@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,9 +14,9 @@ Result = TypeVar("Result")
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
-    """Run the actions in threads that inherit the caller's job group, and return their results in order."""
+    """Run the actions in threads that inherit the caller's job group and context. Results come back in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [future.result() for future in futures]
         finally:

@@ -32,7 +32,9 @@ def _unquote(field: Column) -> Column:
 def typed_field(field: Column, kind: str) -> Column:
     """A field as a value of the given Spark type. Null tokens, garbled numbers and overflows give null."""
     if kind == "string":
-        return F.when(~field.isin(*NULL_TOKENS), field)
+        # The lambda keeps a line's projection out of whole-stage code generation. That would put all
+        # of its fields into one method, too large for the JIT compiler and so almost twice as slow.
+        return F.get(F.filter(F.array(field), lambda text: ~text.isin(*NULL_TOKENS)), 0)
     if kind == "double":
         number = field.try_cast(kind)
         return F.when(field.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)

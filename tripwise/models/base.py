@@ -13,6 +13,7 @@ from tripwise.functions.numbers import total
 from tripwise.operators.features import VECTOR_COLUMNS
 from tripwise.operators.joins import join_back
 from tripwise.schema import CLASS_NAMES
+from tripwise.sources.storage import materialize_final
 
 MODEL_FILE = "model.json"
 PROBABILITY_COLUMNS = tuple(f"p_{name}" for name in CLASS_NAMES)
@@ -47,4 +48,5 @@ def once_per_vector(
     Timetables repeat, so there are far fewer vectors than flights, and the more so the larger the data.
     """
     vectors = rows.groupBy(*keys).agg(F.count("*").alias("n_alike"))
-    return join_back(rows, evaluate(vectors), keys, size="n_alike", spread_by="row_id").drop("n_alike")
+    evaluated = materialize_final(lambda: evaluate(vectors))
+    return join_back(rows, evaluated, keys, size="n_alike", spread_by="row_id").drop("n_alike")

@@ -19,7 +19,7 @@ from tripwise.functions.text import clean_code
 from tripwise.operators.distributions import describe, histogram, number_counts
 from tripwise.operators.duplicates import distinct_records, duplicate_summary, record_columns
 from tripwise.operators.ordering import report_rank
-from tripwise.operators.reshape import lookup, stack_rows, union_all, with_every_column
+from tripwise.operators.reshape import lookup, stack_rows, union_all, with_null_row
 from tripwise.schema import CODE_COLUMNS, NUMERIC_COLUMNS, SCHEDULE_COLUMNS
 from tripwise.sources.storage import materialize
 
@@ -51,9 +51,9 @@ def frequencies(rows: DataFrame) -> DataFrame:
         slots[_SLOT_OF_TYPE.get(kind, "text")] = F.unix_date(name) if kind == "date" else F.col(name)
         return {"column_name": F.lit(name), **{slot: value.cast(_SLOT_TYPES[slot]) for slot, value in slots.items()}}
 
-    cells = stack_rows(rows, [cell(name, kind) for name, kind in rows.select(record_columns(rows)).dtypes])
-    counted = with_every_column(cells.withColumn("n", F.lit(1)), record_columns(rows))
-    return counted.groupBy("column_name", *_SLOT_TYPES).agg(count_sum("n").alias("n"))
+    cells = [cell(name, kind) for name, kind in rows.select(record_columns(rows)).dtypes]
+    stacked = stack_rows(with_null_row(rows.withColumn("_n", F.lit(1))), cells, keep=["_n"])
+    return stacked.groupBy("column_name", *_SLOT_TYPES).agg(count_sum("_n").alias("n"))
 
 
 def _slot_value(kind: str) -> Column:

@@ -2,33 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.functions.numbers import is_finite
-from tripwise.operators.reshape import with_every_column
+from tripwise.operators.reshape import union_all
 from tripwise.schema import EXPORT_TYPES, POST_DEPARTURE_COLUMNS, SCHEDULE_COLUMNS
 
 _MEASURES = tuple(name for name in (*POST_DEPARTURE_COLUMNS, *SCHEDULE_COLUMNS) if EXPORT_TYPES[name] != "string")
+# An aggregate over more columns is too wide for whole-stage code generation. Each scan reads only
+# its own columns and the delay, so several narrow scans cost little more than one wide one.
+_COLUMNS_PER_SCAN = 5
 
 
 def delay_correlations(raw: DataFrame) -> DataFrame:
-    """The Pearson correlation of each numeric column with ``arr_delay``, over the rows where both are finite.
-
-    It is null where either is constant. There ``corr`` would divide by zero or by rounding noise,
-    so the extremes decide, and the quotient is formed from the covariance and the deviations.
-    """
+    """The Pearson correlation of each numeric column with ``arr_delay``, over the rows where both are finite."""
     columns = [name for name in _MEASURES if name in raw.columns]
-    labelled = raw.where(is_finite("arr_delay")).select("arr_delay", *(F.col(name).cast("double") for name in columns))
-    pairs = labelled.unpivot("arr_delay", columns, "column_name", "value").where(is_finite("value"))
-    both_vary = (F.min("value") < F.max("value")) & (F.min("arr_delay") < F.max("arr_delay"))
-    spreads = F.when(both_vary, F.stddev_pop("value") * F.stddev_pop("arr_delay"))
-    return (
-        with_every_column(pairs, columns)
-        .groupBy("column_name")
-        .agg(
-            F.col("column_name").isin(*POST_DEPARTURE_COLUMNS).alias("is_forbidden"),
-            F.count("value").alias("n_pairs"),
-            F.try_divide(F.covar_pop("value", "arr_delay"), spreads).alias("correlation"),
-        )
+    finite = (F.when(is_finite(F.col(name).cast("double")), F.col(name)).alias(name) for name in columns)
+    pairs = raw.where(is_finite("arr_delay")).select("arr_delay", *finite)
+    scans = (columns[start : start + _COLUMNS_PER_SCAN] for start in range(0, len(columns), _COLUMNS_PER_SCAN))
+    lines = union_all(pairs.agg(F.array(*map(_correlation, scan)).alias("lines")) for scan in scans)
+    return lines.select(F.inline("lines"))
+
+
+def _correlation(name: str) -> Column:
+    """Null where either column is constant. There ``corr`` would divide by zero or by rounding noise."""
+    delay = F.when(F.isnotnull(name), F.col("arr_delay"))
+    both_vary = (F.min(name) < F.max(name)) & (F.min(delay) < F.max(delay))
+    spreads = F.when(both_vary, F.stddev_pop(name) * F.stddev_pop(delay))
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.lit(name in POST_DEPARTURE_COLUMNS).alias("is_forbidden"),
+        F.count(name).alias("n_pairs"),
+        F.try_divide(F.covar_pop(name, delay), spreads).alias("correlation"),
     )

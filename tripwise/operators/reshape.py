@@ -20,10 +20,9 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), tables)
 
 
-def with_every_column(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add an otherwise null row per ``column_name``, so that a column without values still forms a group."""
-    names = cells.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    return cells.unionByName(names, allowMissingColumns=True)
+def with_null_row(rows: DataFrame) -> DataFrame:
+    """Add one row of nulls. Once the columns are stacked, each then forms a group even if it has no values."""
+    return rows.unionByName(rows.sparkSession.range(0, 1, numPartitions=1).drop("id"), allowMissingColumns=True)
 
 
 def lookup(key: str, values: Mapping[object, object]) -> Column:

@@ -10,7 +10,9 @@ from __future__ import annotations
 import json
 import posixpath
 import tempfile
+from collections.abc import Callable
 from contextlib import closing
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 
 from tripwise.exceptions import InputError
 
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+
 
 def subfolder(folder: str, *names: str) -> str:
     """A path below a folder on any Hadoop file system."""
@@ -101,6 +105,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     file_system, location = _on_file_system(spark, path)
     file_system.deleteOnExit(location)
+    _intermediates.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -110,3 +115,18 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     measures = {"n_rows": F.count("*"), **aggregates}
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
     return stored, observation.get
+
+
+def materialize_final(build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and at once remove the tables that it materialized on the way."""
+    made: list[str] = []
+    token = _intermediates.set(made)
+    try:
+        rows = build()
+    finally:
+        _intermediates.reset(token)
+    result = materialize(rows)
+    for path in made:
+        file_system, location = _on_file_system(rows.sparkSession, path)
+        file_system.delete(location, True)
+    return result
