@@ -8,8 +8,8 @@ true size when it chooses between a broadcast and a shuffle join.
 from __future__ import annotations
 
 import json
+import os
 import posixpath
-import tempfile
 from collections.abc import Callable
 from contextlib import closing
 from contextvars import ContextVar
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from tripwise.exceptions import InputError
 
+LOCAL_FOLDER_VARIABLE = "TRIPWISE_LOCAL_DIR"
+
 _intermediates: ContextVar[list[str]] = ContextVar("intermediates")
 
 
@@ -34,6 +36,12 @@ def _on_file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system's scheme, which means the same place on every machine."""
+    file_system, location = _on_file_system(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _on_file_system(spark, path)
@@ -83,13 +91,17 @@ def read_marker(spark: SparkSession, path: str) -> Any | None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may do without the setting."""
+    """The folder that every executor can reach, from ``spark.checkpoint.dir``.
+
+    Only a local session may do without the setting. It then takes the folder that the environment
+    variable ``TRIPWISE_LOCAL_DIR`` names, or else its warehouse.
+    """
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
     if context.master.partition("[")[0] != "local":
         raise InputError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripwise-"))
+    context.setCheckpointDir(os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir"))
     return context.getCheckpointDir()
 
 
