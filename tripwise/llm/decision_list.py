@@ -153,7 +153,7 @@ def _round_between(low: float, high: float) -> float:
 
 
 def _prune(examples: DataFrame, conditions: Sequence[Condition]) -> Rule:
-    """Keep the first conditions that are most precise on the pruning examples; the fewest, if that is a tie."""
+    """Keep the fewest first conditions that come within one standard error of the best held-out precision."""
     prefixes = [tuple(conditions[:length]) for length in range(1, len(conditions) + 1)]
     counts = [F.count_if(F.expr(_all_of(prefix))) for prefix in prefixes]
     cells = examples.groupBy("_growing", "_bad").agg(F.array(*counts)).collect()
@@ -161,9 +161,10 @@ def _prune(examples: DataFrame, conditions: Sequence[Condition]) -> Rule:
     def covered(prefix: Sequence[Condition], bad: bool, *sides: bool) -> int:
         return sum(numbers[len(prefix) - 1] for side, label, numbers in cells if label == bad and side in sides)
 
-    def held_out_precision(prefix: Sequence[Condition]) -> float:
-        n_bad, n_good = covered(prefix, True, False), covered(prefix, False, False)
-        return (n_bad + 1) / (n_bad + n_good + 2)
+    def held_out(prefix: Sequence[Condition]) -> tuple[float, float]:
+        n_bad, n_good = covered(prefix, True, False) + 1, covered(prefix, False, False) + 1
+        return n_bad / (n_bad + n_good), math.sqrt(n_bad * n_good / (n_bad + n_good) ** 3)
 
-    best = max(prefixes, key=held_out_precision)
+    precision, error = max(map(held_out, prefixes))
+    best = next(prefix for prefix in prefixes if held_out(prefix)[0] >= precision - error)
     return Rule(best, n_bad=covered(best, True, True, False), n_good=covered(best, False, True, False))
