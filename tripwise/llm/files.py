@@ -17,7 +17,7 @@ from tripwise.exceptions import InputError
 from tripwise.sources.storage import exists, qualified
 
 _BUFFER_BYTES = 1 << 20
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 1024
 _ROWS_AT_ONCE = 256
 
@@ -40,7 +40,7 @@ def _locate(address: str) -> tuple[FileSystem, str]:
 
 @contextmanager
 def create_file(address: str) -> Iterator[pa.NativeFile]:
-    """Write under a hidden name and rename when done, so that a lost or repeated task leaves no partial file in view."""
+    """Write under a hidden name and rename when done, so that a lost task leaves no partial file in view."""
     file_system, path = _locate(address)
     folder = posixpath.dirname(path)
     hidden = posixpath.join(folder, f".attempt-{uuid4().hex}")

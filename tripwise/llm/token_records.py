@@ -11,12 +11,11 @@ The CRC is zlib's CRC-32. Masking it, as in LevelDB's log, keeps it sound for da
 
 from __future__ import annotations
 
-import json
 import struct
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import accumulate, chain, groupby, islice
+from itertools import accumulate, chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -30,6 +29,7 @@ from tokenizers import Tokenizer
 from tripwise.functions.draws import shuffle_key
 from tripwise.llm.documents import as_documents
 from tripwise.llm.files import batches_of, create_file, open_file, part_name, rows_of, unused_folder
+from tripwise.llm.tokenization import text_encoder
 from tripwise.sources.storage import qualified, require_path, subfolder
 from tripwise.sources.tables import small_table
 
@@ -37,16 +37,11 @@ _LENGTH_BYTES = 8
 _CHECKSUM_BYTES = 4
 _SEQUENCE_HEAD = "<q?B"
 _MASK_DELTA = 0xA282EAD8
+_TEXTS = pa.schema({"doc_id": pa.int64(), "text": pa.binary()})
 _INDEX = pa.schema(
     {"file": pa.string()} | dict.fromkeys(("offset", "n_bytes", "doc_id", "n_tokens", "start_in_file"), pa.int64())
 )
 
-_TEXTS_AT_ONCE = 32
-_CACHED_WORDS = 1_000_000
-_CACHED_WORD_BYTES = 64
-# Split patterns that match no white space and look no further than their match.
-_WORD_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
-
 
 def masked_checksum(data: bytes) -> bytes:
     """The CRC rotated right by 15 bits, plus a constant."""
@@ -87,8 +82,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
     tokenizer.no_truncation()
     tokenizer.no_padding()
     width = 2 if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else 4
-    # Each Python worker fills its own copy of the word cache, and keeps it from task to task.
-    shared = spark.sparkContext.broadcast((tokenizer, {} if encodes_word_by_word(tokenizer) else None))
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
     texts = as_documents(docs).select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
     ordered = texts.withColumn("content", F.xxhash64("text")).orderBy("doc_id", "content")
     index = ordered.mapInArrow(partial(_write_part, folder, shared, end_id, width), from_arrow_schema(_INDEX))
@@ -96,78 +90,33 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
     shared.unpersist()
 
 
-def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer's settings prove that a text's ids are those of its words, one after the other."""
-    settings = json.loads(tokenizer.to_str())
-
-    def steps(stage: str, listed_as: str) -> list[dict]:
-        return settings[stage].get(listed_as, [settings[stage]]) if settings[stage] else []
-
-    def keeps_words_apart(step: dict) -> bool:
-        collapses_spaces = step == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-        return collapses_spaces or step["type"] in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")
-
-    def drops_spaces(step: dict) -> bool:
-        if step["type"] == "Split":
-            return step["invert"] and step["behavior"] == "Removed" and step["pattern"].get("Regex") in _WORD_PATTERNS
-        return step["type"] in ("Whitespace", "WhitespaceSplit")
-
-    splitters = steps("pre_tokenizer", "pretokenizers")
-    return (
-        bool(splitters)
-        and drops_spaces(splitters[0])
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(map(keeps_words_apart, steps("normalizer", "normalizers")))
-        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
-        and not settings["model"].get("dropout")
-    )
-
-
-def _encode(tokenizer: Tokenizer, texts: Sequence[bytes], width: int) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
-    return [np.array(encoding.ids, f"<u{width}").tobytes() for encoding in encodings]
-
-
-def _encode_by_word(tokenizer: Tokenizer, cache: dict[bytes, bytes], texts: Sequence[bytes], width: int) -> list[bytes]:
-    """The same as ``_encode``, several times faster, since only words that the cache lacks are encoded."""
-    if len(cache) > _CACHED_WORDS:
-        # Frequent words are met early, so it is the later half that is forgotten.
-        for _ in range(len(cache) // 2):
-            cache.popitem()
-    words = [text.split() for text in texts]
-    unknown = list(set().union(*words).difference(cache))
-    cache.update(zip(unknown, _encode(tokenizer, unknown, width)))
-    encoded = [b"".join(map(cache.__getitem__, sequence)) for sequence in words]
-    for word in unknown:
-        if len(word) > _CACHED_WORD_BYTES:
-            del cache[word]
-    return encoded
-
-
-def _sequences(rows: Iterator[dict], shared: Broadcast, end_id: int, width: int) -> Iterator[tuple[int | None, bytes]]:
-    tokenizer, cache = shared.value
-    encode = partial(_encode, tokenizer) if cache is None else partial(_encode_by_word, tokenizer, cache)
-    while some := list(islice(rows, _TEXTS_AT_ONCE)):
-        for row, ids in zip(some, encode([row["text"] for row in some], width)):
-            yield row["doc_id"], ids + end_id.to_bytes(width, "little")
+def _worker_encoder(shared: Broadcast, width: int) -> Callable[[pa.BinaryArray], list[bytes]]:
+    """A worker keeps its encoder in its copy of the broadcast, so that what it caches serves all tasks of the job."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = text_encoder(shared.value["tokenizer"], width)
+    return shared.value["encoder"]
 
 
 def _write_part(
     folder: str, shared: Broadcast, end_id: int, width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def entries() -> Iterator[dict]:
-        rows = rows_of(batches)
-        if (first := next(rows, None)) is None:
+    def encoded() -> Iterator[tuple[int | None, bytes]]:
+        for batch in batches_of(rows_of(batches), _TEXTS, bulky="text"):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _worker_encoder(shared, width)(batch["text"])):
+                yield doc_id, ids + end_id.to_bytes(width, "little")
+
+    def entries(documents: Iterator[tuple[int | None, bytes]]) -> Iterator[dict]:
+        if (first := next(documents, None)) is None:
             return
         name, offset, start = part_name(".records"), 0, 0
         with create_file(f"{folder}/{name}") as stream:
-            for doc_id, ids in _sequences(chain([first], rows), shared, end_id, width):
+            for doc_id, ids in chain([first], documents):
                 n_bytes = stream.write(frame(struct.pack(_SEQUENCE_HEAD, doc_id or 0, doc_id is None, width) + ids))
                 n_tokens = len(ids) // width
                 yield dict(zip(_INDEX.names, (name, offset, n_bytes, doc_id, n_tokens, start)))
                 offset, start = offset + n_bytes, start + n_tokens
 
-    return batches_of(entries(), _INDEX)
+    return batches_of(entries(encoded()), _INDEX)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
