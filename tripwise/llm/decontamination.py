@@ -8,13 +8,13 @@ verified hits are shuffled.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.llm.documents import as_documents, evaluate_once
 from tripwise.llm.text import bind, following_words, plain_words, word_windows
+from tripwise.operators.reshape import union_all
 from tripwise.sources.storage import materialize, materialize_measured
 from tripwise.sources.tables import require_columns
 
@@ -53,7 +53,7 @@ def find_contamination(
 
     documents = as_documents(docs)
     slices = (windows.where(F.pmod("hash", F.lit(n_slices)) == number) for number in range(n_slices))
-    found = reduce(DataFrame.union, (materialize(_scan(documents, part, window_words)) for part in slices))
+    found = union_all(materialize(_scan(documents, part, window_words)) for part in slices)
     hits = found.groupBy("key").agg(*(_sorted_union(name).alias(name) for name in ("hit_words", "item_ids")))
 
     hit_words = F.coalesce("hit_words", F.array())

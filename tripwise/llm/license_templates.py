@@ -99,7 +99,7 @@ _NOTICES = (
         "public domain",
     ),
     Template("cc0-1.0", "CC0 1.0"),
-    *(notice for short, name, versions in _GNU for version in versions for notice in _gnu_notices(short, name, version)),
+    *(notice for short, name, versions in _GNU for v in versions for notice in _gnu_notices(short, name, v)),
     *(Template(f"cc-{terms}-{v}", f"CC {terms} {v}") for terms in _CREATIVE_COMMONS for v in ("3.0", "4.0")),
     *(Template(f"cc-{terms}-4.0", f"Creative Commons {name} 4.0") for terms, name in _CREATIVE_COMMONS.items()),
 )

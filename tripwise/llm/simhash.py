@@ -9,7 +9,7 @@ vary in it, until all are small. No link is lost, and a bucket yields fewer link
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -22,6 +22,7 @@ from tripwise.llm.components import connected_components
 from tripwise.llm.documents import as_documents, take_documents
 from tripwise.llm.text import bind, lower_ascii, spaced_words, word_windows
 from tripwise.operators.joins import join_back
+from tripwise.operators.reshape import union_all
 from tripwise.sources.storage import materialize, materialize_final, materialize_measured
 
 _BITS = 64
@@ -122,7 +123,7 @@ def close_links(prints: DataFrame, max_distance: int, n_blocks: int, bucket_limi
             break
         entries = _entries(members.where(F.col("size") > bucket_limit), _deal_bits(F.col("varying"), max_distance + 1))
 
-    buckets = reduce(DataFrame.union, small_buckets).groupBy("bucket").agg(F.collect_list("fingerprint").alias("prints"))
+    buckets = union_all(small_buckets).groupBy("bucket").agg(F.collect_list("fingerprint").alias("prints"))
     return buckets.select("prints").mapInArrow(partial(_spanning_links, max_distance), "a bigint, b bigint")
 
 

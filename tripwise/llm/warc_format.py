@@ -95,7 +95,8 @@ def _as_row(fields: dict[str, str], block: bytes) -> dict:
         return row | {"payload_digest": _sha1_hex(fields.get("warc-payload-digest"))}
     is_http = fields.get("content-type", "").startswith("application/http")
     payload = block.partition(_BLANK_LINE)[2] if is_http else block
-    return row | {"payload_digest": hashlib.sha1(payload).hexdigest(), "payload_bytes": len(payload), "payload": payload}
+    digest = hashlib.sha1(payload).hexdigest()
+    return row | {"payload_digest": digest, "payload_bytes": len(payload), "payload": payload}
 
 
 def _target(url: str | None) -> str:
