@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 
 from tests.support import add_part, day, delivery, flight
 
-CARRIERS = ["Q1", "Q1", "Q1", "Z4", "Z4", "OTHER", "", None, "q1", " Q1", "Q1 ", "\tZ4", "Ｑ１", "é", "É"]
+CARRIERS = ["Q1", "Q1", "Q1", "Z4", "Z4", "OTHER", "", None, "q1", " Q1", "Q1\u00a0", "\tZ4", "Ｑ１", "é", "É"]
 AIRPORTS = ["QKA"] * 20 + [f"Q{n:02}" for n in range(36)] + [None, "OTHER", "qka", 'QKA, "gate"', "\U0001f6eb", "￠"]
 BAD_DATES = [None, "", "2018-02-30", "2018-10", "10/05/2018", " 2018-10-05", "2018-10-05\n", "2018-1-5", "２０１８-10-05"]
 CLOCKS = [0, 59, 630, 630, 1435, 1435, 2359, 2400, 2575, -1, -130, None]

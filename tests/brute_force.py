@@ -23,7 +23,9 @@ def encode(rows, train):
 
 
 def dense(rows):
-    """Full feature vectors from a pandas frame in compact form."""
+    """Full feature vectors from a pandas frame in compact form, or from the result of ``design``."""
+    if "features" in rows:
+        return np.stack(rows.features)
     vectors = np.zeros((len(rows), N_FEATURES))
     vectors[:, : len(Z_COLUMNS)] = rows[list(Z_COLUMNS)]
     for name in INDICATOR_COLUMNS:
@@ -44,6 +46,18 @@ def votes(train, queries, k):
     return {row_id: np.bincount(classes[places], minlength=3).tolist() for row_id, (places, _) in found.items()}
 
 
+def design(rows, train, numeric, sizes):
+    """Full feature vectors for any choice of scaled and encoded columns."""
+    columns = []
+    for name in numeric:
+        filled = train[name].fillna(train[name].median())
+        columns.append((rows[name].fillna(train[name].median()) - filled.mean()) / (filled.std() or 1))
+    for name, size in sizes.items():
+        kept = train[name].value_counts().sort_index().sort_values(ascending=False, kind="stable").index[:size]
+        columns += [*(rows[name] == value for value in kept), ~rows[name].isin(kept)]
+    return rows.assign(features=list(np.column_stack(columns).astype(float)))
+
+
 def macro_f1(actual, predicted):
     actual, predicted = np.asarray(actual), np.asarray(predicted)
     return np.mean(
@@ -61,7 +75,7 @@ class ExactLogistic:
         self.classes, self.labels, counts = np.unique(train.delay_class, return_inverse=True, return_counts=True)
         self.inputs = self._with_intercept(train)
         self.weights = (len(train) / (len(counts) * counts))[self.labels]
-        self.coefficients = np.zeros((len(counts), N_FEATURES + 1))
+        self.coefficients = np.zeros((len(counts), self.inputs.shape[1]))
         for _ in range(12):
             self.coefficients -= self._newton_step()
 
@@ -77,7 +91,7 @@ class ExactLogistic:
     def _newton_step(self):
         x, indexes = self.inputs, range(len(self.classes))
         p = self._softmax(x, self.coefficients)
-        penalised = np.arange(N_FEATURES + 1) > 0
+        penalised = np.arange(x.shape[1]) > 0
         gradient = ((p - np.eye(len(indexes))[self.labels]).T * self.weights) @ x + self.coefficients * penalised
         hessian = np.block(
             [[(x.T * self.weights * p[:, a] * ((a == b) - p[:, b])) @ x for b in indexes] for a in indexes]

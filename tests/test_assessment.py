@@ -8,6 +8,7 @@ import pytest
 from tests.brute_force import macro_f1
 from tests.support import add_part, by, day, flight, numbered, read_csv, run_sql, scattered, write_tables
 from tripwise.exceptions import InputError
+from tripwise.functions.text import folder_name
 from tripwise.operators import evaluation, mistakes
 from tripwise.plans import assessment, exploration
 from tripwise.sources.tables import small_table
@@ -30,6 +31,20 @@ def test_scores_of_a_worked_example(spark):
     matrix = confusion_row(spark, [[58_610, 17_970, 20_680], [7_726, 5_455, 4_525], [2_551, 2_095, 3_006]])
     assert evaluation.comparison(matrix).first()[1:] == (122_618, 0.547, 0.3752, 0.6065, 0.6026, 0.3081, 0.3928, 1)
     assert mistakes.severity(matrix).first()[3:] == (55_547, 10_277, 2_551, 38_650, 6_620, 45.3, 4.6)
+    assert [row[1:5] for row in mistakes.confusion_pairs(matrix).orderBy("pair_rank").collect()] == [
+        ("on_time", "major", 20_680, 37.23),
+        ("on_time", "minor", 17_970, 32.35),
+        ("minor", "on_time", 7_726, 13.91),
+        ("minor", "major", 4_525, 8.15),
+        ("major", "on_time", 2_551, 4.59),
+        ("major", "minor", 2_095, 3.77),
+    ]
+
+
+def test_different_model_names_get_different_folders(spark):
+    names = small_table(spark, [("plain",), ("a/b",), ("a b",), ("x" * 200,), ("x" * 201,)], "name string")
+    folders = {folder for (folder,) in names.select(folder_name(names.name)).collect()}
+    assert len(folders) == 5 and "plain" in folders and max(map(len, folders)) < 120
 
 
 def test_macro_f1_averages_only_the_classes_that_occur(spark):

@@ -27,7 +27,7 @@ def test_an_empty_output_path_is_refused(capsys):
 
 
 @pytest.mark.parametrize(
-    "assignment", ["sead=1", "cap_method='newest'", "test_share=1.0", "folds=1", "knn_k=[]", "seed"]
+    "assignment", ["sead=1", "cap_method='newest'", "test_share=1.0", "folds=1", "knn_k=[]", "seed", "tuning_score=auc"]
 )
 def test_bad_settings_are_refused(assignment):
     with pytest.raises(ValueError):

@@ -11,6 +11,7 @@ from tripwise.config import Config
 from tripwise.exceptions import InputError
 from tripwise.plans import ingest, preparation
 from tripwise.schema import POST_DEPARTURE_COLUMNS
+from tripwise.sources import inputs
 from tripwise.sources.inputs import read_numbered_lines
 
 
@@ -88,3 +89,46 @@ def test_a_flight_csv_without_outcomes_is_refused(spark, tmp_path):
     (tmp_path / "flights.csv").write_text(HEADER.replace("ARR_DELAY", "LATENESS"))
     with pytest.raises(InputError, match="LATENESS"):
         preparation.prepare_flights(spark, str(tmp_path))
+
+
+def test_damaged_flight_lines_are_counted_and_named_and_converted_once(spark, tmp_path, caplog, monkeypatch):
+    lines = [f"{day(n)},Q1,1,QAA,QBB,900,1100,5,120,600," for n in range(10)]
+    lines[1], lines[3], lines[5], lines[7] = f'"{lines[1]}', f'"{lines[3]}', f"{lines[5]},9", f"{lines[7]},9"
+    source = tmp_path / "flights.csv"
+    source.write_text("\n".join([HEADER, *lines]))
+    assert preparation.preparation_summary(spark, str(tmp_path)).first()[:4] == (10, 4, 0, 6)
+    assert "line_no=3, reason=bad_quoting" in caplog.text and "line_no=9, reason=too_many_fields" in caplog.text
+
+    with monkeypatch.context() as patched:
+        patched.delattr(inputs, "read_numbered_lines")
+        assert preparation.prepare_flights(spark, str(tmp_path)).count() == 6
+    source.write_text("\n".join([HEADER, lines[0]]))
+    assert preparation.prepare_flights(spark, str(tmp_path)).count() == 1
+
+
+def test_refused_deliveries_are_recovered_once(spark, tmp_path, output):
+    lines = [
+        *delivery(1, "FLIGHT_DAY,FL_DATE", "2018-11-11,2018-10-01"),
+        *delivery(2, "ORIGIN,FLIGHT_DAY", " qaa,2018-10-02", " qaa,2018-10-02", "QAA,2018-09-30", '"open'),
+        *delivery(3, "flight_day", "2018-10-03"),
+    ]
+    data_dir = write_tables(tmp_path, export_lines=lines)
+    for _ in range(2):
+        found = ingest.recover_refused_deliveries(spark, data_dir, output)
+        assert sorted(found.select("file_id", "line_no", "date_column", "fl_date", "origin").collect()) == [
+            (1, 2, "FL_DATE", date(2018, 10, 1), None),
+            (2, 2, "FLIGHT_DAY", date(2018, 10, 2), " qaa"),
+            (2, 3, "FLIGHT_DAY", date(2018, 10, 2), " qaa"),
+        ]
+    assert spark.read.parquet(f"{output}/recovery/extract_lines").count() == 3
+    refused, rejected = (read_csv(output, "recovery", x, "pass=recovery") for x in ("refused_files", "rejected_lines"))
+    assert refused == [{"file_id": "3", "columns_found": "flight_day"}]
+    assert rejected == [{"file_id": "2", "line_no": "5", "reason": "bad_quoting"}]
+
+
+def test_the_date_column_is_a_setting_and_one_pass_may_keep_nothing(spark, tmp_path):
+    data_dir = write_tables(tmp_path, export_lines=delivery(1, "DAY", "2018-10-01") + delivery(2, "FL_DATE", "never"))
+    assert ingest.extract_date_range(spark, data_dir, config=Config(date_column="DAY")).count() == 1
+    assert ingest.recover_refused_deliveries(spark, data_dir, other_date_column="DAY").count() == 1
+    with pytest.raises(InputError, match="No delivered flight"):
+        ingest.recover_refused_deliveries(spark, data_dir)

@@ -4,13 +4,21 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 
-from tests.brute_force import N_FEATURES, ExactLogistic, encode, macro_f1
-from tests.support import day, flight, numbered, read_csv, read_rows, run_sql, scattered, write_tables
-from tripwise.config import Config
+from tests.brute_force import N_FEATURES, ExactLogistic, design, encode, macro_f1
+from tests.support import by, day, flight, numbered, read_csv, read_rows, run_sql, scattered, write_tables
+from tripwise.config import DEFAULTS, Config
+from tripwise.exceptions import CheckFailed, InputError
 from tripwise.models.base import PROBABILITY_COLUMNS
+from tripwise.models.forecaster import Forecaster
+from tripwise.models.forest import ForestModel
+from tripwise.models.logistic import LogisticModel
+from tripwise.operators.features import FeatureSettings, Scaling
 from tripwise.plans import forecasting, training
-from tripwise.schema import FLIGHT_KEY
+from tripwise.plans.dataset import Dataset
+from tripwise.schema import FLIGHT_KEY, NUMERIC_COLUMNS
 
 FEW_TREES = Config(forest_trees=6)
 
@@ -157,3 +165,96 @@ def test_the_backtest_refits_on_earlier_months_only(spark, small_dir):
         assert row.majority_macro_f1 == round(macro_f1(current.delay_class, majority), 4)
         exact = ExactLogistic(encode(earlier, earlier)).probabilities(encode(current, earlier)).argmax(1)
         assert row.macro_f1 == pytest.approx(macro_f1(current.delay_class, exact), abs=0.01)
+
+
+@pytest.mark.parametrize("seed", [1, 42])
+def test_a_forest_of_heavily_repeated_vectors_equals_one_fitted_on_rows(spark, seed):
+    # Each of four vectors has 5,000 flights. Its percentages of minor and major delays decide its weighted winner.
+    rows = spark.range(20_000).selectExpr(
+        "id AS row_id",
+        "double(id % 4) AS distance_z",
+        "CASE WHEN id div 4 % 100 < array(10, 20, 12, 18)[id % 4] THEN 1 "
+        "WHEN id div 4 % 100 >= 100 - array(3, 4, 9, 4)[id % 4] THEN 2 ELSE 0 END AS delay_class",
+    )
+    weighted = rows.selectExpr("*", "1 / array(2.4d, 0.45d, 0.15d)[delay_class] AS w", "array(distance_z) AS x")
+    weighted = weighted.withColumn("features", array_to_vector(weighted.x))
+    plain = RandomForestClassifier(labelCol="delay_class", weightCol="w", numTrees=8, seed=seed).fit(weighted)
+    expected = [row.probability.toArray() for row in plain.transform(weighted.where("row_id < 4")).collect()]
+
+    forest = ForestModel.fit(rows, FeatureSettings({"distance": Scaling(0, 0, 1)}, {}), 8, 10, seed)
+    predicted = forest.predict(rows.where("row_id < 4"))
+    found, p = probabilities(predicted)
+    assert found.predicted_class.tolist() == [0, 1, 2, 1] and np.abs(p - expected).max() < 0.025
+    assert "Exchange" not in predicted._jdf.queryExecution().executedPlan().toString() and not predicted.inputFiles()
+
+
+def test_an_unconverged_logistic_fit_fails(spark, small_dir):
+    with pytest.raises(CheckFailed, match="not converged"):
+        LogisticModel.fit(Dataset(spark, small_dir).examples, max_iterations=3)
+
+
+def test_each_tuning_score_picks_its_own_best_forest(spark, small_dir, output):
+    config = Config(forest_sizes=(2, 1), forest_depths=(2, 12), tuning_score="accuracy")
+    report = training.tuning_score_comparison(spark, small_dir, output, config).toPandas()
+    assert len(report) == 12 and np.allclose(report.filter(like="fold_").mean(axis=1), report.mean_score)
+    ordered = report.sort_values(["mean_score", "n_trees", "max_depth"], ascending=[False, True, True])
+    winners = ordered.drop_duplicates("score_name").set_index("score_name")
+    assert winners.is_best.all() and report.is_best.sum() == 3
+    groves = ForestModel.load(spark, f"{output}/best_forest").groves
+    delivered = sum(grove.getNumTrees for grove in groves), groves[0].getMaxDepth()
+    assert delivered == (winners.n_trees["accuracy"], winners.max_depth["accuracy"])
+    assert all(float(row["fit_time_seconds"]) > 0 for row in read_csv(output, "forest_tuning_log"))
+
+
+def test_every_role_set_reaches_the_minimum_of_its_own_objective(spark, small_dir, output):
+    found = by("role_set", training.compare_column_roles(spark, small_dir, output))
+    train = table(small_dir, "time_split").query("side == 'train'")
+    days = sorted(set(train.fl_date))
+    earlier, later = (rows for _, rows in train.groupby(train.fl_date >= days[int(len(days) * 0.8)]))
+    sizes = DEFAULTS.vocabulary_sizes
+    sets = {
+        "standard": (NUMERIC_COLUMNS, sizes),
+        "without_distance": (NUMERIC_COLUMNS[1:], sizes),
+        "without_origin": (NUMERIC_COLUMNS, {"op_carrier": 15, "dest": 30}),
+        "hours_as_labels": (NUMERIC_COLUMNS[:4], sizes | {"dep_hour": 20, "arr_hour": 20}),
+    }
+    assert len(found) == 11
+    for name, roles in sets.items():
+        exact, row = ExactLogistic(design(earlier, earlier, *roles)), found[name]
+        assert row[1:4] == (exact.inputs.shape[1] - 1, len(earlier), len(later))
+        assert row.fit_loss == pytest.approx(exact.objective(exact.coefficients) / len(earlier), rel=1e-4)
+        predicted = exact.probabilities(design(later, earlier, *roles)).argmax(1)
+        assert row.macro_f1 == pytest.approx(macro_f1(later.delay_class, predicted), abs=0.01)
+        assert row.f1_change == pytest.approx(row.macro_f1 - found["standard"].macro_f1)
+    assert {"role_set": "without_dest", "column_name": "dest", "role": "ignored"} in read_csv(output, "role_columns")
+
+
+@pytest.mark.parametrize("feature", ["dep_delay", "arr_delay", "tail_number", "origin"])
+def test_an_absent_forbidden_or_doubled_feature_is_refused(spark, small_dir, feature):
+    with pytest.raises(InputError, match=feature):
+        training.compare_column_roles(spark, small_dir, config=Config(numeric_columns=("distance", feature)))
+
+
+def test_the_better_version_is_activated_and_used_for_scoring(spark, small_dir, output):
+    found = by("model_version", forecasting.retrain_on_merged_flights(spark, small_dir, output))
+    merged = table(small_dir, "merge_feed_into_flights", "fl_date")
+    dates, days = pd.to_datetime(merged.fl_date).dt, sorted(set(merged.fl_date))
+    hours = {f"{end}_hour": merged[f"crs_{end}_time"] // 100 % 24 for end in ("dep", "arr")}
+    merged = merged.assign(month=dates.month, day_of_week=dates.weekday, **hours)
+    fitted_on = {
+        "current": table(small_dir, "time_split").query("side == 'train'"),
+        "refitted": merged[merged.fl_date < days[int(len(days) * 0.8)]],
+    }
+    scored = merged[merged.fl_date > max(train.fl_date.max() for train in fitted_on.values())]
+    for name, train in fitted_on.items():
+        encoded = encode(scored, train)
+        n_other = encoded.filter(like="_feature").isin([22, 53, 84]).any(axis=1).sum()
+        assert found[name][1:5] == (train.fl_date.max(), len(train), len(scored), n_other)
+        predicted = ExactLogistic(encode(train, train)).probabilities(encoded).argmax(1)
+        assert found[name].macro_f1 == pytest.approx(macro_f1(scored.delay_class, predicted), abs=0.01)
+
+    better = "refitted" if found["refitted"].macro_f1 > found["current"].macro_f1 else "current"
+    assert [name for name, row in found.items() if row.is_active] == [better]
+    forecasting.score_upcoming_flights(spark, small_dir, output)
+    active = Forecaster.load(spark, f"{output}/forecaster_versions/{better}")
+    assert Forecaster.load(spark, f"{output}/forecaster") == active

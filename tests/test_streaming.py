@@ -17,7 +17,7 @@ from tripwise.plans.forecasting import score_upcoming_flights
 from tripwise.schema import FLIGHT_KEY
 from tripwise.sources.keyed_table import KeyedTable
 from tripwise.sources.tables import small_table
-from tripwise.streaming import deliveries, feed, listings
+from tripwise.streaming import deliveries, feed, listings, predictions
 
 SOURCES = {
     "stream_extract_date_range": "export_lines",
@@ -98,6 +98,28 @@ def test_a_file_delivered_twice_is_taken_once(spark, tmp_path, output):
     assert len(read_csv(output, "rejected_lines")) == len(read_csv(output, "refused_files")) == 1
 
 
+def test_a_file_delivered_twice_within_one_batch_is_taken_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, export_lines=delivery(1, "FL_DATE", "2018-10-01", "2018-10-01") * 2)
+    assert deliveries.stream_extract_date_range(spark, data_dir).collect() == [(date(2018, 10, 1), 2, 0, 1)]
+
+
+def test_ten_batches_leave_no_intermediate_tables(spark, tmp_path, output):
+    for hour in range(10):
+        add_part(tmp_path, "flight_feed", [flight(message_id=hour, sent_at=datetime(2019, 1, 1, hour))])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("tripwise/scratch-*"))
+    assert feed.stream_daily_delay_rates(spark, str(tmp_path), output, Config(files_per_batch=1)).count() == 1
+    assert set(shared.glob("tripwise/scratch-*")) == before
+
+
+def test_a_batch_s_ids_reach_the_scan_as_a_few_ranges(spark, output):
+    spark.range(100_000).toDF("row_id").write.parquet(output)
+    calls = small_table(spark, [(5,), (9,), (99_000,)], "row_id bigint")
+    near = spark.read.parquet(output).where(predictions.near_ids_of(calls, 5, 99_000))
+    assert sorted(row.row_id for row in near.collect()) == [5, 6, 7, 8, 9, 99_000]
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(row_id" in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_crash_while_partitions_are_swapped_loses_no_rows(spark, output, monkeypatch):
     def rows(*versions):
         dated = [(date(2018, 1, day), key, version) for day, key, version in versions]

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or run the data stages up to a given one."""
+"""The command line: list the jobs, run one, or run the stages up to a given one."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", parents=[options], help="run a job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    stage = commands.add_parser("stage", parents=[options], help="run a data stage and those before it that it lacks")
+    stage = commands.add_parser("stage", parents=[options], help="run a stage and those before it that it lacks")
     stage.add_argument("stage", choices=STAGES)
     return parser
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
+from tripwise.schema import CODE_COLUMNS, NUMERIC_COLUMNS, POST_DEPARTURE_COLUMNS
+
 CAP_METHODS = ("stratified_by_day", "oldest", "random")
+TUNING_SCORES = ("accuracy", "macro_f1", "weighted_f1")
 MAX_VOCABULARY = 1000
 
 
@@ -15,25 +19,38 @@ class Config:
 
     Attributes:
         seed: Drives every draw: row caps, folds, the chance baseline, the forest and the bootstrap.
+        date_column: What the inputs call the day of a flight. CSV headers must match it exactly.
+        delay_column: What the inputs call the arrival delay.
         minor_delay: Minutes late from which a flight counts as delayed.
         major_delay: Minutes late beyond which a delay is major.
         extract_start: First day kept by a date-range extract.
         extract_end: Last day kept by a date-range extract.
-        max_rows: Optional cap on the prepared rows, for a quick trial. ``None`` uses every row.
-        cap_method: How rows are chosen under a cap; one of ``CAP_METHODS``.
+        max_rows: The rows that the ``cap_*`` jobs keep. All other jobs always use every row.
+        cap_method: How ``capped_flights`` chooses its rows; one of ``CAP_METHODS``.
         test_share: Share of the days, the latest ones, that is sealed for the final test.
         top_carriers: Airlines that keep an indicator of their own.
         top_origins: Departure airports that keep an indicator of their own.
         top_dests: Arrival airports that keep an indicator of their own.
+        top_values: Values of any other categorical column that keep an indicator of their own.
+        numeric_columns: The columns that a comparison of column roles starts by filling and scaling.
+        categorical_columns: The columns that it starts by encoding.
+        forbidden_columns: The columns that it refuses as features.
+        tuning_score: What cross-validation maximises; one of ``TUNING_SCORES``.
         folds: Number of cross-validation folds.
         logistic_c: Inverse penalty strengths tried for logistic regression.
         knn_k: Numbers of neighbours tried for the neighbour vote.
         forest_depths: Tree depths tried for the random forest.
         forest_trees: Trees in the random forest.
+        forest_sizes: Numbers of trees tried when tuning scores are compared.
+        delay_rate_minimums: By column, the smallest group whose delay rate is shown, in place of the usual one.
+        error_rate_minimums: The same for the error analysis.
+        predictions_path: A prediction log to assess in place of the data folder's table ``predictions``.
         files_per_batch: Most input files that a stream takes in one batch. ``None`` takes all new ones.
     """
 
     seed: int = 42
+    date_column: str = "FL_DATE"
+    delay_column: str = "ARR_DELAY"
     minor_delay: float = 15.0
     major_delay: float = 60.0
     extract_start: date = date(2018, 10, 1)
@@ -44,16 +61,27 @@ class Config:
     top_carriers: int = 15
     top_origins: int = 30
     top_dests: int = 30
+    top_values: int = 20
+    numeric_columns: tuple[str, ...] = NUMERIC_COLUMNS
+    categorical_columns: tuple[str, ...] = CODE_COLUMNS
+    forbidden_columns: tuple[str, ...] = POST_DEPARTURE_COLUMNS
+    tuning_score: str = "macro_f1"
     folds: int = 3
     logistic_c: tuple[float, ...] = (0.1, 1.0)
     knn_k: tuple[int, ...] = (15, 35)
     forest_depths: tuple[int, ...] = (10, 20)
     forest_trees: int = 100
+    forest_sizes: tuple[int, ...] = (50, 100)
+    delay_rate_minimums: Mapping[str, int] = field(default_factory=dict)
+    error_rate_minimums: Mapping[str, int] = field(default_factory=dict)
+    predictions_path: str | None = None
     files_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         if self.cap_method not in CAP_METHODS:
             raise ValueError(f"Unknown cap method {self.cap_method!r}; choose one of {CAP_METHODS}.")
+        if self.tuning_score not in TUNING_SCORES:
+            raise ValueError(f"Unknown tuning score {self.tuning_score!r}; choose one of {TUNING_SCORES}.")
         if self.max_rows is not None and self.max_rows < 0:
             raise ValueError("max_rows must not be negative.")
         if not 0 < self.test_share < 1:
@@ -66,9 +94,9 @@ class Config:
             raise ValueError("Cross-validation needs at least two folds.")
         if not all(grid and min(grid) > 0 for grid in (self.logistic_c, self.knn_k, self.forest_depths)):
             raise ValueError("logistic_c, knn_k and forest_depths must each list at least one value, all positive.")
-        if self.forest_trees < 1:
+        if self.forest_trees < 1 or min(self.forest_sizes, default=0) < 1:
             raise ValueError("A forest needs at least one tree.")
-        if not all(0 <= size <= MAX_VOCABULARY for size in self.vocabulary_sizes.values()):
+        if not all(0 <= size <= MAX_VOCABULARY for size in (*self.vocabulary_sizes.values(), self.top_values)):
             raise ValueError(f"A code column can keep from 0 to {MAX_VOCABULARY} values.")
 
     @property
@@ -76,5 +104,10 @@ class Config:
         """How many values of each code column keep an indicator of their own."""
         return {"op_carrier": self.top_carriers, "origin": self.top_origins, "dest": self.top_dests}
 
+    @property
+    def input_names(self) -> dict[str, str]:
+        """What the inputs call the columns that the jobs know as ``fl_date`` and ``arr_delay``."""
+        return {"fl_date": self.date_column, "arr_delay": self.delay_column}
+
 
 DEFAULTS = Config()

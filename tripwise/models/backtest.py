@@ -14,7 +14,7 @@ from tripwise.functions.dates import date_literal, month_start
 from tripwise.models.baselines import MajorityBaseline
 from tripwise.models.examples import Examples, tally
 from tripwise.models.logistic import LogisticModel
-from tripwise.models.tuning import macro_f1_by
+from tripwise.models.tuning import scores_by
 from tripwise.operators.evaluation import rounded
 from tripwise.operators.features import INPUT_COLUMNS, FeatureSettings
 from tripwise.sources.storage import materialize
@@ -39,7 +39,7 @@ def walk_forward(rows: DataFrame, sizes: Mapping[str, int], warm_up: int = WARM_
         examples = Examples.of(encode(earlier), settings)
         current = encode(tallies.where(F.col("month_start") == date_literal(month)))
         models = (LogisticModel.fit(examples), MajorityBaseline.fit(examples.class_counts))
-        scores = [macro_f1_by(model.predict(current)).first().macro_f1 for model in models]
+        scores = [scores_by(model.predict(current)).first().macro_f1 for model in models]
         return month, examples.n_flights, n_scored, *scores
 
     results = small_table(

@@ -2,6 +2,7 @@
 
 Rows with equal features and class become one example that counts its flights. The weighted
 objective stays the same, but each of a learner's many passes reads the distinct examples only.
+A learner that draws samples must draw flights, so for it every flight stays an example of its own.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.exceptions import InputError
-from tripwise.operators.features import VECTOR_COLUMNS, FeatureSettings
+from tripwise.operators.features import FeatureSettings
 from tripwise.operators.reshape import lookup
 
 # Every partition sends statistics for every tree node, so beyond a few hundred of them they grow instead.
@@ -43,7 +44,7 @@ def balanced_weights(class_counts: Mapping[int, int]) -> dict[int, float]:
 
 @dataclass(frozen=True)
 class Examples:
-    """Distinct pairs of feature vector and class, and the settings with which they were encoded."""
+    """Pairs of feature vector and class with their ``n_flights``, and the settings with which they were encoded."""
 
     rows: DataFrame
     settings: FeatureSettings
@@ -53,7 +54,7 @@ class Examples:
     @classmethod
     def of(cls, tallies: DataFrame, settings: FeatureSettings) -> Examples:
         """Merge encoded ``tally`` rows, which may be keyed more finely than by vector. They are read twice."""
-        rows = tallies.groupBy(*VECTOR_COLUMNS, "delay_class").agg(
+        rows = tallies.groupBy(*settings.z_columns, *settings.indicator_columns, "delay_class").agg(
             F.sum("n_flights").alias("n_flights"), F.min("row_id").alias("row_id")
         )
         classes = sorted(rows.groupBy("delay_class").agg(F.sum("n_flights"), F.count("*")).collect())
@@ -61,6 +62,13 @@ class Examples:
             raise InputError("There are no rows to fit a model on.")
         return cls(rows, settings, {label: n for label, n, _ in classes}, sum(n for _, _, n in classes))
 
+    @classmethod
+    def of_flights(cls, train: DataFrame, settings: FeatureSettings) -> Examples:
+        """One example for each encoded train row. They are read twice."""
+        if not (class_counts := count_classes(train)):
+            raise InputError("There are no rows to fit a model on.")
+        return cls(train.withColumn("n_flights", F.lit(1)), settings, class_counts, sum(class_counts.values()))
+
     @property
     def n_flights(self) -> int:
         """The train rows that the examples stand for."""

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from tripwise.functions import scores
+from tripwise.functions.numbers import count_sum
 from tripwise.models.base import MODEL_FILE, PROBABILITY_COLUMNS
 from tripwise.models.logistic import LogisticModel
+from tripwise.operators.evaluation import confusion, rounded
 from tripwise.operators.features import FeatureSettings
-from tripwise.sources.storage import read_marker, subfolder
+from tripwise.sources.storage import read_marker, subfolder, write_json
+
+_ACTIVE_FILE = "active.json"
 
 
 @dataclass(frozen=True)
@@ -30,6 +36,18 @@ class Forecaster:
         predicted = self.model.predict(self.settings.encode(scheduled, keep))
         return predicted.select(*keep, "predicted_class", *PROBABILITY_COLUMNS)
 
+    def assess(self, flights: DataFrame) -> Row:
+        """On prepared flights: ``n_scored``, ``n_other_rows`` with a code that counts as OTHER, and ``macro_f1``."""
+        encoded = self.settings.encode(flights.withColumnRenamed("delay_class", "actual_class"), ["actual_class"])
+        others = [self.settings.indicator_numbers(name)[-1] for name in self.settings.vocabulary]
+        has_other = F.arrays_overlap(F.array(*self.settings.indicator_columns), F.lit(others)).alias("has_other")
+        totals = confusion(self.model.predict(encoded), has_other).agg(
+            count_sum(scores.n_scored(), F.col("has_other")).alias("n_other_rows"),
+            *(count_sum(cell).alias(cell) for cell in scores.CELLS.values()),
+        )
+        macro_f1 = rounded(scores.macro_f1(), "macro_f1")
+        return totals.select(scores.n_scored().alias("n_scored"), "n_other_rows", macro_f1).first()
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the settings and then the model, whose file thus marks the folder as complete."""
         self.settings.save(spark, folder)
@@ -44,3 +62,17 @@ class Forecaster:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what ``save`` stored."""
         return cls(FeatureSettings.load(spark, folder), LogisticModel.load(spark, folder))
+
+
+def activate(spark: SparkSession, folder: str, versions: Mapping[str, Forecaster], active: str) -> None:
+    """Store each version under its name, and then record which of them is to be used."""
+    write_json(spark, subfolder(folder, _ACTIVE_FILE), None)
+    for name, forecaster in versions.items():
+        forecaster.save(spark, subfolder(folder, name))
+    write_json(spark, subfolder(folder, _ACTIVE_FILE), active)
+
+
+def load_active(spark: SparkSession, folder: str) -> Forecaster | None:
+    """The version that ``activate`` recorded, if there is one."""
+    active = read_marker(spark, subfolder(folder, _ACTIVE_FILE))
+    return Forecaster.load(spark, subfolder(folder, active)) if active else None

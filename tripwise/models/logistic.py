@@ -4,54 +4,74 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwise.exceptions import CheckFailed
 from tripwise.functions.numbers import total
-from tripwise.models.base import MODEL_FILE, with_probabilities
-from tripwise.models.examples import Examples
-from tripwise.operators.features import INDICATOR_COLUMNS, Z_COLUMNS
+from tripwise.models.base import MODEL_FILE, PROBABILITY_COLUMNS, with_probabilities
+from tripwise.models.examples import Examples, balanced_weights
+from tripwise.operators.reshape import lookup
 from tripwise.schema import CLASSES
 from tripwise.sources.storage import read_json, subfolder, write_json
 from tripwise.sources.tables import small_table
 
 DEFAULT_C = 1.0
 _TOLERANCE = 1e-7
-_MAX_ITERATIONS = 500
+MAX_ITERATIONS = 2000
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """For each class that occurs in train: its intercept, followed by its coefficients in feature order."""
+    """A linear model over compact features.
+
+    Attributes:
+        coefficients: For each class that occurs in train, its intercept and then its coefficients in feature order.
+        z_columns: The columns with the first features.
+        indicator_columns: The columns with the numbers of the other features that are 1.
+    """
 
     coefficients: Mapping[int, Sequence[float]]
+    z_columns: Sequence[str]
+    indicator_columns: Sequence[str]
 
     @classmethod
-    def fit(cls, examples: Examples, c: float = DEFAULT_C) -> Self:
+    def fit(cls, examples: Examples, c: float = DEFAULT_C, max_iterations: int = MAX_ITERATIONS) -> Self:
         """Minimise ``c`` times the weighted log loss plus half the squared coefficients.
 
         Spark averages the loss over the total weight, which balanced weights keep equal to the
-        number of flights, so the matching penalty is one over ``c`` times that number.
+        number of flights, so the matching penalty is one over ``c`` times that number. A fit that
+        has not converged after ``max_iterations`` fails.
         """
         labels = list(examples.class_counts)
+        columns = examples.settings.z_columns, examples.settings.indicator_columns
         if len(labels) == 1:
-            return cls({labels[0]: [0.0] * (len(examples.settings.feature_names) + 1)})
+            return cls({labels[0]: [0.0] * (len(examples.settings.feature_names) + 1)}, *columns)
         learner = LogisticRegression(
             family="multinomial",
             weightCol="weight",
             regParam=1 / (c * examples.n_flights),
             standardization=False,
             tol=_TOLERANCE,
-            maxIter=_MAX_ITERATIONS,
+            maxIter=max_iterations,
         )
         with examples.for_spark_ml(labels) as dataset:
             fitted = learner.fit(dataset)
+        if fitted.summary.totalIterations >= max_iterations:
+            raise CheckFailed(f"Logistic regression with C={c} has not converged after {max_iterations} iterations.")
         per_class = zip(labels, fitted.interceptVector.toArray().tolist(), fitted.coefficientMatrix.toArray().tolist())
-        return cls({label: [intercept, *slopes] for label, intercept, slopes in per_class})
+        return cls({label: [intercept, *slopes] for label, intercept, slopes in per_class}, *columns)
+
+    def objective(self, examples: Examples, c: float = DEFAULT_C) -> float:
+        """The value that ``fit`` minimises."""
+        p_actual = F.get(F.array(*PROBABILITY_COLUMNS), "delay_class")
+        weight = F.col("n_flights") * lookup("delay_class", balanced_weights(examples.class_counts))
+        (loss,) = self.predict(examples.rows).agg(F.sum(-weight * F.log(p_actual))).first()
+        return c * loss + sum(slope**2 for _, *slopes in self.coefficients.values() for slope in slopes) / 2
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add class probabilities and the most probable class. A pure projection, so it also applies to streams."""
@@ -65,8 +85,8 @@ class LogisticModel:
         """Only one indicator per code column is 1, so its coefficient is looked up by feature number."""
         weights = self.coefficients[label]
         by_number = F.from_json(F.lit(json.dumps(weights)), "array<double>")
-        numeric = (F.col(name) * weights[number] for number, name in enumerate(Z_COLUMNS, start=1))
-        return total([F.lit(weights[0]), *numeric, *(by_number[F.col(name)] for name in INDICATOR_COLUMNS)])
+        numeric = (F.col(name) * weights[number] for number, name in enumerate(self.z_columns, start=1))
+        return total([F.lit(weights[0]), *numeric, *(by_number[F.col(name)] for name in self.indicator_columns)])
 
     def coefficient_table(self, spark: SparkSession, feature_names: Sequence[str]) -> DataFrame:
         """One row per class and feature; feature 0 is the intercept."""
@@ -78,8 +98,10 @@ class LogisticModel:
         return small_table(spark, rows, "delay_class int, feature_no int, feature_name string, coefficient double")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        write_json(spark, subfolder(folder, MODEL_FILE), {"coefficients": list(self.coefficients.items())})
+        content = asdict(self) | {"coefficients": list(self.coefficients.items())}
+        write_json(spark, subfolder(folder, MODEL_FILE), content)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(dict(read_json(spark, subfolder(folder, MODEL_FILE))["coefficients"]))
+        stored = read_json(spark, subfolder(folder, MODEL_FILE))
+        return cls(**stored | {"coefficients": dict(stored["coefficients"])})

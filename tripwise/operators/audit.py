@@ -21,7 +21,8 @@ from tripwise.operators.duplicates import distinct_records, duplicate_summary, r
 from tripwise.operators.ordering import report_rank
 from tripwise.operators.reshape import lookup, stack_rows, union_all, with_null_row
 from tripwise.schema import CODE_COLUMNS, NUMERIC_COLUMNS, SCHEDULE_COLUMNS
-from tripwise.sources.storage import materialize
+from tripwise.sources.storage import materialize_summary
+from tripwise.sources.tables import computed_report
 
 # The smallest and largest value that each numeric feature can really take. None leaves that end open.
 ALLOWED_RANGES = {
@@ -43,7 +44,8 @@ def frequencies(rows: DataFrame) -> DataFrame:
     """The number of rows ``n`` per ``column_name`` and value, for columns of any type.
 
     A value lies in the one of the slots ``whole``, ``real`` and ``text`` that holds it exactly. That
-    keeps the shuffle key narrow, where grouping sets would make it as wide as the table.
+    keeps the shuffle key narrow, where grouping sets would make it as wide as the table. A row with
+    ``n_copies`` counts that many times.
     """
 
     def cell(name: str, kind: str) -> dict[str, Column]:
@@ -51,8 +53,9 @@ def frequencies(rows: DataFrame) -> DataFrame:
         slots[_SLOT_OF_TYPE.get(kind, "text")] = F.unix_date(name) if kind == "date" else F.col(name)
         return {"column_name": F.lit(name), **{slot: value.cast(_SLOT_TYPES[slot]) for slot, value in slots.items()}}
 
-    cells = [cell(name, kind) for name, kind in rows.select(record_columns(rows)).dtypes]
-    stacked = stack_rows(with_null_row(rows.withColumn("_n", F.lit(1))), cells, keep=["_n"])
+    cells = [cell(name, kind) for name, kind in rows.select(record_columns(rows)).drop("n_copies").dtypes]
+    weight = F.col("n_copies") if "n_copies" in rows.columns else F.lit(1)
+    stacked = stack_rows(with_null_row(rows.withColumn("_n", weight)), cells, keep=["_n"])
     return stacked.groupBy("column_name", *_SLOT_TYPES).agg(count_sum("_n").alias("n"))
 
 
@@ -202,25 +205,29 @@ def by_carrier_month(rows: DataFrame) -> DataFrame:
 
 
 def run_all_checks(rows: DataFrame) -> dict[str, DataFrame]:
-    """The computed result table of each of the seven checks, by the name of the check."""
+    """The computed result table of each of the seven checks, by the name of the check.
+
+    The rows may be de-duplicated already, with their ``n_copies``, which spares the audit that shuffle.
+    """
     spark = rows.sparkSession
-    scans = [partial(materialize, frequencies(rows)), partial(materialize, duplicate_summary(rows))]
+    records = rows if "n_copies" in rows.columns else distinct_records(rows)
+    scans = [partial(materialize_summary, frequencies(rows)), partial(computed_report, duplicate_summary(records))]
     counts, duplicates = side_by_side(spark, scans)
     numbers = _as_value_counts(counts, NUMERIC_COLUMNS, "double")
     classes = _as_value_counts(counts, ["delay_class"], "int").withColumnRenamed("value", "delay_class")
     nulls = counts.groupBy("column_name").agg(
         count_sum("n", _slot_value("string").isNull()).alias("missing_count"), F.sum("n").alias("n_rows")
     )
-    derived = {
-        "types": column_profile(counts, dict(rows.dtypes)),
-        "missing": missing_values(nulls),
-        "impossible": impossible_values(numbers),
-        "labels": label_consistency(_as_value_counts(counts, CODE_COLUMNS, "string")),
-        "outliers": outliers(numbers),
-        "class_distribution": class_distribution(classes, weight="n"),
+    checks = {
+        "outliers": lambda: outliers(numbers),
+        "types": lambda: column_profile(counts, dict(rows.dtypes)),
+        "missing": lambda: missing_values(nulls),
+        "impossible": lambda: impossible_values(numbers),
+        "labels": lambda: label_consistency(_as_value_counts(counts, CODE_COLUMNS, "string")),
+        "class_distribution": lambda: class_distribution(classes, weight="n"),
     }
-    computed = side_by_side(spark, [partial(materialize, table) for table in derived.values()])
-    return {"duplicates": duplicates, **dict(zip(derived, computed))}
+    computed = side_by_side(spark, [lambda check=check: computed_report(check()) for check in checks.values()])
+    return {"duplicates": duplicates, **dict(zip(checks, computed))}
 
 
 def findings(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,9 @@ Everything that is collected or broadcast here has one row per calendar day.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import logging
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from datetime import date
 from fractions import Fraction
 from itertools import accumulate
@@ -21,9 +23,11 @@ from tripwise.config import CAP_METHODS
 from tripwise.functions.dates import date_literal
 from tripwise.functions.draws import uniform
 from tripwise.operators.ordering import with_position
-from tripwise.sources.storage import materialize
+from tripwise.sources.storage import ONE_TASK_ROWS, materialize
 from tripwise.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 DayCounts = Mapping[date, int]
 
 _BANDS_PER_DOUBLING = 4
@@ -50,6 +54,8 @@ def oldest_quotas(days: DayCounts, cap: int) -> DayCounts:
 def cap_rows(rows: DataFrame, days: DayCounts, cap: int | None, method: str, seed: int) -> DataFrame:
     """Cut prepared rows, whose ``count_days`` are given, down to a cap. Rows that fit it all stay.
 
+    There is a warning if whole days disappear.
+
     Methods:
         stratified_by_day: the same share of every day, which keeps the seasons and the test period.
         oldest: the earliest rows, ties by ``row_id``.
@@ -59,15 +65,28 @@ def cap_rows(rows: DataFrame, days: DayCounts, cap: int | None, method: str, see
         raise ValueError(f"Unknown cap method {method!r}; choose one of {CAP_METHODS}.")
     if cap is None or sum(days.values()) <= cap:
         return rows
-    if method == "oldest":
-        return _oldest(rows, oldest_quotas(days, cap))
     if method == "random":
-        return _draw(rows, [(day, 0, cap) for day in days], seed)
-    return _draw(rows, [(day, day.toordinal(), quota) for day, quota in proportional_quotas(days, cap).items()], seed)
-
-
-def number_within(rows: DataFrame, stratum: str, *order: str) -> DataFrame:
-    """Add ``position``: how many rows of the same day, or group of days, come before this one, however many it has."""
+        kept = _draw(rows, days, [(day, 0, cap) for day in days], seed)
+        quotas = count_days(kept)
+    elif method == "oldest":
+        quotas = oldest_quotas(days, cap)
+        kept = _oldest(rows, quotas)
+    else:
+        quotas = proportional_quotas(days, cap)
+        kept = _draw(rows, days, [(day, day.toordinal(), quota) for day, quota in quotas.items()], seed)
+    log.info("The %s cap keeps %d of %d rows.", method, sum(quotas.values()), sum(days.values()))
+    if n_lost := len(days) - len(quotas):
+        log.warning("The %s cap loses %d of %d whole days.", method, n_lost, len(days))
+    return kept
+
+
+def number_within(rows: DataFrame, stratum: str, *order: str, largest: int | None = None) -> DataFrame:
+    """Add ``position``: how many rows of the same day, or group of days, come before this one, however many it has.
+
+    If the ``largest`` stratum is known to suit one task, a window does that without a range sort.
+    """
+    if largest is not None and largest <= ONE_TASK_ROWS:
+        return rows.withColumn("position", F.row_number().over(Window.partitionBy(stratum).orderBy(*order)) - 1)
     placed = with_position(rows, stratum, *order)
     starts = placed.groupBy(stratum).agg(F.min("position").alias("_start"))
     position = F.col("position") - F.col("_start")
@@ -85,13 +104,24 @@ def _oldest(rows: DataFrame, quotas: DayCounts) -> DataFrame:
     return rows.where((F.col("fl_date") < date_literal(last_day)) | (on_last_day & (F.col("row_id") <= last_id)))
 
 
-def _draw(rows: DataFrame, strata: Iterable[tuple[date, int, int]], seed: int) -> DataFrame:
+def _draw(rows: DataFrame, sizes: DayCounts, strata: Sequence[tuple[date, int, int]], seed: int) -> DataFrame:
     """Draw without replacement, given for each day the stratum that it belongs to and that stratum's quota."""
     draw = uniform("cap", seed, "row_id")
     days = small_table(rows.sparkSession, strata, "fl_date date, _stratum int, _quota bigint")
-    banded = rows.join(F.broadcast(days), "fl_date").withColumns(
-        {"_draw": draw, "_band": F.ceil(F.log2(draw) * _BANDS_PER_DOUBLING)}
-    )
+    candidates = rows.join(F.broadcast(days), "fl_date").withColumn("_draw", draw)
+    stratum_sizes = Counter()
+    for day, stratum, _ in strata:
+        stratum_sizes[stratum] += sizes[day]
+    if (largest := max(stratum_sizes.values(), default=0)) > ONE_TASK_ROWS:
+        # Stored first, because a range sort reads its input twice.
+        candidates = materialize(_within_reach(candidates))
+    ranked = number_within(candidates, "_stratum", "_draw", "row_id", largest=largest)
+    return ranked.where(F.col("position") < F.col("_quota")).select(rows.columns)
+
+
+def _within_reach(candidates: DataFrame) -> DataFrame:
+    """The rows in those bands of draws that it takes to fill their stratum's quota."""
+    banded = candidates.withColumn("_band", F.ceil(F.log2("_draw") * _BANDS_PER_DOUBLING))
     in_lower_bands = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_band")) - F.col("count")
     reach = (
         banded.groupBy("_stratum", "_quota", "_band")
@@ -101,7 +131,4 @@ def _draw(rows: DataFrame, strata: Iterable[tuple[date, int, int]], seed: int) -
         .groupBy("_stratum")
         .agg(F.max("_band").alias("_last_band"))
     )
-    candidates = banded.join(F.broadcast(reach), "_stratum").where(F.col("_band") <= F.col("_last_band"))
-    # Stored first, because a range sort reads its input twice.
-    ranked = number_within(materialize(candidates), "_stratum", "_draw", "row_id")
-    return ranked.where(F.col("position") < F.col("_quota")).select(rows.columns)
+    return banded.join(F.broadcast(reach), "_stratum").where(F.col("_band") <= F.col("_last_band"))

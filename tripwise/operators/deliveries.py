@@ -7,6 +7,8 @@ own, so one huge file is spread over as many tasks as many small ones.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,15 @@ def headers(lines: DataFrame) -> DataFrame:
     return files.join(first_lines, "file_id", "left").select("file_id", "n_lines", names.alias("names"))
 
 
+def with_standard_names(files: DataFrame, input_names: Mapping[str, str]) -> DataFrame:
+    """The ``headers`` with each delivered name, matched exactly, in the place of the column that it stands for."""
+    for column, delivered in input_names.items():
+        if delivered != column.upper():
+            swap = F.create_map(*map(F.lit, (delivered, column.upper(), column.upper(), f"{column.upper()} (unused)")))
+            files = files.withColumn("names", F.transform("names", lambda name: F.coalesce(swap[name], name)))
+    return files
+
+
 def names_column(column: str) -> Column:
     """Whether a header names the column. Headers are in upper case and must match exactly."""
     return F.array_contains("names", column.upper())

@@ -16,9 +16,8 @@ from tripwise.functions.numbers import count_sum
 from tripwise.operators.ordering import with_running_total
 from tripwise.operators.reshape import with_null_row
 from tripwise.schema import CODE_COLUMNS, NUMERIC_COLUMNS
-from tripwise.sources.storage import materialize_measured
+from tripwise.sources.storage import ONE_TASK_ROWS, materialize_measured
 
-ONE_TASK_VALUES = 200_000
 _QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
 
@@ -29,7 +28,8 @@ def value_counts(rows: DataFrame, columns: Sequence[str], kind: str, weight: str
     report. ``weight`` names a count column for rows that each stand for several flights.
     """
     weighted = with_null_row(rows.select(*columns, (F.col(weight) if weight else F.lit(1)).alias("_n")))
-    cells = weighted.select("_n", F.posexplode(F.array(*columns).cast(f"array<{kind}>")).alias("place", "value"))
+    values = F.array(*(F.col(name).cast(kind) for name in columns))
+    cells = weighted.select("_n", F.posexplode(values).alias("place", "value"))
     # Grouping by a column's place is about three times as fast as grouping by its name.
     counts = cells.groupBy("place", "value").agg(count_sum("_n").alias("n"))
     return counts.select(F.get(F.lit(list(columns)), "place").alias("column_name"), "value", "n")
@@ -45,7 +45,7 @@ def code_counts(rows: DataFrame, weight: str | None = None) -> DataFrame:
     return value_counts(rows, CODE_COLUMNS, "string", weight)
 
 
-def histogram(counts: DataFrame, one_task_values: int = ONE_TASK_VALUES) -> DataFrame:
+def histogram(counts: DataFrame, one_task_values: int = ONE_TASK_ROWS) -> DataFrame:
     """Give each of some numeric ``value_counts`` its place in the sorted column.
 
     Adds ``n_below`` (rows with a smaller value) and the column's ``n_values`` and ``mean_value``.
@@ -58,7 +58,7 @@ def histogram(counts: DataFrame, one_task_values: int = ONE_TASK_VALUES) -> Data
     if measured["n_rows"] <= one_task_values:
         ordered = Window.partitionBy("column_name").orderBy("value")
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        placed = counts.withColumns(
+        placed = counts.coalesce(1).withColumns(
             {"_through": n_values.over(ordered), "n_values": n_values.over(whole), "_sum": value_sum.over(whole)}
         )
     else:

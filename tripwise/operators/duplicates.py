@@ -36,9 +36,9 @@ def deduplicate(rows: DataFrame, config: Config) -> DataFrame:
     return with_derived_columns(distinct_records(rows), config)
 
 
-def duplicate_summary(rows: DataFrame) -> DataFrame:
-    """One row: how many rows are surplus copies. Three copies of a record count as two."""
-    counts = distinct_records(rows).agg(count_sum("n_copies").alias("n_rows"), F.count("*").alias("n_distinct"))
+def duplicate_summary(records: DataFrame) -> DataFrame:
+    """One row: how many rows behind some ``distinct_records`` are surplus. Three copies of a record count as two."""
+    counts = records.agg(count_sum("n_copies").alias("n_rows"), F.count("*").alias("n_distinct"))
     surplus = F.col("n_rows") - F.col("n_distinct")
     return counts.withColumns({"n_duplicates": surplus, "duplicate_percent": percent(surplus, "n_rows", 3)})
 

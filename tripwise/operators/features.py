@@ -7,18 +7,21 @@ six z values and three feature numbers (``VECTOR_COLUMNS``). Shuffles and stored
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tripwise.concurrency import side_by_side
 from tripwise.exceptions import CheckFailed, InputError
 from tripwise.functions.numbers import count_sum, half_even, percent, total
-from tripwise.operators.distributions import code_counts, describe, histogram, number_counts, sample_deviation
+from tripwise.operators.distributions import code_counts, describe, histogram, sample_deviation, value_counts
 from tripwise.operators.ordering import report_rank
 from tripwise.operators.reshape import lookup
 from tripwise.operators.split import SIDES
@@ -34,7 +37,7 @@ INDICATOR_COLUMNS = tuple(f"{name}_feature" for name in CODE_COLUMNS)
 VECTOR_COLUMNS = (*Z_COLUMNS, *INDICATOR_COLUMNS)
 
 
-def numeric_settings(rows: DataFrame, weight: str | None = None) -> DataFrame:
+def numeric_settings(rows: DataFrame, weight: str | None = None, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Per numeric column: the median that fills gaps, and the mean and deviation of the filled values.
 
     Filling adds ``n_missing`` copies of the median, so the filled moments follow from the unfilled
@@ -44,7 +47,7 @@ def numeric_settings(rows: DataFrame, weight: str | None = None) -> DataFrame:
     gap = F.col("median_value") - F.col("mean_value")
     missing_share = F.try_divide(missing, present + missing)
     deviation = sample_deviation(F.col("squares") + gap * gap * present * missing_share, present + missing)
-    return describe(histogram(number_counts(rows, weight))).select(
+    return describe(histogram(value_counts(rows, columns, "double", weight))).select(
         "column_name",
         "n_missing",
         F.col("median_value").alias("fill_value"),
@@ -53,12 +56,16 @@ def numeric_settings(rows: DataFrame, weight: str | None = None) -> DataFrame:
     )
 
 
-def top_categories(counts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """The most frequent values of each column in a frequency table, ties in code point order."""
+def top_categories(counts: DataFrame, sizes: Mapping[str, int], numbers: Sequence[str] = ()) -> DataFrame:
+    """The most frequent values of each column in a frequency table.
+
+    Ties are in code point order, or by size in the columns that are named as ``numbers``.
+    """
+    size = F.when(F.col("column_name").isin(*numbers), F.col("value").try_cast("double"))
     ranked = counts.where(F.col("value").isNotNull()).select(
         "column_name",
         F.col("value").alias("category"),
-        report_rank(F.desc("n"), "value", within=["column_name"]).alias("category_rank"),
+        report_rank(F.desc("n"), size, "value", within=["column_name"]).alias("category_rank"),
         F.col("n").alias("n_flights"),
     )
     # The literal bound lets Spark cut every partition to its own top values before the shuffle.
@@ -89,30 +96,44 @@ class Scaling(NamedTuple):
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """All that is learned before a model: a few dozen numbers and codes, whatever the size of the data."""
+    """All that is learned before a model: a few dozen numbers and codes, whatever the size of the data.
+
+    Both mappings are by column and in feature order.
+    """
 
     scaling: Mapping[str, Scaling]
     vocabulary: Mapping[str, Sequence[str]]
 
     @classmethod
-    def learn(cls, train: DataFrame, sizes: Mapping[str, int], weight: str | None = None) -> FeatureSettings:
-        """Learn from the given rows, which must all be train rows."""
-        require_columns(train, INPUT_COLUMNS, "The train table")
-        numbers, codes = side_by_side(
-            train.sparkSession,
-            [
-                lambda: numeric_settings(train, weight).collect(),
-                lambda: top_categories(code_counts(train, weight), sizes).collect(),
-            ],
-        )
+    def learn(
+        cls,
+        train: DataFrame,
+        sizes: Mapping[str, int],
+        weight: str | None = None,
+        numeric: Sequence[str] = NUMERIC_COLUMNS,
+    ) -> FeatureSettings:
+        """Learn to scale the ``numeric`` columns and to encode those in ``sizes``, from train rows only."""
+        require_columns(train, [*numeric, *sizes], "The train table")
+        numbered = [name for name in sizes if isinstance(train.schema[name].dataType, NumericType)]
+
+        def learn_numbers() -> list[Row]:
+            return numeric_settings(train, weight, numeric).collect() if numeric else []
+
+        def learn_codes() -> list[Row]:
+            if not sizes:
+                return []
+            return top_categories(value_counts(train, list(sizes), "string", weight), sizes, numbered).collect()
+
+        numbers, codes = side_by_side(train.sparkSession, [learn_numbers, learn_codes])
         if empty := sorted(row.column_name for row in numbers if row.fill_value is None):
             raise InputError(f"The train rows have no value to learn from in {empty}.")
         if infinite := sorted(row.column_name for row in numbers if not math.isfinite(row.mean_value)):
             raise InputError(f"The train rows cannot be scaled: there are infinite values in {infinite}.")
         codes.sort(key=lambda row: row.category_rank)
+        numbers.sort(key=lambda row: numeric.index(row.column_name))
         return cls(
-            {row.column_name: Scaling(row.fill_value, row.mean_value, row.std_value) for row in sorted(numbers)},
-            {name: [row.category for row in codes if row.column_name == name] for name in CODE_COLUMNS},
+            {row.column_name: Scaling(row.fill_value, row.mean_value, row.std_value) for row in numbers},
+            {name: [row.category for row in codes if row.column_name == name] for name in sizes},
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -130,11 +151,21 @@ class FeatureSettings:
         stored = read_json(spark, subfolder(folder, SETTINGS_FILE))
         return cls({name: Scaling(*values) for name, values in stored["scaling"].items()}, stored["vocabulary"])
 
+    @property
+    def z_columns(self) -> list[str]:
+        """The columns of the compact form that hold scaled numbers."""
+        return [f"{name}_z" for name in self.scaling]
+
+    @property
+    def indicator_columns(self) -> list[str]:
+        """The columns of the compact form that hold the number of a set indicator."""
+        return [f"{name}_feature" for name in self.vocabulary]
+
     @property
     def feature_names(self) -> list[str]:
         """The names of features 1, 2, and so on. Names may repeat, since a code can be the word OTHER."""
-        indicators = [f"{name}_{value}" for name in CODE_COLUMNS for value in (*self.vocabulary[name], OTHER)]
-        return [*NUMERIC_COLUMNS, *indicators]
+        indicators = [f"{name}_{value}" for name, values in self.vocabulary.items() for value in (*values, OTHER)]
+        return [*self.scaling, *indicators]
 
     def feature_table(self, spark: SparkSession) -> DataFrame:
         """The features by number and name."""
@@ -142,8 +173,8 @@ class FeatureSettings:
 
     def indicator_numbers(self, column: str) -> range:
         """The feature numbers of a code column's indicators. The last one is OTHER."""
-        earlier = CODE_COLUMNS[: CODE_COLUMNS.index(column)]
-        first = len(NUMERIC_COLUMNS) + sum(len(self.vocabulary[name]) + 1 for name in earlier) + 1
+        earlier = takewhile(lambda name: name != column, self.vocabulary)
+        first = len(self.scaling) + sum(len(self.vocabulary[name]) + 1 for name in earlier) + 1
         return range(first, first + len(self.vocabulary[column]) + 1)
 
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -151,13 +182,13 @@ class FeatureSettings:
 
         Only the listed input columns are read: nothing else in the rows can become a feature.
         """
-        require_columns(rows, INPUT_COLUMNS, "The table to encode")
-        return rows.select(*keep, *map(self._z_value, NUMERIC_COLUMNS), *map(self._indicator, CODE_COLUMNS))
+        require_columns(rows, [*self.scaling, *self.vocabulary], "The table to encode")
+        return rows.select(*keep, *map(self._z_value, self.scaling), *map(self._indicator, self.vocabulary))
 
     def full_vector(self) -> Column:
         """All features of encoded rows as an array of doubles, in the order of ``feature_names``."""
-        blocks = [f"array({', '.join(Z_COLUMNS)})"]
-        for name in CODE_COLUMNS:
+        blocks = [f"array({', '.join(self.z_columns)})"]
+        for name in self.vocabulary:
             # A window that slides over a single 1 keeps the generated code small enough for the JIT
             # compiler, which a comparison per indicator does not.
             numbers = self.indicator_numbers(name)
@@ -171,7 +202,8 @@ class FeatureSettings:
 
     def _indicator(self, column: str) -> Column:
         numbers = self.indicator_numbers(column)
-        rank = F.array_position(F.lit(list(self.vocabulary[column])).cast("array<string>"), F.col(column))
+        values = F.from_json(F.lit(json.dumps(self.vocabulary[column])), "array<string>")
+        rank = F.array_position(values, F.col(column).cast("string"))
         # Codes outside the vocabulary have rank 0, which wraps around to the last indicator.
         offset = F.pmod(F.zeroifnull(rank) - 1, F.lit(len(numbers)))
         return (offset + numbers.start).cast("int").alias(f"{column}_feature")

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.exceptions import InputError
+
 
 def stack_rows(rows: DataFrame, variants: Iterable[Mapping[str, Column]], keep: Sequence[str] = ()) -> DataFrame:
     """Make one output row per variant from each input row. All variants name the same columns."""
@@ -30,6 +32,13 @@ def lookup(key: str, values: Mapping[object, object]) -> Column:
     return F.try_element_at(F.create_map(*(F.lit(part) for pair in values.items() for part in pair)), F.col(key))
 
 
+def with_minimums(usual: Mapping[str, int], changes: Mapping[str, int]) -> dict[str, int]:
+    """A report's smallest shown group by dimension, after the configured changes."""
+    if unknown := sorted(changes.keys() - usual.keys()):
+        raise InputError(f"The report has no groups by {unknown}; it has {list(usual)}.")
+    return {**usual, **changes}
+
+
 def by_dimension(rows: DataFrame, dimensions: Iterable[str], keep: Sequence[str]) -> DataFrame:
     """Repeat each row under every ``dimension`` in which it has a ``group_value``.
 

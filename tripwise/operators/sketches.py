@@ -6,31 +6,30 @@ number of distinct values.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.config import MAX_VOCABULARY
 from tripwise.functions.draws import uniform
-from tripwise.functions.numbers import count_sum, share
+from tripwise.functions.numbers import count_sum
 from tripwise.operators import overlap
 from tripwise.operators.audit import is_outside, with_fences
 from tripwise.operators.duplicates import record_columns
 from tripwise.operators.features import VECTOR_COLUMNS, top_categories
+from tripwise.operators.ordering import report_rank
 from tripwise.operators.split import SIDES
 from tripwise.schema import NUMERIC_COLUMNS
 from tripwise.sources.storage import materialize
-from tripwise.sources.tables import small_table
+from tripwise.sources.tables import computed_report, small_table
 
 # A distinct-count sketch keeps 2**16 hashes: exact up to there, and within about 0.4% beyond.
 _LOG2_HASHES = 16
-# With this many sampled vectors, a percentage of them has a standard error of at most half a point.
-_SAMPLED_VECTORS = 10_000
 # The rank of an estimated quantile is off by at most this share of the values.
 _RANK_ERROR = 0.0002
-# A frequent-items sketch that tracks m items miscounts by at most 3.5 / m of the rows.
-_TRACKED_CODES = math.ceil(3.5 / 0.0005)
+# Codes are first counted in this many hash buckets per column.
+_CODE_BUCKETS = 2**16
 _MERGE_TASKS = 64
 
 
@@ -92,46 +91,38 @@ def outlier_fences(rows: DataFrame) -> DataFrame:
 
 
 def vocabulary(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """The most frequent codes by estimated counts, each within 0.05% of the number of rows."""
-    tracked = F.lit(_TRACKED_CODES)
-    sketched = rows.agg(
-        *(F.struct(F.count(name), F.call_function("approx_top_k", F.col(name), tracked, tracked)) for name in sizes)
-    )
-    estimates = []
-    for name, (n_values, items) in zip(sizes, sketched.first()):
-        counts = {code: n for code, n in items if code is not None}
-        if len(counts) < sizes[name] and sum(counts.values()) != n_values:
-            # The sketch forgets codes that are too rare to tell apart, so any of them may fill the list.
-            rare = rows.select(name).dropna().distinct().orderBy(name).take(sizes[name])
-            counts = {code: 1 for (code,) in rare} | counts
-        estimates += [(name, code, n) for code, n in counts.items()]
-    top = top_categories(small_table(rows.sparkSession, estimates, "column_name string, value string, n bigint"), sizes)
+    """The most frequent codes with their counts. A code can be missed only if it has under 0.1% of the rows.
+
+    A sketch of fixed size counts hash buckets of codes. No code is more frequent than its bucket, so
+    only the codes of the thousand fullest buckets are then counted one by one.
+    """
+    cells = materialize(rows.select(*sizes)).unpivot([], list(sizes), "column_name", "value").dropna()
+    bucket = ["column_name", "bucket"]
+    hashed = cells.withColumn("bucket", F.pmod(F.xxhash64("value"), F.lit(_CODE_BUCKETS)))
+    rank = report_rank(F.desc("count"), "bucket", within=["column_name"])
+    fullest = hashed.groupBy(bucket).count().withColumn("rank", rank).where(F.col("rank") <= MAX_VOCABULARY)
+    counts = hashed.join(F.broadcast(fullest), bucket, "semi").groupBy("column_name", "value").count()
+    top = top_categories(counts.withColumnRenamed("count", "n"), sizes)
     return top.select("column_name", "category_rank", "category", F.col("n_flights").alias("approx_flights"))
 
 
 def collisions(matrix: DataFrame, seed: int) -> DataFrame:
-    """One row: estimated distinct vectors per side, and the percentage of the test ones that train has too."""
+    """One row: estimated distinct vectors per side, and the percentage of the test ones that train has too.
+
+    The percentage is that among the hashes which the test side's sketch retains. Both sides are cut
+    at that sketch's threshold, so the error does not depend on how much larger the train side is.
+    """
     in_side = {side: F.col("side") == side for side in SIDES}
     partial = matrix.groupBy(_merge_task()).agg(
         *(F.count_if(in_side[side]).alias(f"n_{side}_rows") for side in SIDES),
         *(_distinct_sketch(F.when(in_side[side], F.xxhash64(*VECTOR_COLUMNS))).alias(side) for side in SIDES),
     )
-    merged = partial.agg(
-        *(count_sum(f"n_{side}_rows").alias(f"n_{side}_rows") for side in SIDES),
-        *(_merged(side).alias(side) for side in SIDES),
-    )
-    # Both parts come from the same sample of hashes, so the percentage cannot leave the range 0 to 100.
-    shared = F.theta_sketch_estimate(F.theta_intersection("test", "train"))
-    unshared = F.theta_sketch_estimate(F.theta_difference("test", "train"))
-    estimates = merged.select(
-        *(f"n_{side}_rows" for side in SIDES),
-        *(F.theta_sketch_estimate(side).alias(f"approx_{side}_vectors") for side in SIDES),
-        share(shared * 100.0, shared + unshared).alias("approx_vector_percent"),
+    estimates = computed_report(
+        partial.agg(
+            *(count_sum(f"n_{side}_rows").alias(f"n_{side}_rows") for side in SIDES),
+            *(F.theta_sketch_estimate(_merged(side)).alias(f"approx_{side}_vectors") for side in SIDES),
+        )
     )
-    estimates = materialize(estimates)
-    n_train, n_test = estimates.select("approx_train_vectors", "approx_test_vectors").first()
-    if n_train <= 2**_LOG2_HASHES or n_test * 2**_LOG2_HASHES >= n_train * _SAMPLED_VECTORS:
-        return estimates
-    # A far larger train side thins that sample out, so vectors are sampled again at a rate that suits the test side.
-    sample = matrix.where(uniform("collisions", seed, *VECTOR_COLUMNS) * n_test <= _SAMPLED_VECTORS)
-    return estimates.withColumn("approx_vector_percent", overlap.collisions(sample).select("vector_percent").scalar())
+    n_test = estimates.first().approx_test_vectors
+    retained = matrix.where(uniform("collisions", seed, *VECTOR_COLUMNS) * n_test <= 2**_LOG2_HASHES)
+    return estimates.withColumn("approx_vector_percent", overlap.collisions(retained).select("vector_percent").scalar())

@@ -6,6 +6,7 @@ and congestion, so whole days go to one side.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
@@ -27,7 +28,12 @@ def count_train_days(n_days: int, test_share: float) -> int:
 
 def find_cutoff(rows: DataFrame, test_share: float) -> date:
     """The last train day. Only days that have rows count; the calendar bounds how many are collected."""
-    days = sorted(day for (day,) in rows.select("fl_date").distinct().collect())
+    return cutoff_among((day for (day,) in rows.select("fl_date").distinct().collect()), test_share)
+
+
+def cutoff_among(distinct_days: Iterable[date], test_share: float) -> date:
+    """The last train day of the given days."""
+    days = sorted(distinct_days)
     n_train = count_train_days(len(days), test_share)
     if not 0 < n_train < len(days):
         raise InputError(f"A test share of {test_share} of {len(days)} day(s) would leave one side without a day.")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +14,16 @@ from tripwise.config import DEFAULTS, Config
 from tripwise.functions.text import folder_name
 from tripwise.models.baselines import MajorityBaseline
 from tripwise.models.examples import count_classes
-from tripwise.operators import compare, evaluation, mistakes
+from tripwise.operators import compare, evaluation, explore, mistakes
 from tripwise.operators.audit import class_distribution
 from tripwise.operators.overlap import novelty_of_test_rows
 from tripwise.operators.predictions import coverage, latest_calls, match_to_flights
-from tripwise.operators.reshape import one_dimension
+from tripwise.operators.reshape import by_dimension, one_dimension, with_minimums
 from tripwise.plans.dataset import Dataset
 from tripwise.plans.training import calls_of
 from tripwise.sources.reports import OutputFolder, log_report
-from tripwise.sources.storage import materialize, materialize_measured
-from tripwise.sources.tables import read_table
+from tripwise.sources.storage import materialize, materialize_measured, materialize_summary, require_path
+from tripwise.sources.tables import read_table, require_columns, table_path
 
 __all__ = [
     "error_table",
@@ -39,6 +40,7 @@ __all__ = [
     "error_severity",
     "worst_origins",
     "errors_by_vector_novelty",
+    "rates_by_chosen_columns",
     "rerun_row_diff",
     "rerun_score_check",
 ]
@@ -46,8 +48,17 @@ __all__ = [
 log = logging.getLogger(__name__)
 
 
-def _logged_calls(data: Dataset, table: str = "predictions") -> DataFrame:
-    return latest_calls(read_table(data.spark, data.data_dir, table))
+def _prediction_log(data: Dataset) -> DataFrame:
+    path = data.config.predictions_path or table_path(data.data_dir, "predictions")
+    return data.spark.read.parquet(require_path(data.spark, path))
+
+
+def _logged_calls(data: Dataset) -> DataFrame:
+    return latest_calls(_prediction_log(data))
+
+
+def _error_minimums(config: Config) -> dict[str, int]:
+    return with_minimums(mistakes.MIN_FLIGHTS_BY_DIMENSION, config.error_rate_minimums)
 
 
 def _test_classes(data: Dataset) -> DataFrame:
@@ -70,7 +81,8 @@ def error_table(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -
 
 def prediction_coverage(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Check that a comparison is fair: whether each model predicted the whole test side, and what else it logged."""
-    return coverage(read_table(spark, data_dir, "predictions"), Dataset(spark, data_dir, config).side("test"))
+    data = Dataset(spark, data_dir, config)
+    return coverage(_prediction_log(data), data.side("test"))
 
 
 def model_comparison(
@@ -79,7 +91,7 @@ def model_comparison(
     """Score every logged model on the test side, rank them by macro F1 and save the score tables."""
     data = Dataset(spark, data_dir, config)
     test = _test_classes(data)
-    matrices = materialize(_confusion_per_model(_logged_calls(data), test))
+    matrices = materialize_summary(_confusion_per_model(_logged_calls(data), test))
     ranked = evaluation.comparison(matrices)
     out = OutputFolder.open(spark, output, "model_comparison")
     out.save_reports(model_comparison=ranked.orderBy("model_rank"), **score_details(matrices, test))
@@ -117,7 +129,7 @@ def result_chart_tables(
 
 def save_charts(matrices: DataFrame, out: OutputFolder) -> DataFrame:
     """Save one table per chart, and return all their series."""
-    series = materialize(evaluation.chart_series(matrices))
+    series = materialize_summary(evaluation.chart_series(matrices))
     charts = {f"chart_{name}": series.where(F.col("chart") == name) for name in ("comparison", "recall", "confusion")}
     out.save_reports(**charts)
     return series
@@ -148,23 +160,24 @@ def error_analysis(
 ) -> DataFrame:
     """Pick the best logged model by macro F1 and show where it fails: by airline, month, origin and hour."""
     errors = materialize(error_table(spark, data_dir, config).select(*mistakes.NEEDED_COLUMNS))
-    matrices = materialize(evaluation.confusion(errors, "model"))
-    return save_error_analysis(errors, matrices, OutputFolder.open(spark, output, "error_analysis"))
+    matrices = materialize_summary(evaluation.confusion(errors, "model"))
+    best = [model for (model,) in evaluation.comparison(matrices).where("model_rank = 1").select("model").collect()]
+    is_best = F.col("model").isin(best)
+    out = OutputFolder.open(spark, output, "error_analysis")
+    return save_error_analysis(errors.where(is_best), matrices.where(is_best), out, config)
 
 
-def save_error_analysis(errors: DataFrame, matrices: DataFrame, out: OutputFolder) -> DataFrame:
-    """Save the best model's error reports, and return its error rates.
+def save_error_analysis(errors: DataFrame, matrices: DataFrame, out: OutputFolder, config: Config) -> DataFrame:
+    """Save the error reports of the given models, and return their error rates.
 
     Each report lies in a folder ``of=<model>``. An empty report therefore leaves no CSV file, and
-    the reports of an earlier run's best model do not linger.
+    the reports of an earlier run's models do not linger.
     """
-    best = [model for (model,) in evaluation.comparison(matrices).where("model_rank = 1").select("model").collect()]
-    is_best = F.col("model").isin(best)
-    rates = materialize(mistakes.rates_by_dimension(errors.where(is_best)))
-    severity = mistakes.severity(matrices.where(is_best))
+    rates = materialize_summary(mistakes.rates_by_dimension(errors, _error_minimums(config)))
+    severity = mistakes.severity(matrices)
     worst = one_dimension(rates, "origin").where(F.col("error_rank") <= mistakes.WORST_ORIGINS)
     reports = {
-        "errors_confusion_pairs": (mistakes.confusion_pairs(matrices.where(is_best)), "pair_rank"),
+        "errors_confusion_pairs": (mistakes.confusion_pairs(matrices), "pair_rank"),
         "errors_by_carrier": (one_dimension(rates, "op_carrier"), "error_rank"),
         "errors_by_month": (one_dimension(rates, "month", "int"), "month"),
         "errors_by_hour": (one_dimension(rates, "dep_hour", "int"), "dep_hour"),
@@ -174,8 +187,8 @@ def save_error_analysis(errors: DataFrame, matrices: DataFrame, out: OutputFolde
     folder = folder_name(F.col("model"))
     named = {name: rows.withColumn("of", folder).orderBy("of", order) for name, (rows, order) in reports.items()}
     out.save_reports(partition_by="of", **named)
-    log_report("Errors of the best model", severity)
-    log_report("Its worst origins", worst.orderBy("error_rank"))
+    log_report("Errors", severity)
+    log_report("Worst origins", worst.orderBy("model", "error_rank"))
     return rates
 
 
@@ -191,7 +204,7 @@ def error_severity(spark: SparkSession, data_dir: str, config: Config = DEFAULTS
 
 def worst_origins(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Find the ten departure airports that each model handles worst."""
-    return mistakes.worst_origins(error_table(spark, data_dir, config))
+    return mistakes.worst_origins(error_table(spark, data_dir, config), _error_minimums(config)["origin"])
 
 
 def errors_by_vector_novelty(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
@@ -201,6 +214,39 @@ def errors_by_vector_novelty(spark: SparkSession, data_dir: str, config: Config
     return mistakes.error_rates(match_to_flights(_logged_calls(data), test, ["novelty"]), "model", "novelty")
 
 
+def rates_by_chosen_columns(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    config: Config = DEFAULTS,
+    columns: Sequence[str] = ("day_of_week", "arr_hour", "crs_dep_time", "dest"),
+    min_train: int = 30,
+    min_test: int = 25,
+) -> DataFrame:
+    """For each value of any prepared columns, set the train delay rate beside the test rate and each model's errors.
+
+    A group is shown from ``min_test`` scored flights, and its train rates from ``min_train`` train
+    flights. Writes the report ``rates_by_columns``.
+    """
+    data = Dataset(spark, data_dir, config)
+    require_columns(data.prepared, columns, "The table of prepared flights")
+    minimums = dict.fromkeys(columns, min_test)
+    context = [name for name in minimums if name != "row_id"]
+    errors = mistakes.rates_by_dimension(match_to_flights(_logged_calls(data), data.side("test"), context), minimums)
+    group = ["dimension", "group_value"]
+    enough = F.col("n_flights") >= min_train
+    train = explore.delay_rates(by_dimension(data.side("train"), minimums, ["delay_class"]), *group).select(
+        *group,
+        F.col("n_flights").alias("n_train"),
+        *(F.when(enough, F.col(name)).alias(f"train_{name}") for name in ("delayed_percent", "major_percent")),
+    )
+    report = errors.join(train, group, "left").select("model", *train.columns, *errors.drop("model", *group).columns)
+    stored = materialize_summary(report.fillna({"n_train": 0}).withColumnRenamed("dimension", "column_name"))
+    out = OutputFolder.open(spark, output, "rates_by_chosen_columns")
+    out.save_csv("rates_by_columns", stored.orderBy("model", "column_name", "error_rank"))
+    return stored
+
+
 def rerun_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the calls that the prediction logs of two runs do not hold equally often, ignoring when they were made."""
     first, rerun = (read_table(spark, data_dir, name) for name in ("predictions", "predictions_rerun"))
@@ -216,10 +262,8 @@ def rerun_score_check(spark: SparkSession, data_dir: str, config: Config = DEFAU
     """Score two runs of the same models on the same test side, and compare the scores cell by cell."""
     data = Dataset(spark, data_dir, config)
     test = _test_classes(data)
-    first, rerun = (
-        evaluation.comparison(_confusion_per_model(_logged_calls(data, table), test))
-        for table in ("predictions", "predictions_rerun")
-    )
+    logs = _logged_calls(data), latest_calls(read_table(spark, data_dir, "predictions_rerun"))
+    first, rerun = (evaluation.comparison(_confusion_per_model(calls, test)) for calls in logs)
     differences = compare.score_differences(first, rerun)
     cells, measured = materialize_measured(differences, n_differing=F.count_if(~F.col("identical")))
     report_verdict("model scores", measured["n_differing"])

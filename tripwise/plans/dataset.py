@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripwise.config import DEFAULTS, Config
 from tripwise.models.examples import Examples, tally
-from tripwise.operators import capping
 from tripwise.operators.duplicates import deduplicate
 from tripwise.operators.features import INPUT_COLUMNS, VECTOR_COLUMNS, FeatureSettings
 from tripwise.operators.prepare import usable_rows, with_derived_columns, within_dates
-from tripwise.operators.split import find_cutoff, on_side, with_side
+from tripwise.operators.split import cutoff_among, find_cutoff, on_side, with_side
 from tripwise.sources.inputs import read_flights
-from tripwise.sources.storage import materialize
-
-log = logging.getLogger(__name__)
+from tripwise.sources.storage import materialize, materialize_measured
 
 
 @dataclass
@@ -28,22 +25,27 @@ class Dataset:
 
     Nothing is shared between two instances, so every job starts from the source. Whatever learns is
     built from the train side, so the split always comes first.
+
+    Attributes:
+        flights: Raw flights to use in place of those of the data folder.
+        all_columns: Whether ``split`` keeps every column, so that an audit can read it too.
     """
 
     spark: SparkSession
     data_dir: str
     config: Config = DEFAULTS
+    flights: DataFrame | None = None
+    all_columns: bool = False
 
     @cached_property
     def raw(self) -> DataFrame:
         """The flights as they were exported."""
-        return read_flights(self.spark, self.data_dir)
+        return read_flights(self.spark, self.data_dir, self.config) if self.flights is None else self.flights
 
     @cached_property
     def usable(self) -> DataFrame:
-        """The flights with an outcome and a date, repeats included, under the row cap if one is configured."""
-        rows = usable_rows(self.raw)
-        return rows if self.config.max_rows is None else apply_cap(rows, capping.count_days(rows), self.config)
+        """The flights with an outcome and a date, repeats included."""
+        return usable_rows(self.raw)
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -62,15 +64,19 @@ class Dataset:
 
     def side(self, name: str) -> DataFrame:
         """One side of ``records``, for a job that reads it once. The date bound reaches the scan."""
-        if self.config.max_rows is not None:
-            return on_side(self.records, name)
         bound = {"last": self.cutoff} if name == "train" else {"first": self.cutoff + timedelta(days=1)}
         return with_side(deduplicate(usable_rows(within_dates(self.raw, **bound)), self.config), self.cutoff)
 
     @cached_property
     def split(self) -> DataFrame:
         """A stored copy of those columns of ``records`` that later stages need, for jobs that read them often."""
-        return materialize(self.records.select("row_id", "fl_date", "side", "n_copies", "delay_class", *INPUT_COLUMNS))
+        records = deduplicate(self.usable, self.config)
+        if not self.all_columns:
+            records = records.select("row_id", "fl_date", "n_copies", "delay_class", *INPUT_COLUMNS)
+        # The days are noted during the write, so the cutoff needs no scan of its own.
+        stored, measured = materialize_measured(records, days=F.collect_set("fl_date").cast("array<string>"))
+        self.cutoff = cutoff_among(map(date.fromisoformat, measured["days"]), self.config.test_share)
+        return with_side(stored, self.cutoff)
 
     @cached_property
     def settings(self) -> FeatureSettings:
@@ -86,13 +92,3 @@ class Dataset:
     def examples(self) -> Examples:
         """The train side as weighted examples."""
         return Examples.of(materialize(tally(on_side(self.matrix, "train"), *VECTOR_COLUMNS)), self.settings)
-
-
-def apply_cap(rows: DataFrame, days: capping.DayCounts, config: Config) -> DataFrame:
-    """Cap prepared rows as configured, with a warning if whole days disappear."""
-    kept = capping.cap_rows(rows, days, config.max_rows, config.cap_method, config.seed)
-    kept_days = capping.count_days(kept)
-    log.info("The %s cap keeps %d of %d rows.", config.cap_method, sum(kept_days.values()), sum(days.values()))
-    if n_lost := len(days) - len(kept_days):
-        log.warning("The %s cap loses %d of %d whole days.", config.cap_method, n_lost, len(days))
-    return kept

@@ -123,9 +123,9 @@ def vocabulary_leak_detection(spark: SparkSession, data_dir: str, config: Config
     return leakage.compare_vocabularies(suspect, train)
 
 
-def forbidden_column_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def forbidden_column_correlation(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Show why post-departure columns are banned: they give the arrival delay away, as schedule columns do not."""
-    return delay_correlations(read_flights(spark, data_dir))
+    return delay_correlations(read_flights(spark, data_dir, config))
 
 
 def unseen_categories(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:

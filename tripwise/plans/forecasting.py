@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwise.concurrency import side_by_side
 from tripwise.config import DEFAULTS, Config
+from tripwise.exceptions import InputError
+from tripwise.functions.dates import date_literal
 from tripwise.models.calibration import reliability
-from tripwise.models.forecaster import Forecaster
+from tripwise.models.forecaster import Forecaster, activate, load_active
 from tripwise.models.logistic import LogisticModel
 from tripwise.operators import evaluation
 from tripwise.operators.flight_state import LISTING_ORDER, MESSAGE_ORDER, named_flights, newest, reported_states
 from tripwise.operators.prepare import flight_day, schedule_rows
 from tripwise.operators.split import on_side
 from tripwise.plans.dataset import Dataset
+from tripwise.plans.featurization import require_no_leakage
+from tripwise.plans.preparation import merge_feed_into_flights
 from tripwise.schema import FLIGHT_KEY
 from tripwise.sources.reports import OutputFolder
-from tripwise.sources.tables import read_table
+from tripwise.sources.tables import read_table, small_table
 
-__all__ = ["score_upcoming_flights", "forecast_outcomes", "forecast_calibration"]
+__all__ = ["score_upcoming_flights", "forecast_outcomes", "forecast_calibration", "retrain_on_merged_flights"]
 
 
 def fit_forecaster(data: Dataset) -> Forecaster:
@@ -32,11 +39,13 @@ def score_upcoming_flights(
     """Give a rough delay likelihood for each listed flight that has not departed yet.
 
     The ``forecaster`` is saved and loaded again, so the ``forecasts`` come from exactly what a later
-    run would use. Listings without a readable date go to ``dropped_listings``.
+    run would use. If ``retrain_on_merged_flights`` has activated a version in the output folder, that
+    one is taken and nothing is fitted. Listings without a readable date go to ``dropped_listings``.
     """
     listings = read_table(spark, data_dir, "upcoming_flights").distinct()
     out = OutputFolder.open(spark, output, "score_upcoming_flights")
-    fit_forecaster(Dataset(spark, data_dir, config)).save(spark, out.claim("forecaster"))
+    chosen = load_active(spark, out.path("forecaster_versions")) or fit_forecaster(Dataset(spark, data_dir, config))
+    chosen.save(spark, out.claim("forecaster"))
     forecaster = Forecaster.load(spark, out.path("forecaster"))
     out.save_csv("dropped_listings", listings.where(flight_day().isNull()).select("listing_id", "fl_date"))
     return out.save_table("forecasts", forecaster.forecast(schedule_rows(listings), ["listing_id", "fl_date"]))
@@ -63,3 +72,36 @@ def forecast_calibration(spark: SparkSession, data_dir: str, config: Config = DE
     data = Dataset(spark, data_dir, config)
     predicted = LogisticModel.fit(data.examples).predict(on_side(data.matrix, "test"))
     return reliability(predicted, data.examples.class_counts)
+
+
+def retrain_on_merged_flights(
+    spark: SparkSession, data_dir: str, output: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
+    """Refit the forecaster once the feed is merged, compare it with the current one, and activate the better.
+
+    Both are scored on the merged flights after both their cutoffs, and a tie keeps the current one.
+    Writes ``labelled_flights``, ``leakage_checks``, ``version_comparison`` and ``forecaster_versions``.
+    """
+    out = OutputFolder.open(spark, output, "retrain_on_merged_flights")
+    merged = merge_feed_into_flights(spark, data_dir, out.root, config).drop("change_kind", "delay_class")
+    newer = Dataset(spark, data_dir, config, flights=merged.withColumn("row_id", F.xxhash64(*FLIGHT_KEY)))
+    require_no_leakage(newer, out)
+    datasets = {"current": Dataset(spark, data_dir, config), "refitted": newer}
+    versions = dict(zip(datasets, side_by_side(spark, [partial(fit_forecaster, data) for data in datasets.values()])))
+
+    last_cutoff = max(data.cutoff for data in datasets.values())
+    unseen = newer.split.where(F.col("fl_date") > date_literal(last_cutoff))
+    if unseen.isEmpty():
+        raise InputError(f"No merged flight is dated after {last_cutoff}, so the versions cannot be compared.")
+    scores = {name: forecaster.assess(unseen) for name, forecaster in versions.items()}
+    active = max(scores, key=lambda name: scores[name].macro_f1)
+    fits = {name: (data.cutoff, data.examples.n_flights) for name, data in datasets.items()}
+    comparison = small_table(
+        spark,
+        [(name, *fits[name], *scores[name], name == active) for name in versions],
+        "model_version string, cutoff_date date, n_fit bigint, n_scored bigint, n_other_rows bigint, "
+        "macro_f1 double, is_active boolean",
+    )
+    out.save_csv("version_comparison", comparison.coalesce(1))
+    activate(spark, out.claim("forecaster_versions"), versions, active)
+    return comparison

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from tripwise.operators.prepare import flight_day, usable_rows
 from tripwise.schema import EXPORT_TYPES, EXTRACT_SCHEMA
 from tripwise.sources.inputs import read_export_lines
 from tripwise.sources.reports import OutputFolder, log_report
-from tripwise.sources.storage import materialize
+from tripwise.sources.storage import materialize, materialize_measured
 
 __all__ = [
     "export_header_check",
@@ -25,24 +25,31 @@ __all__ = [
     "load_flight_csv",
     "extract_coverage_report",
     "extract_date_range",
+    "recover_refused_deliveries",
     "csv_to_split_tables",
 ]
 
 log = logging.getLogger(__name__)
 
 
-def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def _headers(lines: DataFrame, config: Config) -> DataFrame:
+    return deliveries.with_standard_names(deliveries.headers(lines), config.input_names)
+
+
+def export_header_check(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Check each delivered file's header for required and post-departure columns, before anything is loaded."""
     return deliveries.header_report(deliveries.headers(read_export_lines(spark, data_dir)))
 
 
-def export_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_parse_report(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Account for every line of every delivered file, so that no loss of data goes unnoticed."""
     lines = read_export_lines(spark, data_dir)
-    return deliveries.parse_report(deliveries.typed_lines(deliveries.split_lines(lines, deliveries.headers(lines))))
+    return deliveries.parse_report(deliveries.typed_lines(deliveries.split_lines(lines, _headers(lines, config))))
 
 
-def load_flight_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_flight_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
     """Read CSV deliveries of differing layouts into one typed flight table.
 
     Writes ``parsed_lines``, whose partition ``fate=loaded`` is that table, and the CSV reports
@@ -50,11 +57,11 @@ def load_flight_csv(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     lines = read_export_lines(spark, data_dir)
     out = OutputFolder.open(spark, output, "load_flight_csv")
-    files = materialize(deliveries.headers(lines))
+    files = materialize(_headers(lines, config))
     parsed = out.save_table("parsed_lines", deliveries.typed_lines(deliveries.split_lines(lines, files)), "fate")
     refused = deliveries.files_lacking(files, "fl_date")
     out.save_reports(refused_files=refused, rejected_lines=deliveries.rejected_lines(parsed))
-    log_report("Files refused because they have no FL_DATE column", refused, logging.WARNING)
+    log_report(f"Files refused because they have no {config.date_column} column", refused, logging.WARNING)
     flights = deliveries.loaded_flights(parsed)
     log.info("Loaded %d rows with %d flight columns.", flights.count(), len(EXPORT_TYPES))
     return flights
@@ -63,7 +70,7 @@ def load_flight_csv(spark: SparkSession, data_dir: str, output: str | None = Non
 def extract_coverage_report(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Tell what a date-range extract would cover, and whether it leaves a long enough test period."""
     lines = read_export_lines(spark, data_dir)
-    typed = deliveries.typed_lines(deliveries.split_lines(lines, deliveries.headers(lines)))
+    typed = deliveries.typed_lines(deliveries.split_lines(lines, _headers(lines, config)))
     days = dict(deliveries.loaded_flights(typed).groupBy(flight_day()).count().collect())
     kept_days = {day: n for day, n in days.items() if day and config.extract_start <= day <= config.extract_end}
     extract.require_matches(len(kept_days), config.extract_start, config.extract_end)
@@ -80,17 +87,16 @@ def extract_date_range(
     """
     lines = read_export_lines(spark, data_dir)
     out = OutputFolder.open(spark, output, "extract_date_range")
-    files = materialize(deliveries.headers(lines))
-    return write_extract(lines, files, out, config.extract_start, config.extract_end, config.test_share)
+    files = materialize(_headers(lines, config))
+    return write_extract(lines, files, out, config)
 
 
-def write_extract(
-    lines: DataFrame, files: DataFrame, out: OutputFolder, start: date, end: date, test_share: float
-) -> DataFrame:
-    """Write the flights from start to end as ``flights_subset`` and read them back. A failure writes nothing."""
+def write_extract(lines: DataFrame, files: DataFrame, out: OutputFolder, config: Config) -> DataFrame:
+    """Write the flights of the date range as ``flights_subset`` and read them back. A failure writes nothing."""
+    start, end = config.extract_start, config.extract_end
     if files.where(deliveries.names_column("fl_date")).isEmpty():
         examples = [file.names for file in files.select("names").distinct().take(3)]
-        raise InputError(f"No delivered file has an FL_DATE column. Among their headers are: {examples}")
+        raise InputError(f"No delivered file has the column {config.date_column}. Among their headers are: {examples}")
     read = Observation()
     split_lines = deliveries.split_lines(lines, files).observe(read, F.count_if(deliveries.is_loaded()).alias("rows"))
     kept = materialize(extract.flights_in_range(split_lines, start, end))
@@ -98,7 +104,7 @@ def write_extract(
     extract.require_matches(len(kept_days), start, end)
     # File and line break ties, so that the sort can spread a single huge day over several files.
     out.save_csv("flights_subset", kept.orderBy("fl_date", "file_id", "line_no").select(*EXPORT_TYPES))
-    coverage = extract.coverage(out.spark, read.get["rows"], kept_days, test_share).first()
+    coverage = extract.coverage(out.spark, read.get["rows"], kept_days, config.test_share).first()
     log.info("Extract: %s", coverage.asDict())
     if coverage.short_test:
         log.warning("The extract leaves only %d test days; consider a longer range.", coverage.n_test_days)
@@ -107,6 +113,53 @@ def write_extract(
     return out.read_csv("flights_subset", EXTRACT_SCHEMA)
 
 
+def recover_refused_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    config: Config = DEFAULTS,
+    other_date_column: str = "FLIGHT_DAY",
+) -> DataFrame:
+    """Extract the date range, then add the flights of the refused files that give the date another name.
+
+    Each pass owns one part of ``extract_lines``, ``taken_files``, ``refused_files`` and
+    ``rejected_lines`` in the folder ``recovery``, and replaces only that. Repeating a pass therefore
+    loses and doubles no row. Returns the rows of both passes.
+    """
+    lines = read_export_lines(spark, data_dir)
+    out = OutputFolder(spark, OutputFolder.open(spark, output, "recover_refused_deliveries").claim("recovery"))
+    first, refused = extract_pass(lines, materialize(deliveries.headers(lines)), out, "first", config)
+    recovered, _ = extract_pass(lines, refused, out, "recovery", replace(config, date_column=other_date_column))
+    extracted = first.unionByName(recovered)
+    extract.require_matches(extracted.count(), config.extract_start, config.extract_end)
+    return extracted
+
+
+def extract_pass(
+    lines: DataFrame, files: DataFrame, out: OutputFolder, name: str, config: Config
+) -> tuple[DataFrame, DataFrame]:
+    """Store the date range of those ``headers`` that have the date column. No other file's lines are parsed.
+
+    Returns the stored rows and the headers of the refused files.
+    """
+    has_date = F.array_contains("names", config.date_column)
+    taken, measured = materialize_measured(deliveries.with_standard_names(files.where(has_date), config.input_names))
+    refused = files.where(~has_date)
+    split_lines = deliveries.split_lines(lines, taken)
+    kept = extract.flights_in_range(split_lines, config.extract_start, config.extract_end)
+    origin = "file_id", "line_no", F.lit(config.date_column).alias("date_column")
+    stored = out.save_table(f"extract_lines/pass={name}", kept.select(*origin, *EXPORT_TYPES))
+    reports = {
+        "taken_files": taken.select("file_id", "n_lines"),
+        "refused_files": refused.select("file_id", F.array_join("names", ",").alias("columns_found")),
+        "rejected_lines": deliveries.rejected_lines(split_lines),
+    }
+    out.save_reports(**{f"{table}/pass={name}": rows for table, rows in reports.items()})
+    log.info("Took %d file(s) with the date in %s.", measured["n_rows"], config.date_column)
+    log_report(f"Files without {config.date_column}", reports["refused_files"])
+    return stored, refused
+
+
 def csv_to_split_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, config: Config = DEFAULTS
 ) -> DataFrame:
@@ -117,8 +170,8 @@ def csv_to_split_tables(
     """
     lines = read_export_lines(spark, data_dir)
     out = OutputFolder.open(spark, output, "csv_to_split_tables")
-    files = materialize(deliveries.headers(lines))
-    subset = write_extract(lines, files, out, config.extract_start, config.extract_end, config.test_share)
+    files = materialize(_headers(lines, config))
+    subset = write_extract(lines, files, out, config)
     out.save_csv("incomplete_files", deliveries.header_report(files).where(~(F.col("has_date") & F.col("has_delay"))))
 
     records = materialize(deduplicate(usable_rows(subset), config))

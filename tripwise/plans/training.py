@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.config import DEFAULTS, Config
+from tripwise.config import DEFAULTS, TUNING_SCORES, Config
 from tripwise.models.backtest import walk_forward
 from tripwise.models.base import PROBABILITY_COLUMNS, Classifier
 from tripwise.models.baselines import MajorityBaseline, RandomBaseline
@@ -15,7 +17,8 @@ from tripwise.models.examples import balanced_weights, count_classes
 from tripwise.models.forest import DEFAULT_DEPTH, ForestModel
 from tripwise.models.logistic import LogisticModel
 from tripwise.models.neighbours import VOTE_COLUMNS, NeighbourModel
-from tripwise.models.tuning import TrainedModels, assign_folds, train_models
+from tripwise.models.roles import compare_role_sets, role_sets
+from tripwise.models.tuning import CrossValidation, TrainedModels, assign_folds, best_trial, train_models
 from tripwise.operators.split import on_side
 from tripwise.plans.dataset import Dataset
 from tripwise.sources.reports import OutputFolder
@@ -33,6 +36,8 @@ __all__ = [
     "random_forest_predict",
     "forest_feature_importance",
     "train_and_tune",
+    "tuning_score_comparison",
+    "compare_column_roles",
     "monthly_backtest",
 ]
 
@@ -94,19 +99,21 @@ def approx_nearest_neighbours(spark: SparkSession, data_dir: str, config: Config
     return NeighbourModel.fit(on_side(matrix, "train")).neighbours(on_side(matrix, "test"), APPROXIMATE_RECALL)
 
 
-def _fit_forest(data: Dataset) -> ForestModel:
-    return ForestModel.fit(data.examples, data.config.forest_trees, DEFAULT_DEPTH, data.config.seed)
+def fit_forest(data: Dataset) -> ForestModel:
+    """The untuned forest of the train side."""
+    train = on_side(data.matrix, "train")
+    return ForestModel.fit(train, data.settings, data.config.forest_trees, DEFAULT_DEPTH, data.config.seed)
 
 
 def random_forest_predict(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Predict each test flight's class and class probabilities with a class-balanced random forest."""
     data = Dataset(spark, data_dir, config)
-    return calls_of(_fit_forest(data), on_side(data.matrix, "test"), PROBABILITY_COLUMNS)
+    return calls_of(fit_forest(data), on_side(data.matrix, "test"), PROBABILITY_COLUMNS)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Rank the 15 features that the random forest relies on most."""
-    return _fit_forest(Dataset(spark, data_dir, config)).top_features(spark)
+    return fit_forest(Dataset(spark, data_dir, config)).top_features(spark)
 
 
 def train_and_tune(
@@ -130,6 +137,63 @@ def tune_and_log(data: Dataset, out: OutputFolder) -> TrainedModels:
     return trained
 
 
+def tuning_score_comparison(
+    spark: SparkSession, data_dir: str, output: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
+    """Search a grid of forest sizes and depths, and show which setting each tuning score would pick.
+
+    Ties go to fewer trees and then to less depth. The winner under ``config.tuning_score`` is refitted
+    on all train rows and written to ``best_forest``, and the log with fit times to ``forest_tuning_log``.
+    """
+    data = Dataset(spark, data_dir, config)
+    validation = CrossValidation(on_side(data.matrix, "train"), data.settings, config.folds, config.seed)
+    grid = sorted(set(product(config.forest_sizes, config.forest_depths)))
+    trials = [validation.try_forest(n_trees, depth) for n_trees, depth in grid]
+    rows = [
+        (
+            *trial.value,
+            score,
+            validation.examples.n_flights,
+            *trial.fold_scores(score),
+            fmean(trial.fold_scores(score)),
+            trial is best_trial(trials, score),
+            round(trial.seconds, 3),
+        )
+        for trial in trials
+        for score in TUNING_SCORES
+    ]
+    folds = ", ".join(f"fold_{fold}_score double" for fold in validation.folds)
+    report = small_table(
+        spark,
+        rows,
+        f"n_trees int, max_depth int, score_name string, n_train bigint, {folds}, "
+        "mean_score double, is_best boolean, fit_time_seconds double",
+    )
+    out = OutputFolder.open(spark, output, "tuning_score_comparison")
+    out.save_csv("forest_tuning_log", report.coalesce(1))
+    validation.fit_forest(*best_trial(trials, config.tuning_score).value).save(spark, out.claim("best_forest"))
+    return report.drop("fit_time_seconds")
+
+
+def compare_column_roles(
+    spark: SparkSession, data_dir: str, output: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
+    """Show what each column adds to the forecast, by refitting with it left out or with hours as labels.
+
+    The train side is split by days once more, so the test side stays sealed. Writes the comparison to
+    ``role_comparison``, and the columns that each set admits and ignores to ``role_columns``.
+    """
+    train = Dataset(spark, data_dir, config).side("train").drop("n_copies", "side")
+    sets = role_sets(config, train.columns)
+    comparison = compare_role_sets(train, sets, config.test_share)
+    roles = [(name, column, chosen.role_of(column)) for name, chosen in sets.items() for column in train.columns]
+    OutputFolder.open(spark, output, "compare_column_roles").save_reports(
+        role_comparison=comparison,
+        role_columns=small_table(spark, roles, "role_set string, column_name string, role string").coalesce(1),
+    )
+    return comparison
+
+
 def monthly_backtest(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Test stability under seasonal shift: refit on all earlier train flights and score each following month."""
     return walk_forward(Dataset(spark, data_dir, config).side("train"), config.vocabulary_sizes)

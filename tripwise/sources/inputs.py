@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripwise.config import DEFAULTS, Config
 from tripwise.exceptions import InputError
 from tripwise.operators import deliveries
 from tripwise.operators.joins import join_back
-from tripwise.schema import POST_DEPARTURE_COLUMNS
+from tripwise.schema import EXPORT_TYPES, POST_DEPARTURE_COLUMNS
+from tripwise.sources import storage
+from tripwise.sources.reports import log_report
 from tripwise.sources.storage import exists, materialize, require_path, subfolder
 from tripwise.sources.tables import read_table, require_columns, table_path
 
@@ -31,12 +37,16 @@ def flights_path(spark: SparkSession, data_dir: str) -> str:
     return csv if exists(spark, csv) and not exists(spark, table) else table
 
 
-def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw flights of a data folder."""
+def read_flights(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
+    """The raw flights of a data folder, with the configured date and delay columns under their usual names."""
     if (path := flights_path(spark, data_dir)).endswith(".csv"):
-        return read_flight_csv(spark, path)
+        return read_flight_csv(spark, path, config)
     flights = read_table(spark, data_dir, "flights")
     require_columns(flights, ["row_id"], "The flight table")
+    for column, stored in config.input_names.items():
+        if stored.lower() != column:
+            require_columns(flights, [stored], "The flight table")
+            flights = flights.drop(column).withColumnRenamed(stored, column)
     return flights
 
 
@@ -62,14 +72,37 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_id", line_no.alias("line_no"), F.col("value").alias("line_text"))
 
 
-def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
-    """On-time CSV files as a raw flight table whose ``row_id`` follows the order of files and lines."""
+def read_flight_csv(spark: SparkSession, path: str, config: Config = DEFAULTS) -> DataFrame:
+    """On-time CSV files as a raw flight table whose ``row_id`` follows the order of files and lines.
+
+    The files are converted to Parquet in the shared folder once, and again only when they change. A
+    damaged line is a row without values, so it is counted as having no outcome, and a warning names it.
+    """
+    source = f"{storage.fingerprint(spark, path)}; {config.input_names}".encode()
+    marker = subfolder(storage.shared_folder(spark), "tripwise", f"converted-{hashlib.sha256(source).hexdigest()}.json")
+    conversion = storage.read_marker(spark, marker)
+    if not conversion or not exists(spark, conversion["folder"]):
+        folder = storage.new_folder(spark, "converted")
+        with storage.scratch_scope():
+            _typed_csv_lines(spark, path, config).write.parquet(folder)
+        conversion = {"folder": folder, "n_rejected": deliveries.rejected_lines(spark.read.parquet(folder)).count()}
+        storage.write_json(spark, marker, conversion)
+    lines = spark.read.parquet(conversion["folder"])
+    if n_rejected := conversion["n_rejected"]:
+        rejected = deliveries.rejected_lines(lines).orderBy("file_id", "line_no")
+        log_report(f"{n_rejected} line(s) of {path} are damaged", rejected, logging.WARNING)
+    row_id = (F.col("file_id") - 1) * _MAX_LINES_PER_FILE + F.col("line_no") - 1
+    return lines.select(row_id.alias("row_id"), *(name for name in EXPORT_TYPES if name in lines.columns))
+
+
+def _typed_csv_lines(spark: SparkSession, path: str, config: Config) -> DataFrame:
+    """The loaded and the rejected lines, without the post-departure columns that no file has."""
     lines = read_numbered_lines(spark, path)
-    files = materialize(deliveries.headers(lines))
+    files = materialize(deliveries.with_standard_names(deliveries.headers(lines), config.input_names))
     if unusable := deliveries.header_report(files).where(~F.col("usable")).join(files, "file_id").first():
-        raise InputError(f"A file in {path} lacks ARR_DELAY or a schedule column; it has {unusable.names}.")
+        raise InputError(f"A file in {path} lacks {config.delay_column} or a schedule column; it has {unusable.names}.")
     named = files.agg(*(F.bool_or(deliveries.names_column(name)) for name in POST_DEPARTURE_COLUMNS)).first()
     absent = [name for name, is_named in zip(POST_DEPARTURE_COLUMNS, named) if not is_named]
-    flights = deliveries.loaded_flights(deliveries.typed_lines(deliveries.split_lines(lines, files)))
-    row_id = (F.col("file_id") - 1) * _MAX_LINES_PER_FILE + F.col("line_no") - 1
-    return materialize(flights.select(row_id.alias("row_id"), "*").drop("file_id", "line_no", *absent))
+    split = deliveries.split_lines(lines, files).where(F.col("fate").isin("loaded", "rejected"))
+    sound_fields = F.when(deliveries.is_loaded(), F.col("fields"))
+    return deliveries.typed_lines(split.withColumn("fields", sound_fields)).drop(*absent)

@@ -10,8 +10,8 @@ from __future__ import annotations
 import json
 import os
 import posixpath
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from tripwise.exceptions import InputError
 
 LOCAL_FOLDER_VARIABLE = "TRIPWISE_LOCAL_DIR"
+# So many narrow rows take one task less time than a shuffle takes to start.
+ONE_TASK_ROWS = 200_000
 
-_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+_intermediates: ContextVar[list[tuple[Any, Any]]] = ContextVar("intermediates")
 
 
 def subfolder(folder: str, *names: str) -> str:
@@ -56,9 +58,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when a file is rewritten, or when a folder's files are added to or replaced."""
-    file_system, location = _on_file_system(spark, require_path(spark, path))
-    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
-    return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, at {status.getModificationTime()}"
+    files = spark.read.load(require_path(spark, path), "binaryFile", recursiveFileLookup=True)
+    n_files, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{path}: {n_files} files, {digest}"
 
 
 def require_path(spark: SparkSession, path: str) -> str:
@@ -111,13 +113,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them without their lineage. The copy is removed when Spark exits."""
+    """Compute the rows once and return them without their lineage.
+
+    The copy is removed at the end of the enclosing ``scratch_scope``, or else when Spark exits.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
     file_system, location = _on_file_system(spark, path)
+    _intermediates.get([]).append((file_system, location))
+    rows.write.parquet(path)
     file_system.deleteOnExit(location)
-    _intermediates.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -129,16 +134,30 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return stored, observation.get
 
 
-def materialize_final(build: Callable[[], DataFrame]) -> DataFrame:
-    """``materialize`` what ``build`` returns, and at once remove the tables that it materialized on the way."""
-    made: list[str] = []
+def materialize_summary(rows: DataFrame) -> DataFrame:
+    """``materialize`` aggregates. If they are few, they form one partition, so that using them needs no shuffle."""
+    stored, measured = materialize_measured(rows)
+    return stored.coalesce(1) if measured["n_rows"] <= ONE_TASK_ROWS else stored
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[tuple[Any, Any]]]:
+    """On leaving, remove the tables that were materialized inside and are still in the yielded list."""
+    made: list[tuple[Any, Any]] = []
     token = _intermediates.set(made)
     try:
-        rows = build()
+        yield made
     finally:
         _intermediates.reset(token)
-    result = materialize(rows)
-    for path in made:
-        file_system, location = _on_file_system(rows.sparkSession, path)
-        file_system.delete(location, True)
+        for file_system, location in made:
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+
+def materialize_final(build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and at once remove the tables that it materialized on the way."""
+    with scratch_scope() as made:
+        result = materialize(build())
+        kept = made.pop()
+    _intermediates.get([]).append(kept)
     return result

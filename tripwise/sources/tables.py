@@ -47,6 +47,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def computed_report(report: DataFrame) -> DataFrame:
+    """A report with a row per column, class or day, computed now. Sorting or summing it needs no shuffle."""
+    return report.sparkSession.createDataFrame(report.toArrow(), report.schema).coalesce(1)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table with columns but no rows."""
     return spark.createDataFrame([], schema).limit(0)

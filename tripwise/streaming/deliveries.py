@@ -16,7 +16,7 @@ from tripwise.schema import EXTRACT_SCHEMA
 from tripwise.sources.reports import OutputFolder, log_report
 from tripwise.sources.storage import materialize
 from tripwise.sources.tables import stream_table
-from tripwise.streaming.runner import batch_part, catch_up, read_parts
+from tripwise.streaming.runner import batch_part, catch_up, each_batch, read_parts
 
 __all__ = ["stream_extract_date_range"]
 
@@ -27,13 +27,14 @@ def stream_extract_date_range(
     """Keep the date-range extract up to date as whole CSV files arrive, and return its rows and files per day.
 
     Appends to ``extract``, ``refused_files`` and ``rejected_lines``. ``taken_files`` remembers what
-    was loaded, so a file that is delivered again adds nothing.
+    was loaded, so a file that is delivered again, in the same batch or a later one, adds nothing.
     """
     arriving = stream_table(spark, data_dir, "export_lines", config.files_per_batch)
     out = OutputFolder.open(spark, output, "stream_extract_date_range")
 
-    def take_files(lines: DataFrame, batch_id: int) -> None:
-        files = materialize(deliveries.headers(lines))
+    def take_files(batch: DataFrame, batch_id: int) -> None:
+        lines = materialize(batch.distinct())
+        files = materialize(deliveries.with_standard_names(deliveries.headers(lines), config.input_names))
         taken = read_parts(out, "taken_files", "file_id bigint, batch bigint").where(F.col("batch") < batch_id)
         new_files = files.where(deliveries.names_column("fl_date")).join(taken, "file_id", "left_anti")
         split = deliveries.split_lines(lines, new_files)
@@ -46,9 +47,9 @@ def stream_extract_date_range(
             partial(out.save_csv, batch_part("rejected_lines", batch_id), deliveries.rejected_lines(split)),
         ]
         side_by_side(spark, writes)
-        log_report("Files refused because they have no FL_DATE column", refused, logging.WARNING)
+        log_report(f"Files refused because they have no {config.date_column} column", refused, logging.WARNING)
 
-    catch_up(arriving.writeStream.foreachBatch(take_files), out, "extract")
+    catch_up(each_batch(arriving, take_files), out, "extract")
     extract = read_parts(out, "extract", f"file_id bigint, line_no bigint, {EXTRACT_SCHEMA}")
     return extract.groupBy("fl_date").agg(
         F.count("*").alias("n_rows"),

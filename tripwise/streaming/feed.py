@@ -19,7 +19,7 @@ from tripwise.schema import EXPORT_TYPES, FLIGHT_KEY
 from tripwise.sources.reports import OutputFolder
 from tripwise.sources.storage import materialize_measured
 from tripwise.sources.tables import stream_table
-from tripwise.streaming.runner import LiveReport, batch_part, catch_up, open_state, read_parts
+from tripwise.streaming.runner import LiveReport, batch_part, catch_up, each_batch, open_state, read_parts
 
 __all__ = ["stream_prepare_feed", "stream_daily_delay_rates", "stream_audit_counters"]
 
@@ -45,7 +45,7 @@ def stream_prepare_feed(
         out.save_table(batch_part("dropped_messages", batch_id), dropped)
         log.info("Of %(n_rows)d new messages, %(no_outcome)d have no outcome, %(bad_date)d no readable date.", counts)
 
-    catch_up(messages.dropDuplicates(["message_id"]).writeStream.foreachBatch(store), out, "prepared_messages")
+    catch_up(each_batch(messages.dropDuplicates(["message_id"]), store), out, "prepared_messages")
     return read_parts(out, "prepared_messages", prepare(messages, config).schema)
 
 
@@ -67,7 +67,7 @@ def stream_daily_delay_rates(
     def recount(batch: DataFrame, batch_id: int) -> None:
         rates.update(delay_rates(outcomes.upsert(batch), *group), batch_id)
 
-    catch_up(states.writeStream.foreachBatch(recount), out, "daily_delay_rates")
+    catch_up(each_batch(states, recount), out, "daily_delay_rates")
     return rates.read().where(F.col("n_flights") > 0)
 
 
@@ -97,5 +97,5 @@ def stream_audit_counters(
     )
     out = OutputFolder.open(spark, output, "stream_audit_counters")
     report = LiveReport.open(out, "hourly_counters", counters, list(hour), month_start("sent_date"))
-    catch_up(counters.writeStream.outputMode("update").foreachBatch(report.update), out, "hourly_counters")
+    catch_up(each_batch(counters, report.update).outputMode("update"), out, "hourly_counters")
     return report.read()

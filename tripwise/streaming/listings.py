@@ -21,7 +21,7 @@ from tripwise.plans.forecasting import fit_forecaster
 from tripwise.schema import CODE_COLUMNS, FLIGHT_KEY
 from tripwise.sources.reports import OutputFolder
 from tripwise.sources.tables import stream_table
-from tripwise.streaming.runner import LiveReport, catch_up, fixed_table, open_state
+from tripwise.streaming.runner import LiveReport, catch_up, each_batch, fixed_table, open_state
 
 __all__ = ["stream_featurize_upcoming", "stream_score_upcoming", "stream_unseen_categories"]
 
@@ -58,7 +58,7 @@ def stream_score_upcoming(
 
     forecasts = Forecaster.load(spark, folder).forecast(named_flights(listings), [*FLIGHT_KEY, *LISTING_ORDER])
     current = open_state(out, "current_forecasts", forecasts, partial(newest, keys=FLIGHT_KEY, order=LISTING_ORDER))
-    catch_up(forecasts.writeStream.foreachBatch(lambda batch, _: current.upsert(batch)), out, "current_forecasts")
+    catch_up(each_batch(forecasts, lambda batch, _: current.upsert(batch)), out, "current_forecasts")
     return current.read().drop("published_at")
 
 
@@ -94,5 +94,5 @@ def stream_unseen_categories(
     def keep_unseen(changed: DataFrame, batch_id: int) -> None:
         report.update(changed.join(known, code, "left_anti"), batch_id)
 
-    catch_up(listed.writeStream.outputMode("update").foreachBatch(keep_unseen), out, "unseen_codes")
+    catch_up(each_batch(listed, keep_unseen).outputMode("update"), out, "unseen_codes")
     return report.read()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
+import operator
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.config import DEFAULTS, Config
@@ -13,11 +14,14 @@ from tripwise.operators.mistakes import daily_errors
 from tripwise.operators.predictions import latest_calls
 from tripwise.plans.dataset import Dataset
 from tripwise.sources.reports import OutputFolder
+from tripwise.sources.storage import materialize_measured
 from tripwise.sources.tables import stream_table
-from tripwise.streaming.runner import LiveReport, catch_up, fixed_table, open_state
+from tripwise.streaming.runner import LiveReport, catch_up, each_batch, fixed_table, open_state
 
 __all__ = ["stream_daily_error_rates"]
 
+_ID_RANGES = 32
+
 
 def stream_daily_error_rates(
     spark: SparkSession, data_dir: str, output: str | None = None, config: Config = DEFAULTS
@@ -26,25 +30,32 @@ def stream_daily_error_rates(
 
     ``current_calls`` holds each model's latest valid call per test flight, and ``daily_error_rates``
     is recounted for the days that a batch touches, so a new call replaces the old one in every count.
+    ``test_flights`` is stored in the order of ``row_id``, so a batch reads only the parts with its own ids.
     """
     logged = stream_table(spark, data_dir, "predictions", config.files_per_batch)
     out = OutputFolder.open(spark, output, "stream_daily_error_rates")
 
     def test_flights() -> DataFrame:
         rows = Dataset(spark, data_dir, config).side("test")
-        return rows.select("row_id", "fl_date", F.col("delay_class").alias("actual_class"))
+        return rows.select("row_id", "fl_date", F.col("delay_class").alias("actual_class")).orderBy("row_id")
 
     test = fixed_table(out, "test_flights", test_flights)
-
-    def matched(calls: DataFrame) -> DataFrame:
-        return latest_calls(calls).join(test, "row_id")
-
-    current = open_state(out, "current_calls", matched(logged), partial(latest_calls, keep=["fl_date", "actual_class"]))
+    matched = latest_calls(logged).join(test, "row_id")
+    current = open_state(out, "current_calls", matched, partial(latest_calls, keep=["fl_date", "actual_class"]))
     group = ["model", "fl_date"]
-    rates = LiveReport.open(out, "daily_error_rates", daily_errors(matched(logged)), group, month_start("fl_date"))
+    rates = LiveReport.open(out, "daily_error_rates", daily_errors(matched), group, month_start("fl_date"))
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        rates.update(daily_errors(current.upsert(matched(batch))), batch_id)
+        calls, ids = materialize_measured(latest_calls(batch), lowest=F.min("row_id"), highest=F.max("row_id"))
+        flights = test.where(near_ids_of(calls, ids["lowest"] or 0, ids["highest"] or 0))
+        rates.update(daily_errors(current.upsert(calls.join(flights, "row_id"))), batch_id)
 
-    catch_up(logged.writeStream.foreachBatch(recount), out, "daily_error_rates")
+    catch_up(each_batch(logged, recount), out, "daily_error_rates")
     return rates.read()
+
+
+def near_ids_of(calls: DataFrame, lowest: int, highest: int) -> Column:
+    """A condition that all ``row_id`` values of the calls meet: a few ranges, by which Parquet can skip the rest."""
+    stretch = F.expr(f"row_id div {(highest - lowest) // _ID_RANGES + 1}")
+    ranges = calls.groupBy(stretch).agg(F.min("row_id"), F.max("row_id")).collect()
+    return reduce(operator.or_, (F.col("row_id").between(low, high) for _, low, high in ranges), F.lit(False))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tripwise.operators.flight_state import newest
 from tripwise.sources.keyed_table import KeyedTable
 from tripwise.sources.reports import OutputFolder
-from tripwise.sources.storage import exists, read_marker, write_json
+from tripwise.sources.storage import exists, read_marker, scratch_scope, write_json
 from tripwise.sources.tables import empty_table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -35,6 +35,16 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_STORE)
 
 
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """A writer that calls ``handle`` with each batch and its id, and then removes that batch's intermediate tables."""
+
+    def handle_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(handle_and_clean_up)
+
+
 def catch_up(writer: DataStreamWriter, out: OutputFolder, job: str) -> None:
     """Process everything that has arrived since the job's checkpoint, then stop."""
     with _state_on_disk(out.spark):
