@@ -34,6 +34,7 @@ class Mix:
     Attributes:
         documents: Per input row ``doc_id``, ``key``, ``source``, ``size`` in words, ``source_size``,
             its source's ``target``, and ``taken``: the words that the mix takes of it, repeats counted.
+            The remaining columns place it in its source's sequence of blocks.
         quotas: Per shard and source with a target, ``first_block`` and ``n_blocks`` of ``block_words`` each.
     """
 

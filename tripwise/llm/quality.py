@@ -10,10 +10,11 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.functions.draws import shuffle_key
+from tripwise.functions.draws import uniform
 from tripwise.llm.decision_list import DecisionList, learn_decision_list
 from tripwise.llm.documents import as_documents, evaluate_once
 from tripwise.llm.text import bind, spaced_words, word_windows
+from tripwise.sources.storage import materialize_measured
 from tripwise.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
@@ -96,14 +97,15 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
         seed: Draws the sample.
     """
     require_columns(labels, ["doc_id", "quality"], "The table of labels")
-    sample = (
+    verdicts, measured = materialize_measured(
         labels.where(F.col("quality").isNotNull())
         .groupBy("doc_id")
         .agg((F.min(F.col("quality").cast("int")) == 0).alias("is_bad"))
         .join(as_documents(docs).select("doc_id"), "doc_id", "semi")
-        .orderBy(shuffle_key("quality sample", seed, "doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    # High draws cannot reach the sample. Without them, the task that merges the lowest ones stays small.
+    draw = uniform("quality sample", seed, "doc_id")
+    sample = verdicts.where(draw * measured["n_rows"] <= 2 * max_examples + 100).orderBy(draw).limit(max_examples)
     labelled = as_documents(docs).select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = text_statistics(labelled).where("NOT base_failed")
     rules = learn_decision_list(examples, list(RATIOS), F.col("document.is_bad"), seed=seed)

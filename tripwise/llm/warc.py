@@ -1,8 +1,8 @@
 """Web archives in which every large payload is stored once, and later copies are revisit records.
 
 To write, the pages' headers are grouped by payload digest to choose each payload's response. To
-read, revisits are joined to that response by the same digest. Both shuffles by digest carry headers
-only, and a digest with very many pages is salted.
+read, revisits are joined to that response by the same digest. Unless payloads are to be restored, both
+shuffles by digest carry headers only. A digest with very many pages is salted.
 """
 
 from __future__ import annotations
