@@ -6,8 +6,6 @@ All but the last return the columns that they were given.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_final(partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the table ``documents``. Each result is stored as Parquet until the next is complete."""
+
+    def result_of(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return materialize_final(lambda: stage(spark, result_of(n_stages - 1), sf_dir))
+
+    return result_of(len(STAGES))
