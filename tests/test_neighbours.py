@@ -5,6 +5,7 @@ import pytest
 from tests import brute_force
 from tests.support import run_sql, scattered
 from tripwise.models.neighbour_index import Limits, NeighbourIndex, distinct_vectors
+from tripwise.models.neighbours import NeighbourModel
 from tripwise.operators.features import INDICATOR_COLUMNS, Z_COLUMNS
 from tripwise.plans import training
 
@@ -28,10 +29,10 @@ def cloud(seed, n_rows, on_grid, n_codes=3):
     return rows.assign(row_id=random.permutation(n_rows), delay_class=random.integers(0, 3, n_rows, "int32"), scope=0)
 
 
-def search(spark, train, queries, k, recall=1.0, limits=TINY_LIMITS):
+def search(spark, train, queries, k, reach=1.0, limits=TINY_LIMITS):
     vectors = distinct_vectors(spark.createDataFrame(train), k)
     index = NeighbourIndex.build(vectors, k, limits)
-    found = index.search(spark.createDataFrame(queries), recall).collect()
+    found = index.search(spark.createDataFrame(queries), reach).collect()
     return {row.row_id: [neighbour.row_id for neighbour in row.neighbours] for row in found}
 
 
@@ -43,11 +44,14 @@ def test_the_index_finds_exactly_the_nearest_rows(spark, many_partitions, n_trai
     assert search(spark, train, queries, k) == expected
 
 
-def test_a_lower_recall_holds_for_every_query(spark):
-    train, queries = cloud(3, 1500, on_grid=False, n_codes=2), cloud(4, 120, on_grid=False, n_codes=2)
-    found = search(spark, train, queries, k=10, recall=0.6)
-    for row_id, (places, _) in brute_force.nearest(train, queries, 10).items():
-        assert len(set(found[row_id])) == 10 and found[row_id][:6] == train.row_id.iloc[places[:6]].tolist()
+def test_a_reach_chosen_on_a_sample_gives_its_recall_on_all_queries(spark):
+    train, queries = cloud(3, 3000, on_grid=False, n_codes=2), cloud(4, 1200, on_grid=False, n_codes=2)
+    index = NeighbourIndex.build(distinct_vectors(spark.createDataFrame(train), 10), 10, Limits(block_size=16))
+    model, asking = NeighbourModel(index), spark.createDataFrame(queries)
+    pairs = model.neighbours(asking, model.shortest_reach(asking, recall=0.9, seed=1)).collect()
+    true_ids = {key: set(train.row_id.iloc[x]) for key, (x, _) in brute_force.nearest(train, queries, 10).items()}
+    assert len({(pair.row_id, pair.neighbour_row_id) for pair in pairs}) == 10 * len(queries)
+    assert 0.9 <= np.mean([pair.neighbour_row_id in true_ids[pair.row_id] for pair in pairs]) < 1
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
@@ -63,17 +67,19 @@ def test_approximate_neighbours_have_true_distances_in_order(spark, awkward_dir)
     pairs = training.approx_nearest_neighbours(spark, awkward_dir).toPandas().sort_values("neighbour_rank")
     nearest, place_of = brute_force.nearest(train, test, 15), pd.Index(train.row_id)
     assert set(pairs.row_id) == set(test.row_id)
+    n_true = 0
     for row_id, found in pairs.groupby("row_id"):
         (true_places, squared), places = nearest[row_id], place_of.get_indexer(found.neighbour_row_id)
         assert found.neighbour_rank.tolist() == list(range(1, 16)) and len(set(places)) == 15
         assert found.feature_distance.to_numpy() == pytest.approx(np.sqrt(squared[places]), abs=1e-9)
         assert found.equals(found.sort_values(["feature_distance", "neighbour_row_id"]))
         assert found.neighbour_class.tolist() == train.delay_class.iloc[places].tolist()
-        assert (squared[places] <= squared[true_places[-1]] + 1e-6).mean() >= 0.9
+        n_true += (squared[places] <= squared[true_places[-1]] + 1e-6).sum()
+    assert n_true >= 0.9 * len(pairs)
 
 
 def test_an_approximate_search_depends_on_neither_classes_nor_partitions(spark):
     train, queries = cloud(5, 600, on_grid=True, n_codes=2), cloud(6, 60, on_grid=True, n_codes=2)
-    found = search(spark, train, queries, k=10, recall=0.3, limits=Limits(block_size=16))
+    found = search(spark, train, queries, k=10, reach=0.3, limits=Limits(block_size=16))
     with scattered(spark):
         assert search(spark, train.assign(delay_class=0), queries, 10, 0.3, Limits(block_size=16)) == found

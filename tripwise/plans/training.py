@@ -94,9 +94,10 @@ def knn_predict(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -
 
 
 def approx_nearest_neighbours(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
-    """List 15 near training flights for each test flight, at least nine in ten of them among the true nearest."""
+    """List 15 near training flights for each test flight; at least nine in ten pairs are among the true nearest."""
     matrix = Dataset(spark, data_dir, config).matrix
-    return NeighbourModel.fit(on_side(matrix, "train")).neighbours(on_side(matrix, "test"), APPROXIMATE_RECALL)
+    model, test = NeighbourModel.fit(on_side(matrix, "train")), on_side(matrix, "test")
+    return model.neighbours(test, model.shortest_reach(test, APPROXIMATE_RECALL, config.seed))
 
 
 def fit_forest(data: Dataset) -> ForestModel:
