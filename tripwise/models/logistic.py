@@ -22,6 +22,8 @@ from tripwise.sources.tables import small_table
 
 DEFAULT_C = 1.0
 _TOLERANCE = 1e-7
+# Spark adds up gradients in the order of their arrival. Rounding hides the last digits, which depend on that.
+_DECIMALS = 5
 MAX_ITERATIONS = 2000
 
 
@@ -63,7 +65,9 @@ class LogisticModel:
             fitted = learner.fit(dataset)
         if fitted.summary.totalIterations >= max_iterations:
             raise CheckFailed(f"Logistic regression with C={c} has not converged after {max_iterations} iterations.")
-        per_class = zip(labels, fitted.interceptVector.toArray().tolist(), fitted.coefficientMatrix.toArray().tolist())
+        intercepts = fitted.interceptVector.toArray().round(_DECIMALS)
+        matrix = fitted.coefficientMatrix.toArray().round(_DECIMALS)
+        per_class = zip(labels, (intercepts - intercepts.mean()).tolist(), matrix.tolist())
         return cls({label: [intercept, *slopes] for label, intercept, slopes in per_class}, *columns)
 
     def objective(self, examples: Examples, c: float = DEFAULT_C) -> float:
