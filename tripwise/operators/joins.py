@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.sources.storage import materialize_measured
+from tripwise.sources.storage import is_materialized, materialize_measured
 
 ROWS_PER_SLICE = 250_000
 _MAX_HOT_GROUPS = 10_000
@@ -28,7 +28,10 @@ def salt_hot_groups(
         rows_per_slice: The size of a slice. On huge inputs it is raised to a 10,000th of all rows,
             so the list of hot groups, which is broadcast, never has more than 10,000 entries.
     """
-    groups, sizes = materialize_measured(groups, largest=F.max(size), total=F.sum(size))
+    if is_materialized(groups):
+        sizes = groups.agg(F.max(size).alias("largest"), F.sum(size).alias("total")).first()
+    else:
+        groups, sizes = materialize_measured(groups, largest=F.max(size), total=F.sum(size))
     slice_size = max(rows_per_slice, (sizes["total"] or 0) // _MAX_HOT_GROUPS)
     if (sizes["largest"] or 0) <= slice_size:
         return rows.withColumn("salt", F.lit(0)), groups.withColumn("salt", F.lit(0))

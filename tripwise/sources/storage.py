@@ -15,6 +15,7 @@ from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ LOCAL_FOLDER_VARIABLE = "TRIPWISE_LOCAL_DIR"
 ONE_TASK_ROWS = 200_000
 
 _intermediates: ContextVar[list[tuple[Any, Any]]] = ContextVar("intermediates")
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def subfolder(folder: str, *names: str) -> str:
@@ -123,7 +125,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     _intermediates.get([]).append((file_system, location))
     rows.write.parquet(path)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _materialized.add(stored)
+    return stored
+
+
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether this is the very table that ``materialize`` returned, so that storing it again would gain nothing."""
+    return rows in _materialized
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
