@@ -59,7 +59,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_doubled_words": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
-        "n_repeat_words": bind(word_windows(words, REPEAT_WINDOW), _words_in_repeated_windows),
+        "n_repeat_words": _words_in_repeated_windows(words),
     }
     counted = evaluate_once(parts, **{name: count.cast("bigint") for name, count in counts.items()})
     ratios = [F.coalesce(F.try_divide(*ratio), F.lit(0.0)).alias(name) for name, ratio in RATIOS.items()]
@@ -68,7 +68,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return counted.select("doc_id", "document", *counts, *ratios, base_failed.alias("base_failed"))
 
 
-def _words_in_repeated_windows(windows: Column) -> Column:
+def _words_in_repeated_windows(words: Column) -> Column:
+    """Most texts have no two windows with the same hash. Only in the others are the windows themselves compared."""
+
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
             return entry["window"].isin(F.get(ordered, i - 1)["window"], F.get(ordered, i + 1)["window"])
@@ -79,9 +81,11 @@ def _words_in_repeated_windows(windows: Column) -> Column:
         new_words = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(new_words, F.lit(0), lambda total, number: total + number)
 
+    windows = word_windows(words, REPEAT_WINDOW)
     entries = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
     covered = bind(bind(F.sort_array(entries), starts_of_repeats), words_covered)
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered)
+    hashes = word_windows(words, REPEAT_WINDOW, join=lambda first, second: F.xxhash64(first, second))
+    return F.when(bind(hashes, lambda x: F.size(F.array_distinct(x)) == F.size(x)), 0).otherwise(covered)
 
 
 def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, seed: int = 42) -> DecisionList:

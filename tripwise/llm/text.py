@@ -48,15 +48,22 @@ def following_words(words: Column, length: int) -> Column:
     return F.arrays_zip(*(F.slice(words, shift + 1, F.size(words)).alias(f"w{shift}") for shift in range(length)))
 
 
-def word_windows(words: Column, length: int) -> Column:
-    """Every run of ``length`` consecutive words, joined by spaces. Fewer words have none."""
-    complete = F.slice(following_words(words, length), 1, F.greatest(F.size(words) - length + 1, F.lit(0)))
+def _join_by_space(first: Column, second: Column) -> Column:
+    return F.concat(first, F.lit(" "), second)
 
-    def join(window: Column) -> Column:
-        parts = [part for shift in range(length) for part in (F.lit(" "), window[f"w{shift}"])]
-        return F.concat(*parts[1:])
 
-    return F.transform(complete, join)
+def word_windows(words: Column, length: int, join: Callable[[Column, Column], Column] = _join_by_space) -> Column:
+    """Every run of ``length`` consecutive words, each made by joining two shorter runs. Fewer words have none."""
+
+    def extend(starts: Column, ends: Column, shift: int) -> Column:
+        n_complete = F.greatest(F.size(ends) - shift, F.lit(0))
+        return F.zip_with(F.slice(starts, 1, n_complete), F.slice(ends, shift + 1, n_complete), join)
+
+    if length == 1:
+        return words
+    if length % 2:
+        return extend(word_windows(words, length - 1, join), words, length - 1)
+    return bind(word_windows(words, length // 2, join), lambda halves: extend(halves, halves, length // 2))
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
