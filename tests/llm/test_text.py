@@ -2,11 +2,14 @@ import operator
 import re
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tripwise.llm import text
 from tripwise.llm.documents import as_documents, take_documents
+from tripwise.sources.storage import materialize
+from tripwise.sources.tables import read_table
 
 TEXTS = [value or "" for value in corpus.ODD_TEXTS]
 
@@ -22,9 +25,12 @@ def test_words_are_those_of_their_patterns(spark):
     assert list(map(text.split_plain_words, TEXTS)) == list(map(corpus.plain_words, TEXTS))
 
 
-def test_windows_need_enough_words(spark):
-    windows = text.bind(text.spaced_words(F.col("text")), lambda words: text.word_windows(words, 3))
-    assert evaluate(spark, windows, ["", "a b", "a b c", "a b\tc d"]) == [[], [], ["a b c"], ["a b c", "b c d"]]
+@pytest.mark.parametrize("length", [1, 2, 3, 7, 8])
+def test_windows_need_enough_words(spark, length):
+    texts = [" ".join("abcdefghij"[:n_words]) for n_words in range(11)]
+    windows = text.bind(text.spaced_words(F.col("text")), lambda words: text.word_windows(words, length))
+    expected = [[" ".join("abcdefghij"[i : i + length]) for i in range(n_words - length + 1)] for n_words in range(11)]
+    assert evaluate(spark, windows, texts) == expected
 
 
 def test_running_sums_at_every_length(spark):
@@ -54,3 +60,9 @@ def test_a_repeated_row_is_taken_only_as_often_as_chosen(spark):
     taken = take_documents(docs, chosen)
     assert taken.dtypes == docs.dtypes
     assert corpus.bag(taken.select("doc_id", "text").collect()) == {(None, "a"): 2, (1, None): 2}
+
+
+def test_taking_documents_shuffles_each_side_once(spark, corpus_dir, many_partitions):
+    docs = read_table(spark, corpus_dir, "documents")
+    taken = take_documents(docs, materialize(as_documents(docs).select("key", F.lit(1).alias("copies"))))
+    assert taken._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2

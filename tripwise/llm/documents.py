@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from tripwise.sources.tables import require_columns
 
@@ -16,7 +17,9 @@ def as_documents(docs: DataFrame, *also: str) -> DataFrame:
     """
     require_columns(docs, ["doc_id", "text", *also], "The table of documents")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    key = F.struct("doc_id", F.xxhash64(text, *also).alias("content"))
+    # Keys have nullable fields, as they do once stored. Otherwise a join would cast them and shuffle anew.
+    key_type = StructType().add("doc_id", docs.schema["doc_id"].dataType).add("content", LongType())
+    key = F.struct("doc_id", F.xxhash64(text, *also)).cast(key_type)
     return docs.select("doc_id", text.alias("text"), *also, key.alias("key"), F.struct("*").alias("document"))
 
 
