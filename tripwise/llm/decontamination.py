@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.llm.broadcasts import broadcast_if_small
 from tripwise.llm.documents import as_documents, evaluate_once
 from tripwise.llm.text import bind, following_words, plain_words, word_windows
 from tripwise.operators.reshape import union_all
@@ -47,7 +48,7 @@ def find_contamination(
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
     require_columns(benchmark, ["item_id", "text"], "The benchmark")
-    entry_bytes = F.octet_length(F.concat_ws(" ", "window", "item_ids")) + 16 * F.size("item_ids") + _BYTES_PER_ENTRY
+    entry_bytes = F.octet_length("window") + _item_bytes() + _BYTES_PER_ENTRY
     windows, measures = materialize_measured(_benchmark_windows(benchmark, window_words), n_bytes=F.sum(entry_bytes))
     n_slices = math.ceil((measures["n_bytes"] or 1) / broadcast_bytes)
 
@@ -55,12 +56,15 @@ def find_contamination(
     slices = (windows.where(F.pmod("hash", F.lit(n_slices)) == number) for number in range(n_slices))
     found = union_all(materialize(_scan(documents, part, window_words)) for part in slices)
     hits = found.groupBy("key").agg(*(_sorted_union(name).alias(name) for name in ("hit_words", "item_ids")))
+    hits = broadcast_if_small(hits, 4 * F.size("hit_words") + _item_bytes())
 
+    # Words are counted before the join, so that it moves no text unless the caller selects one.
+    counted = documents.withColumn("n_words", F.size(plain_words(F.col("text"))).cast("bigint"))
     hit_words = F.coalesce("hit_words", F.array())
-    return documents.join(hits, "key", "left").select(
+    return counted.join(hits, "key", "left").select(
         "doc_id",
         "document",
-        F.size(plain_words(F.col("text"))).cast("bigint").alias("n_words"),
+        "n_words",
         F.size(hit_words).cast("bigint").alias("n_hit"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
         F.col("hit_words").isNotNull().alias("contaminated"),
@@ -76,6 +80,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     return find_contamination(docs, benchmark, window_words).where("NOT contaminated").select("document.*")
 
 
+def _item_bytes() -> Column:
+    return F.octet_length(F.array_join("item_ids", "")) + 16 * F.size("item_ids")
+
+
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """The distinct windows, each with its hash and the items that have it."""
     items = evaluate_once(benchmark.select("item_id", "text"), words=plain_words(F.col("text").cast("string")))
