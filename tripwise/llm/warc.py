@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tripwise.llm.broadcasts import broadcast_if_small
 from tripwise.llm.files import batches_of, create_file, open_file, part_name, rows_of, unused_folder
 from tripwise.llm.warc_format import RECORD, format_record, parse_records
 from tripwise.operators.joins import join_back
@@ -84,7 +85,8 @@ def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
     original = F.max(F.struct("page_id", "record_id", "url")).alias("original")
     repeated = headers.groupBy(*payload).agg(original, F.count("*").alias("n_pages")).where("n_pages > 1")
     copies = join_back(headers, repeated, payload, size="n_pages", spread_by="record_id")
-    return materialize(copies.where("record_id != original.record_id").select("record_id", "original").distinct())
+    revisits = copies.where("record_id != original.record_id").select("record_id", "original").distinct()
+    return broadcast_if_small(revisits, F.octet_length(F.concat_ws("", "record_id", "original.url")))
 
 
 def _write_archive(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
