@@ -200,8 +200,8 @@ def test_each_tuning_score_picks_its_own_best_forest(spark, small_dir, output):
     ordered = report.sort_values(["mean_score", "n_trees", "max_depth"], ascending=[False, True, True])
     winners = ordered.drop_duplicates("score_name").set_index("score_name")
     assert winners.is_best.all() and report.is_best.sum() == 3
-    groves = ForestModel.load(spark, f"{output}/best_forest").groves
-    delivered = sum(grove.getNumTrees for grove in groves), groves[0].getMaxDepth()
+    forest = ForestModel.load(spark, f"{output}/best_forest")
+    delivered = len(forest.trees), forest.depth
     assert delivered == (winners.n_trees["accuracy"], winners.max_depth["accuracy"])
     assert all(float(row["fit_time_seconds"]) > 0 for row in read_csv(output, "forest_tuning_log"))
 

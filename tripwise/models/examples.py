@@ -2,7 +2,6 @@
 
 Rows with equal features and class become one example that counts its flights. The weighted
 objective stays the same, but each of a learner's many passes reads the distinct examples only.
-A learner that draws samples must draw flights, so for it every flight stays an example of its own.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from tripwise.exceptions import InputError
 from tripwise.operators.features import FeatureSettings
 from tripwise.operators.reshape import lookup
 
-# Every partition sends statistics for every tree node, so beyond a few hundred of them they grow instead.
+# Every partition sends its sums in every pass, so beyond a few hundred of them they grow instead.
 _USUAL_PARTITIONS = 256
 _MIN_PER_PARTITION = 64_000
 _MAX_PER_PARTITION = 500_000
@@ -62,13 +61,6 @@ class Examples:
             raise InputError("There are no rows to fit a model on.")
         return cls(rows, settings, {label: n for label, n, _ in classes}, sum(n for _, _, n in classes))
 
-    @classmethod
-    def of_flights(cls, train: DataFrame, settings: FeatureSettings) -> Examples:
-        """One example for each encoded train row. They are read twice."""
-        if not (class_counts := count_classes(train)):
-            raise InputError("There are no rows to fit a model on.")
-        return cls(train.withColumn("n_flights", F.lit(1)), settings, class_counts, sum(class_counts.values()))
-
     @property
     def n_flights(self) -> int:
         """The train rows that the examples stand for."""
@@ -78,9 +70,8 @@ class Examples:
     def for_spark_ml(self, classes: Sequence[int]) -> Iterator[DataFrame]:
         """The cached ``features``, class-balanced ``weight`` and ``label``, which is an index into ``classes``.
 
-        Spark ML seeds its draws by partition and position, so both are made a function of the data
-        alone. Class weights are cut to as many binary digits as keeps every sum of them exact: a
-        tree's choice between equally good splits then cannot depend on which task finishes first.
+        Partitions and their order are made a function of the data alone. Class weights are cut to as
+        many binary digits as keeps every sum of them exact, whichever task finishes first.
         """
         step = 2.0 ** (self.n_flights.bit_length() - 50)
         weights = {label: round(weight / step) * step for label, weight in balanced_weights(self.class_counts).items()}

@@ -1,0 +1,139 @@
+"""Growing a forest in two phases, as in PLANET (Panda and others, 2009).
+
+Nodes with many examples are split a level at a time: blocks of examples are counted where they lie,
+Spark adds up the counts, and one task per tree picks the splits. Once a node's examples fit a task,
+they are shuffled to one, which grows the whole subtree. The many small nodes of deep trees thus cost
+one shuffle together, not a pass over the data for every few of them. Both phases pick the same splits.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripwise.models.trees import LARGE, NODE, SMALL, Level, Recipe, graft, grow_subtree, new_nodes
+
+SUBTREE_EXAMPLES = 500_000
+_BLOCK_EXAMPLES = 25_000
+_BRANCHES = "tree_no bigint, nodes binary"
+
+# Tasks receive this module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def grow_forest(
+    tallies: DataFrame, n_tallies: int, recipe: Recipe, n_trees: int, subtree_examples: int
+) -> list[np.ndarray]:
+    """The trees, each grown on its own Poisson bootstrap sample of the flights.
+
+    Args:
+        tallies: The columns of the recipe's grid, followed by ``delay_class``, ``n_flights`` and ``row_id``.
+        n_tallies: Their number.
+        recipe: What all trees have in common.
+        n_trees: The size of the forest.
+        subtree_examples: The most examples that one task holds. The trees do not depend on it.
+    """
+    block = F.pmod(F.xxhash64(*tallies.columns), F.lit(1 + n_tallies // _BLOCK_EXAMPLES))
+    examples = tallies.withColumn("block", block)
+    root = new_nodes([1], recipe.class_weights[None], LARGE if n_tallies > subtree_examples else SMALL)
+    forest = [root] * n_trees
+    for _ in range(recipe.depth):
+        if _has(forest, LARGE):
+            forest = _grafted(forest, _split_large_nodes(examples, recipe, forest, subtree_examples))
+    return _grafted(forest, _grow_small_nodes(examples, recipe, forest)) if _has(forest, SMALL) else forest
+
+
+def _has(forest: Sequence[np.ndarray], state: int) -> bool:
+    return any((tree["cell"] == state).any() for tree in forest)
+
+
+def _grafted(forest: Sequence[np.ndarray], branches: DataFrame) -> list[np.ndarray]:
+    by_tree = [[] for _ in forest]
+    for tree_no, nodes in branches.collect():
+        by_tree[tree_no].append(np.frombuffer(nodes, NODE))
+    return [graft(tree, own) for tree, own in zip(forest, by_tree)]
+
+
+def _split_large_nodes(
+    examples: DataFrame, recipe: Recipe, forest: Sequence[np.ndarray], subtree_examples: int
+) -> DataFrame:
+    """One more level. A tree's slots hold the counts of its ``Level``, followed by the examples in each node."""
+
+    def level_of(tree_no: int) -> Level:
+        return Level(recipe, tree_no, forest[tree_no][forest[tree_no]["cell"] == LARGE])
+
+    def count(block: pa.Table) -> pa.Table:
+        parts = [np.empty((3, 0), np.int64)]
+        for tree_no, drawn, at in _bootstrap(block, recipe, forest, LARGE):
+            level = level_of(tree_no)
+            counts = np.append(level.count(drawn, at), np.bincount(at, minlength=len(level.nodes))).astype(np.int64)
+            slots = np.flatnonzero(counts)
+            parts.append(np.stack([np.full(len(slots), tree_no), slots, counts[slots]]))
+        return pa.table(list(np.hstack(parts)), ["tree_no", "slot", "n"])
+
+    def split(sums: pa.Table) -> pa.Table:
+        tree_no = sums["tree_no"][0].as_py()
+        level = level_of(tree_no)
+        slots = np.bincount(sums["slot"].to_numpy(), sums["n"].to_numpy(), level.n_counts + len(level.nodes))
+        counts, sizes = np.split(slots, [level.n_counts])
+        parents, children = level.split(counts)
+        may_be_large = np.repeat(sizes[parents["cell"] >= 0] > subtree_examples, 2)
+        children["cell"][may_be_large & (children["cell"] == SMALL)] = LARGE
+        return _branch(tree_no, np.concatenate([parents, children]))
+
+    counted = examples.groupBy("block").applyInArrow(count, "tree_no bigint, slot bigint, n bigint")
+    summed = counted.groupBy("tree_no", "slot").agg(F.sum("n").alias("n"))
+    return summed.groupBy("tree_no").applyInArrow(split, _BRANCHES)
+
+
+def _grow_small_nodes(examples: DataFrame, recipe: Recipe, forest: Sequence[np.ndarray]) -> DataFrame:
+    """All remaining subtrees. What a block gives to one of them travels as one packed value."""
+
+    def deal(block: pa.Table) -> pa.Table:
+        parcels = []
+        for tree_no, drawn, at in _bootstrap(block, recipe, forest, SMALL):
+            paths = forest[tree_no]["path"][forest[tree_no]["cell"] == SMALL]
+            order = np.argsort(at, kind="stable")
+            reached, starts = np.unique(at[order], return_index=True)
+            for path, parcel in zip(paths[reached], np.split(drawn.take(order), starts[1:])):
+                parcels.append({"tree_no": tree_no, "path": path, "parcel": parcel.tobytes()})
+        schema = pa.schema({"tree_no": pa.int64(), "path": pa.int64(), "parcel": pa.binary()})
+        return pa.Table.from_pylist(parcels, schema)
+
+    def grow(parcels: pa.Table) -> pa.Table:
+        tree_no, path = parcels["tree_no"][0].as_py(), parcels["path"][0].as_py()
+        drawn = np.frombuffer(b"".join(parcels["parcel"].to_pylist()), recipe.grid.example_type)
+        return _branch(tree_no, grow_subtree(recipe, tree_no, path, drawn))
+
+    dealt = examples.groupBy("block").applyInArrow(deal, "tree_no bigint, path bigint, parcel binary")
+    return dealt.groupBy("tree_no", "path").applyInArrow(grow, _BRANCHES)
+
+
+def _bootstrap(
+    block: pa.Table, recipe: Recipe, forest: Sequence[np.ndarray], state: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per tree, the block's drawn examples that reach a node in the state, and which of those nodes each reaches.
+
+    Taking each of ``n`` flights Poisson(1) times is taking their example Poisson(``n``) times. Draws
+    follow the sorted block, so every pass, and every attempt at a lost task, sees the same sample.
+    """
+    block = block.sort_by([(name, "ascending") for name in block.column_names])
+    examples = np.empty(block.num_rows, recipe.grid.example_type)
+    examples["cells"] = recipe.grid.cells([column.to_numpy() for column in block.columns[: recipe.grid.n_columns]])
+    examples["label"], n_flights = block["delay_class"].to_numpy(), block["n_flights"].to_numpy()
+    for tree_no, tree in enumerate(forest):
+        if (is_wanted := tree["cell"] == state).any():
+            examples["n"] = np.random.default_rng([recipe.seed, tree_no, block["block"][0].as_py()]).poisson(n_flights)
+            drawn = examples.compress(examples["n"] > 0)
+            at = recipe.grid.descend(tree, drawn["cells"])
+            yield tree_no, drawn.compress(is_wanted[at]), (np.cumsum(is_wanted) - 1)[at[is_wanted[at]]]
+
+
+def _branch(tree_no: int, nodes: np.ndarray) -> pa.Table:
+    return pa.table({"tree_no": [tree_no], "nodes": [nodes.tobytes()]})

@@ -1,0 +1,176 @@
+"""The arithmetic inside the forest's tasks: binning rows, counting classes and choosing splits.
+
+A tree is an array of ``NODE`` records in order of ``path``, which is 1 for the root and ``2n`` and
+``2n + 1`` for the children of ``n``. Counts are whole numbers and the features that a node may use
+follow from its path, so a split does not depend on where, or in how many parts, its rows were counted.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import cloudpickle
+
+NODE = np.dtype([("path", "<i8"), ("cell", "<i4"), ("gain", "<f4"), ("shares", "<f4", 3)])
+# In place of a cell, a node without a split says whether it is final or how it will be grown.
+LEAF, SMALL, LARGE = -1, -2, -3
+MAX_DEPTH = 30
+
+_N_CLASSES = NODE["shares"].shape[0]
+_MIN_IMPURITY_DECREASE = 1e-12
+
+# Tasks receive this module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class Grid:
+    """Numbers the cells of all features: the bins of each numeric column, then one cell per indicator.
+
+    A row lies in one cell per column. A split at a cell sends a row left if it lies in that cell or
+    in an earlier one of the same feature.
+    """
+
+    def __init__(self, thresholds: Sequence[Sequence[float]], n_codes: Sequence[int]) -> None:
+        self.thresholds = thresholds
+        n_bins = [len(edges) + 1 for edges in thresholds]
+        self.n_columns, self.n_features = len(n_bins) + len(n_codes), len(n_bins) + sum(n_codes)
+        self.column_of = np.repeat(np.arange(self.n_columns), [*n_bins, *n_codes])
+        self.feature_of = np.repeat(np.arange(self.n_features), n_bins + [1] * sum(n_codes))
+        self.first_of = np.searchsorted(self.feature_of, self.feature_of)
+        self.n_cells = len(self.feature_of)
+        cell_type = np.min_scalar_type(self.n_cells)
+        self.example_type = np.dtype([("n", "<i8"), ("label", "u1"), ("cells", cell_type, (self.n_columns,))])
+
+    def cells(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """The cells of rows that are given as their columns of z values and indicator numbers."""
+        binned = [
+            np.searchsorted(self.column_of, column) + np.searchsorted(edges, columns[column])
+            for column, edges in enumerate(self.thresholds)
+        ]
+        indicated = [numbers - 1 + self.n_cells - self.n_features for numbers in columns[len(binned) :]]
+        return np.column_stack(binned + indicated)
+
+    def goes_right(self, cells: np.ndarray, split: np.ndarray) -> np.ndarray:
+        """Whether each row leaves its own split to the right."""
+        own = cells[np.arange(len(cells)), self.column_of[split]]
+        return (own > split) | (own < self.first_of[split])
+
+    def descend(self, tree: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The index of the node without a split at which each row ends."""
+        is_inner, split = tree["cell"] >= 0, tree["cell"].clip(0).astype(np.intp)
+        left = np.where(is_inner, 2 * np.cumsum(is_inner) - 1, np.arange(len(tree)))
+        at = np.zeros(len(cells), np.intp)
+        for _ in range(depth_of(tree)):
+            at = left[at] + (is_inner[at] & self.goes_right(cells, split[at]))
+        return at
+
+
+class Recipe(NamedTuple):
+    """What all trees of a forest are grown by."""
+
+    grid: Grid
+    class_weights: np.ndarray
+    depth: int
+    seed: int
+
+
+class Level:
+    """Open nodes of one tree, and the splits on the features that are drawn for each."""
+
+    def __init__(self, recipe: Recipe, tree_no: int, nodes: np.ndarray) -> None:
+        self.recipe, self.nodes = recipe, nodes
+        self.is_drawn = _draw_features(recipe, tree_no, nodes["path"]).take(recipe.grid.feature_of, axis=1)
+        self.node, self.cell = np.nonzero(self.is_drawn)
+        self.n_counts = _N_CLASSES * (len(nodes) + len(self.cell))
+
+    def count(self, examples: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The flights per class in each node and in each drawn cell, given each example's node. Counts add up."""
+        flights, labels = examples["n"].astype(float), examples["label"].astype(np.intp)
+        # Cells that are not drawn share slot 0, which is cut off at the end.
+        slots = _N_CLASSES * np.cumsum(self.is_drawn) * self.is_drawn.ravel()
+        starts = at * self.recipe.grid.n_cells
+        by_cell = sum(
+            np.bincount(slots[starts + cells] + labels, flights, _N_CLASSES * (len(self.cell) + 1))
+            for cells in examples["cells"].T
+        )
+        by_node = np.bincount(at * _N_CLASSES + labels, flights, _N_CLASSES * len(self.nodes))
+        return np.concatenate([by_node, by_cell[_N_CLASSES:]])
+
+    def split(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes, each split where Gini impurity falls most or else a leaf, and their children.
+
+        Ties go to the first cell. A child is a leaf if it has one class or the full depth, else ``SMALL``.
+        """
+        by_node, by_cell = np.split(counts.reshape(-1, _N_CLASSES), [len(self.nodes)])
+        running = np.cumsum(by_cell, axis=0)
+        feature_start = np.arange(len(self.cell)) - self.cell + self.recipe.grid.first_of[self.cell]
+        n_left = running - (running - by_cell)[feature_start]
+        whole, left, right = (n * self.recipe.class_weights for n in (by_node, n_left, by_node[self.node] - n_left))
+        gains = _purity(left) + _purity(right) - _purity(whole)[self.node]
+
+        numbers = np.arange(len(self.nodes))
+        top_gains = np.maximum.reduceat(gains, np.searchsorted(self.node, numbers))
+        tops = np.flatnonzero(gains == top_gains[self.node])
+        is_split = top_gains > _MIN_IMPURITY_DECREASE * whole.sum(axis=1)
+        best = tops[np.searchsorted(self.node[tops], numbers[is_split])]
+
+        parents = new_nodes(self.nodes["path"], whole, LEAF)
+        parents["cell"][is_split], parents["gain"][is_split] = self.cell[best], gains[best]
+        paths = (2 * parents["path"][is_split, None] + [0, 1]).ravel()
+        sides = np.stack([left[best], right[best]], axis=1).reshape(-1, _N_CLASSES)
+        is_open = (np.count_nonzero(sides, axis=1) > 1) & (paths < 2**self.recipe.depth)
+        return parents, new_nodes(paths, sides, np.where(is_open, SMALL, LEAF))
+
+
+def grow_subtree(recipe: Recipe, tree_no: int, path: int, examples: np.ndarray) -> np.ndarray:
+    """The node at the path and all below it, from all examples that reach it."""
+    grown, nodes, at = [], new_nodes([path], recipe.class_weights[None], SMALL), np.zeros(len(examples), np.intp)
+    while len(nodes):
+        level = Level(recipe, tree_no, nodes)
+        parents, children = level.split(level.count(examples, at))
+        is_open = children["cell"] == SMALL
+        grown += [parents, children[~is_open]]
+        onward = np.full((len(nodes), 2), -1)
+        onward[parents["cell"] >= 0] = np.where(is_open, np.cumsum(is_open) - 1, -1).reshape(-1, 2)
+        splits = parents["cell"].clip(0).astype(np.intp)
+        at = onward.ravel()[2 * at + recipe.grid.goes_right(examples["cells"], splits[at])]
+        nodes, examples, at = children[is_open], examples.compress(at >= 0), at[at >= 0]
+    return np.concatenate(grown)
+
+
+def new_nodes(paths: Sequence[int], weights: np.ndarray, state: int | np.ndarray) -> np.ndarray:
+    """Nodes without a split, whose class shares follow the weights."""
+    nodes = np.zeros(len(paths), NODE)
+    nodes["path"], nodes["cell"], nodes["shares"] = paths, state, weights / weights.sum(axis=1, keepdims=True)
+    return nodes
+
+
+def graft(tree: np.ndarray, branches: Sequence[np.ndarray]) -> np.ndarray:
+    """The tree with the branches' nodes added, or in place of those with the same paths."""
+    nodes = np.concatenate([*branches, tree])
+    return nodes.take(np.unique(nodes["path"], return_index=True)[1])
+
+
+def depth_of(tree: np.ndarray) -> int:
+    """The splits on the longest way from the root to a leaf."""
+    return int(tree["path"][-1]).bit_length() - 1
+
+
+def _purity(weights: np.ndarray) -> np.ndarray:
+    """A node's weight times one minus its Gini impurity."""
+    return sum(weights.T**2) / np.maximum(sum(weights.T), np.finfo(float).tiny)
+
+
+def _draw_features(recipe: Recipe, tree_no: int, paths: np.ndarray) -> np.ndarray:
+    """Per node, a mask of the square root of all features: those with the lowest SplitMix64 hashes."""
+    n_features = recipe.grid.n_features
+    keys = np.random.SeedSequence([recipe.seed, tree_no]).generate_state(n_features, np.uint64)
+    hashes = keys + paths.astype(np.uint64)[:, None] * 0x9E3779B97F4A7C15
+    hashes = (hashes ^ (hashes >> 30)) * 0xBF58476D1CE4E5B9
+    hashes = (hashes ^ (hashes >> 27)) * 0x94D049BB133111EB
+    last = math.ceil(math.sqrt(n_features)) - 1
+    return hashes <= np.partition(hashes, last, axis=1)[:, last, None]

@@ -7,8 +7,6 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Tuning runs the same few hundred generated stages again and again; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Growing a forest shuffles millions of small JVM objects.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
 }
 
 

@@ -72,18 +72,28 @@ def require_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON file, such as learned settings."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, such as a part of a model."""
     file_system, location = _on_file_system(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(json.dumps(content, indent=2, default=str).encode())
+        stream.write(content)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a small JSON file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = _on_file_system(spark, require_path(spark, path))
     with closing(file_system.open(location)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON file, such as learned settings."""
+    write_bytes(spark, path, json.dumps(content, indent=2, default=str).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON file."""
+    return json.loads(read_bytes(spark, path))
 
 
 def read_marker(spark: SparkSession, path: str) -> Any | None:
