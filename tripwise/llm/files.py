@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -40,14 +40,22 @@ def _locate(address: str) -> tuple[FileSystem, str]:
 
 @contextmanager
 def create_file(address: str) -> Iterator[pa.NativeFile]:
-    """Write under a hidden name and rename when done, so that a lost task leaves no partial file in view."""
+    """Write under a hidden name and rename when done, so that a lost task leaves no partial file in view.
+
+    An attempt that fails removes the hidden file that it made.
+    """
     file_system, path = _locate(address)
     folder = posixpath.dirname(path)
     hidden = posixpath.join(folder, f".attempt-{uuid4().hex}")
     file_system.create_dir(folder)
-    with file_system.open_output_stream(hidden, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield stream
-    file_system.move(hidden, path)
+    try:
+        with file_system.open_output_stream(hidden, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+            yield stream
+        file_system.move(hidden, path)
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(hidden)
+        raise
 
 
 def open_file(address: str) -> pa.NativeFile:
