@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tripwise.llm.broadcasts import broadcast_if_small
+from tripwise.llm.broadcasts import broadcast_if_small, store_and_weigh
 from tripwise.llm.files import batches_of, create_file, open_file, part_name, rows_of, unused_folder
 from tripwise.llm.warc_format import RECORD, format_record, parse_records
 from tripwise.operators.joins import join_back
@@ -137,8 +137,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     records = materialize(records)
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     inherited = [name for name in ("payload_bytes", "payload") if name in records.columns]
-    wanted = revisits.groupBy("payload_digest").agg(F.count("*").alias("n_revisits"))
-    originals = responses.groupBy("payload_digest").agg(F.max(F.struct("page_id", *inherited)).alias("original"))
+    wanted, are_few = store_and_weigh(
+        revisits.groupBy("payload_digest").agg(F.count("*").alias("n_revisits")), F.octet_length("payload_digest")
+    )
+    # Where the revisited digests can be broadcast, the other responses are left out before the shuffle.
+    offered = responses.join(F.broadcast(wanted), "payload_digest", "semi") if are_few else responses
+    originals = offered.groupBy("payload_digest").agg(F.max(F.struct("page_id", *inherited)).alias("original"))
     resolved = join_back(
         revisits, wanted.join(originals, "payload_digest", "left"), ["payload_digest"], "n_revisits", "record_id"
     ).withColumns({name: F.col("original")[name] for name in inherited})
