@@ -6,24 +6,16 @@ objective stays the same, but each of a learner's many passes reads the distinct
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.exceptions import InputError
 from tripwise.operators.features import FeatureSettings
 from tripwise.operators.reshape import lookup
 
-# Every partition sends its sums in every pass, so beyond a few hundred of them they grow instead.
-_USUAL_PARTITIONS = 256
-_MIN_PER_PARTITION = 64_000
-_MAX_PER_PARTITION = 500_000
-
 
 def tally(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per combination of the keys and ``delay_class``, with its ``n_flights`` and lowest ``row_id``."""
@@ -48,46 +40,22 @@ class Examples:
     rows: DataFrame
     settings: FeatureSettings
     class_counts: Mapping[int, int]
-    n_examples: int
 
     @classmethod
     def of(cls, tallies: DataFrame, settings: FeatureSettings) -> Examples:
         """Merge encoded ``tally`` rows, which may be keyed more finely than by vector. They are read twice."""
-        rows = tallies.groupBy(*settings.z_columns, *settings.indicator_columns, "delay_class").agg(
-            F.sum("n_flights").alias("n_flights"), F.min("row_id").alias("row_id")
-        )
-        classes = sorted(rows.groupBy("delay_class").agg(F.sum("n_flights"), F.count("*")).collect())
-        if not classes:
+        n_flights = F.sum("n_flights").alias("n_flights")
+        rows = tallies.groupBy(*settings.z_columns, *settings.indicator_columns, "delay_class").agg(n_flights)
+        if not (class_counts := dict(sorted(tallies.groupBy("delay_class").agg(n_flights).collect()))):
             raise InputError("There are no rows to fit a model on.")
-        return cls(rows, settings, {label: n for label, n, _ in classes}, sum(n for _, _, n in classes))
+        return cls(rows, settings, class_counts)
 
     @property
     def n_flights(self) -> int:
         """The train rows that the examples stand for."""
         return sum(self.class_counts.values())
 
-    @contextmanager
-    def for_spark_ml(self, classes: Sequence[int]) -> Iterator[DataFrame]:
-        """The cached ``features``, class-balanced ``weight`` and ``label``, which is an index into ``classes``.
-
-        Partitions and their order are made a function of the data alone. Class weights are cut to as
-        many binary digits as keeps every sum of them exact, whichever task finishes first.
-        """
-        step = 2.0 ** (self.n_flights.bit_length() - 50)
-        weights = {label: round(weight / step) * step for label, weight in balanced_weights(self.class_counts).items()}
-        labels = {label: float(index) for index, label in enumerate(classes)}
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-        per_partition = min(max(self.n_examples / _USUAL_PARTITIONS, _MIN_PER_PARTITION), _MAX_PER_PARTITION)
-        dataset = (
-            self.rows.repartition(math.ceil(self.n_examples / per_partition), "row_id")
-            .sortWithinPartitions("row_id")
-            .select(
-                lookup("delay_class", labels).alias("label", metadata=nominal),
-                (F.col("n_flights") * lookup("delay_class", weights)).alias("weight"),
-                array_to_vector(self.settings.full_vector()).alias("features"),
-            )
-        )
-        try:
-            yield dataset.persist()
-        finally:
-            dataset.unpersist()
+    @property
+    def weight(self) -> Column:
+        """An example's flights, each weighted so that all classes weigh the same."""
+        return F.col("n_flights") * lookup("delay_class", balanced_weights(self.class_counts))

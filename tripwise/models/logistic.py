@@ -1,4 +1,4 @@
-"""Class-balanced multinomial logistic regression, fitted by Spark ML and applied as column expressions."""
+"""Class-balanced multinomial logistic regression, fitted by Newton's method and applied as column expressions."""
 
 from __future__ import annotations
 
@@ -7,24 +7,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.exceptions import CheckFailed
 from tripwise.functions.numbers import total
 from tripwise.models.base import MODEL_FILE, PROBABILITY_COLUMNS, with_probabilities
-from tripwise.models.examples import Examples, balanced_weights
-from tripwise.operators.reshape import lookup
+from tripwise.models.examples import Examples
+from tripwise.models.newton import minimise_log_loss
 from tripwise.schema import CLASSES
 from tripwise.sources.storage import read_json, subfolder, write_json
 from tripwise.sources.tables import small_table
 
 DEFAULT_C = 1.0
-_TOLERANCE = 1e-7
-# Spark adds up gradients in the order of their arrival. Rounding hides the last digits, which depend on that.
-_DECIMALS = 5
-MAX_ITERATIONS = 2000
+MAX_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
@@ -45,36 +40,19 @@ class LogisticModel:
     def fit(cls, examples: Examples, c: float = DEFAULT_C, max_iterations: int = MAX_ITERATIONS) -> Self:
         """Minimise ``c`` times the weighted log loss plus half the squared coefficients.
 
-        Spark averages the loss over the total weight, which balanced weights keep equal to the
-        number of flights, so the matching penalty is one over ``c`` times that number. A fit that
-        has not converged after ``max_iterations`` fails.
+        The result does not depend on how the examples are ordered or partitioned. A fit that has
+        not converged after ``max_iterations`` passes over them fails.
         """
         labels = list(examples.class_counts)
         columns = examples.settings.z_columns, examples.settings.indicator_columns
         if len(labels) == 1:
             return cls({labels[0]: [0.0] * (len(examples.settings.feature_names) + 1)}, *columns)
-        learner = LogisticRegression(
-            family="multinomial",
-            weightCol="weight",
-            regParam=1 / (c * examples.n_flights),
-            standardization=False,
-            tol=_TOLERANCE,
-            maxIter=max_iterations,
-        )
-        with examples.for_spark_ml(labels) as dataset:
-            fitted = learner.fit(dataset)
-        if fitted.summary.totalIterations >= max_iterations:
-            raise CheckFailed(f"Logistic regression with C={c} has not converged after {max_iterations} iterations.")
-        intercepts = fitted.interceptVector.toArray().round(_DECIMALS)
-        matrix = fitted.coefficientMatrix.toArray().round(_DECIMALS)
-        per_class = zip(labels, (intercepts - intercepts.mean()).tolist(), matrix.tolist())
-        return cls({label: [intercept, *slopes] for label, intercept, slopes in per_class}, *columns)
+        return cls(dict(zip(labels, minimise_log_loss(examples, c, max_iterations).tolist())), *columns)
 
     def objective(self, examples: Examples, c: float = DEFAULT_C) -> float:
         """The value that ``fit`` minimises."""
         p_actual = F.get(F.array(*PROBABILITY_COLUMNS), "delay_class")
-        weight = F.col("n_flights") * lookup("delay_class", balanced_weights(examples.class_counts))
-        (loss,) = self.predict(examples.rows).agg(F.sum(-weight * F.log(p_actual))).first()
+        (loss,) = self.predict(examples.rows).agg(F.sum(-examples.weight * F.log(p_actual))).first()
         return c * loss + sum(slope**2 for _, *slopes in self.coefficients.values() for slope in slopes) / 2
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -1,0 +1,139 @@
+"""Newton's method for the class-balanced multinomial log loss with a ridge penalty.
+
+One pass over the examples sums the loss, its gradient and its Hessian, and a handful of passes reach
+the minimum. The examples stay compact, since each has only one indicator per code column.
+
+Every term is rounded to a multiple of one power of two, chosen so that all sums are exact. They are
+then the same to the last bit, however the examples are partitioned and whichever task ends first.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripwise.exceptions import CheckFailed, InputError
+from tripwise.functions.numbers import total
+from tripwise.models.examples import Examples
+from tripwise.operators.features import FeatureSettings
+from tripwise.operators.reshape import lookup
+from tripwise.sources.storage import materialize_measured, scratch_scope
+
+# Tasks receive this module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Room for three code columns with the largest vocabularies. A task's Hessian then has about 300 MB.
+MAX_FEATURES = 3100
+_TOLERANCE = 1e-8
+_EXACT_BITS = 51
+
+
+def minimise_log_loss(examples: Examples, c: float, max_passes: int) -> np.ndarray:
+    """One row per class: its intercept and its coefficients. Each column adds up to 0.
+
+    A step that does not lower the objective is halved. The search ends with the first step that
+    promises to lower it by less than the tolerance, and fails if that takes over ``max_passes``.
+    """
+    settings = examples.settings
+    width = len(settings.feature_names) + 1
+    if width > MAX_FEATURES + 1:
+        raise InputError(f"Logistic regression takes up to {MAX_FEATURES} features; keep fewer values per column.")
+    contrasts = _contrasts(len(examples.class_counts))
+    penalty = np.tile(np.arange(width) > 0, len(contrasts)) / c
+    point, step, lowest = np.zeros(len(penalty)), np.zeros(len(penalty)), math.inf
+
+    def by_class(parameters: np.ndarray) -> np.ndarray:
+        return contrasts.T @ parameters.reshape(-1, width)
+
+    with scratch_scope():
+        rows, unit = _store(examples)
+        for _ in range(max_passes):
+            trial = point + step
+            loss, gradient, hessian = _derivatives(rows, settings, by_class(trial), unit)
+            objective = loss + penalty @ trial**2 / 2
+            if objective >= lowest:
+                step = step / 2
+                continue
+            gradient = gradient + penalty * trial
+            point, step, lowest = trial, -np.linalg.solve(hessian + np.diag(penalty), gradient), objective
+            if abs(gradient @ step) / 2 <= _TOLERANCE * objective:
+                return by_class(point + step)
+    raise CheckFailed(f"Logistic regression with C={c} has not converged after {max_passes} passes.")
+
+
+def _contrasts(n_classes: int) -> np.ndarray:
+    """Orthonormal rows that each add up to 0. Only such changes to the classes' scores move a probability."""
+    rows = np.array([[1] * k + [-k] + [0] * (n_classes - k - 1) for k in range(1, n_classes)])
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _store(examples: Examples) -> tuple[DataFrame, float]:
+    """The examples with their ``label`` from 0 and ``weight``, and the unit in which their sums are exact."""
+    settings = examples.settings
+    label = lookup("delay_class", {name: number for number, name in enumerate(examples.class_counts)})
+    features = [*settings.z_columns, *settings.indicator_columns]
+    largest_term = F.col("weight") * total([F.lit(1.0), *(F.col(name) ** 2 for name in settings.z_columns)])
+    rows, measured = materialize_measured(
+        examples.rows.select(*features, label.alias("label"), examples.weight.alias("weight")),
+        bound=F.sum(F.ceil(largest_term)),
+    )
+    return rows, 2.0 ** (measured["bound"].bit_length() - _EXACT_BITS)
+
+
+def _derivatives(
+    rows: DataFrame, settings: FeatureSettings, coefficients: np.ndarray, unit: float
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss with its gradient and Hessian along the contrasts, which are summed as one bordered matrix."""
+    sum_terms = partial(_sum_terms, settings.z_columns, settings.indicator_columns, coefficients, unit)
+    cells = rows.mapInArrow(sum_terms, "cell bigint, units double")
+    summed = cells.groupBy("cell").agg(F.sum("units").alias("units")).toArrow()
+    size = coefficients[1:].size + 1
+    half = np.zeros((size, size))
+    half.flat[summed["cell"].to_numpy()] = summed["units"].to_numpy() * unit
+    whole = half + half.T - np.diag(half.diagonal())
+    return whole[-1, -1], whole[-1, :-1], whole[:-1, :-1]
+
+
+def _sum_terms(
+    z_columns: Sequence[str],
+    indicator_columns: Sequence[str],
+    coefficients: np.ndarray,
+    unit: float,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """A task's share of the bordered matrix in whole units, with each pair of parameters on one side only."""
+    n_classes, width = coefficients.shape
+    contrasts, size = _contrasts(n_classes), coefficients[1:].size + 1
+    axes = range(len(contrasts))
+    sums = np.zeros(size * size)
+    for batch in batches:
+        labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy() / unit
+        dense = [1.0, *(batch[name].to_numpy() for name in z_columns)]
+        features = [(np.full(len(batch), number), values) for number, values in enumerate(dense)]
+        features += [(batch[name].to_numpy().astype(np.int64), 1.0) for name in indicator_columns]
+
+        scores = sum(coefficients.take(numbers, axis=1) * values for numbers, values in features)
+        scores -= scores.max(axis=0)
+        log_p = scores - np.log(sum(np.exp(scores)))
+        p, own_class = np.exp(log_p), (labels, np.arange(len(batch)))
+        centred = [contrast[:, None] - sum(contrast[:, None] * p) for contrast in contrasts]
+        slopes = [-weights * deviations[own_class] for deviations in centred]
+        curvatures = {(a, b): weights * sum(p * centred[a] * centred[b]) for a in axes for b in axes[a:]}
+
+        sums[-1] += np.rint(-weights * log_p[own_class]).sum()
+        active = [(axis, axis * width + numbers, values) for axis in axes for numbers, values in features]
+        for axis, places, values in active:
+            np.add.at(sums, (size - 1) * size + places, np.rint(slopes[axis] * values))
+        for (a, rows, left), (b, columns, right) in combinations_with_replacement(active, 2):
+            np.add.at(sums, rows * size + columns, np.rint(curvatures[a, b] * (left * right)))
+    filled = np.flatnonzero(sums)
+    yield pa.record_batch({"cell": filled, "units": sums[filled]})
