@@ -35,7 +35,7 @@ def walk_forward(rows: DataFrame, sizes: Mapping[str, int], warm_up: int = WARM_
     def score_month(month: date, n_scored: int) -> tuple:
         earlier = tallies.where(F.col("month_start") < date_literal(month))
         settings = FeatureSettings.learn(earlier, sizes, weight="n_flights")
-        encode = partial(settings.encode, keep=["row_id", "delay_class", "n_flights"])
+        encode = partial(settings.encode, keep=["delay_class", "n_flights"])
         examples = Examples.of(encode(earlier), settings)
         current = encode(tallies.where(F.col("month_start") == date_literal(month)))
         models = (LogisticModel.fit(examples), MajorityBaseline.fit(examples.class_counts))

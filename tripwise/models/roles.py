@@ -78,7 +78,7 @@ def compare_role_sets(rows: DataFrame, sets: Mapping[str, RoleSet], test_share:
 
     def assess(name: str) -> tuple:
         settings = FeatureSettings.learn(earlier, sets[name].categorical, "n_flights", sets[name].numeric)
-        encode = partial(settings.encode, keep=["row_id", "delay_class", "n_flights"])
+        encode = partial(settings.encode, keep=["delay_class", "n_flights"])
         examples = Examples.of(encode(earlier), settings)
         model = LogisticModel.fit(examples)
         loss = model.objective(examples) / examples.n_flights
