@@ -2,13 +2,17 @@
 
 Rows with equal features and class become one example that counts its flights. The weighted
 objective stays the same, but each of a learner's many passes reads the distinct examples only.
+A learner that draws samples must draw flights, so for it every flight stays an example of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,11 @@ from tripwise.exceptions import InputError
 from tripwise.operators.features import FeatureSettings
 from tripwise.operators.reshape import lookup
 
+# Every partition sends statistics for every tree node, so beyond a few hundred of them they grow instead.
+_USUAL_PARTITIONS = 256
+_MIN_PER_PARTITION = 64_000
+_MAX_PER_PARTITION = 500_000
+
 
 def tally(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per combination of the keys and ``delay_class``, with its ``n_flights`` and lowest ``row_id``."""
@@ -35,20 +44,32 @@ def balanced_weights(class_counts: Mapping[int, int]) -> dict[int, float]:
 
 @dataclass(frozen=True)
 class Examples:
-    """Pairs of feature vector and class with their ``n_flights``, and the settings with which they were encoded."""
+    """Pairs of feature vector and class with their ``n_flights``, and the settings with which they were encoded.
+
+    The columns named in ``key`` tell the examples apart.
+    """
 
     rows: DataFrame
     settings: FeatureSettings
     class_counts: Mapping[int, int]
+    n_examples: int
+    key: Sequence[str]
 
     @classmethod
     def of(cls, tallies: DataFrame, settings: FeatureSettings) -> Examples:
         """Merge encoded ``tally`` rows, which may be keyed more finely than by vector. They are read twice."""
-        n_flights = F.sum("n_flights").alias("n_flights")
-        rows = tallies.groupBy(*settings.z_columns, *settings.indicator_columns, "delay_class").agg(n_flights)
-        if not (class_counts := dict(sorted(tallies.groupBy("delay_class").agg(n_flights).collect()))):
+        key = [*settings.z_columns, *settings.indicator_columns, "delay_class"]
+        rows = tallies.groupBy(*key).agg(F.sum("n_flights").alias("n_flights"))
+        if not (classes := sorted(rows.groupBy("delay_class").agg(F.sum("n_flights"), F.count("*")).collect())):
+            raise InputError("There are no rows to fit a model on.")
+        return cls(rows, settings, {label: n for label, n, _ in classes}, sum(n for _, _, n in classes), key)
+
+    @classmethod
+    def of_flights(cls, train: DataFrame, settings: FeatureSettings) -> Examples:
+        """One example for each encoded train row. They are read twice."""
+        if not (counts := count_classes(train)):
             raise InputError("There are no rows to fit a model on.")
-        return cls(rows, settings, class_counts)
+        return cls(train.withColumn("n_flights", F.lit(1)), settings, counts, sum(counts.values()), ["row_id"])
 
     @property
     def n_flights(self) -> int:
@@ -59,3 +80,29 @@ class Examples:
     def weight(self) -> Column:
         """An example's flights, each weighted so that all classes weigh the same."""
         return F.col("n_flights") * lookup("delay_class", balanced_weights(self.class_counts))
+
+    @contextmanager
+    def for_spark_ml(self, classes: Sequence[int]) -> Iterator[DataFrame]:
+        """The cached ``features``, class-balanced ``weight`` and ``label``, which is an index into ``classes``.
+
+        Spark ML seeds its draws by partition and position, so both are made a function of the data
+        alone. Weights are rounded to as many binary digits as keeps every sum of them exact: a
+        tree's choice between equally good splits then cannot depend on which task finishes first.
+        """
+        step = 2.0 ** (self.n_flights.bit_length() - 50)
+        labels = {label: float(index) for index, label in enumerate(classes)}
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
+        per_partition = min(max(self.n_examples / _USUAL_PARTITIONS, _MIN_PER_PARTITION), _MAX_PER_PARTITION)
+        dataset = (
+            self.rows.repartition(math.ceil(self.n_examples / per_partition), *self.key)
+            .sortWithinPartitions(*self.key)
+            .select(
+                lookup("delay_class", labels).alias("label", metadata=nominal),
+                (F.rint(self.weight / step) * step).alias("weight"),
+                array_to_vector(self.settings.full_vector()).alias("features"),
+            )
+        )
+        try:
+            yield dataset.persist()
+        finally:
+            dataset.unpersist()
