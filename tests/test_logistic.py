@@ -7,10 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.support import scattered, session_settings
-from tripwise.exceptions import InputError
 from tripwise.models.examples import Examples
 from tripwise.models.logistic import LogisticModel
-from tripwise.models.newton import MAX_FEATURES
 from tripwise.operators.features import FeatureSettings, Scaling
 from tripwise.plans.dataset import Dataset
 
@@ -24,7 +22,7 @@ def examples(spark, small_dir):
 
 @pytest.fixture(scope="module")
 def model(examples):
-    return LogisticModel.fit(examples, max_iterations=8)
+    return LogisticModel.fit(examples)
 
 
 def by_distance(spark, *tallies):
@@ -32,7 +30,7 @@ def by_distance(spark, *tallies):
     return Examples.of(rows, DISTANCE_ONLY)
 
 
-def test_eight_passes_reach_the_coefficients_of_spark_ml(examples, model):
+def test_the_coefficients_are_those_of_a_tightly_converged_fit(examples, model):
     features = array_to_vector(examples.settings.full_vector()).alias("features")
     rows = examples.rows.select(features, F.col("delay_class").alias("label"), examples.weight.alias("weight"))
     learner = LogisticRegression(weightCol="weight", regParam=1 / examples.n_flights, standardization=False, tol=1e-10)
@@ -60,7 +58,9 @@ def test_two_classes_that_a_feature_separates_converge_under_a_weak_penalty(spar
     assert sorted(predicted.select("delay_class", "predicted_class").collect()) == [(0, 0), (2, 2)]
 
 
-def test_too_many_features_are_refused_before_any_pass(examples):
-    wide = FeatureSettings({}, {"origin": [str(number) for number in range(MAX_FEATURES)]})
-    with pytest.raises(InputError, match="fewer values"):
-        LogisticModel.fit(replace(examples, settings=wide))
+def test_thousands_of_features_are_fitted(spark):
+    wide = FeatureSettings(DISTANCE_ONLY.scaling, {"origin": [str(number) for number in range(4000)]})
+    tallies = [(0.0, 2, 0, 50), (0.0, 2000, 1, 20), (0.0, 4001, 2, 10)]
+    rows = spark.createDataFrame(tallies, "distance_z double, origin_feature int, delay_class int, n_flights bigint")
+    predicted = LogisticModel.fit(Examples.of(rows, wide)).predict(rows)
+    assert sorted(predicted.select("delay_class", "predicted_class").collect()) == [(0, 0), (1, 1), (2, 2)]
