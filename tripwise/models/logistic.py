@@ -21,6 +21,8 @@ from tripwise.sources.tables import small_table
 
 DEFAULT_C = 1.0
 MAX_ITERATIONS = 2000
+# What a fit caches for each example: its sparse vector, and Spark ML's scaled copy of that.
+FIT_BYTES_PER_EXAMPLE = 300
 _TOLERANCE = 1e-8
 # Spark adds up gradients in the order of their arrival. Rounding hides the last digits, which depend on that.
 _DECIMALS = 7
@@ -60,7 +62,7 @@ class LogisticModel:
             tol=_TOLERANCE,
             maxIter=max_iterations,
         )
-        with examples.for_spark_ml(labels) as dataset:
+        with examples.for_spark_ml(labels, few_partitions=True) as dataset:
             fitted = learner.fit(dataset)
         if fitted.summary.totalIterations >= max_iterations:
             raise CheckFailed(f"Logistic regression with C={c} has not converged after {max_iterations} iterations.")

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.concurrency import side_by_side
+from tripwise.concurrency import room_for, side_by_side
 from tripwise.config import Config
 from tripwise.exceptions import InputError
 from tripwise.models.examples import Examples, tally
-from tripwise.models.logistic import LogisticModel
+from tripwise.models.logistic import FIT_BYTES_PER_EXAMPLE, LogisticModel
 from tripwise.models.tuning import scores_by
 from tripwise.operators.evaluation import rounded
 from tripwise.operators.features import FeatureSettings
@@ -66,7 +66,7 @@ def role_sets(config: Config, available: Sequence[str]) -> dict[str, RoleSet]:
 def compare_role_sets(rows: DataFrame, sets: Mapping[str, RoleSet], test_share: float) -> DataFrame:
     """Per set, a logistic model that is learned afresh from the earlier days and scored on the later ones.
 
-    The flights are read once. All fits work on their tallies, and run side by side.
+    The flights are read once. All fits work on their tallies, and run side by side as far as memory allows.
     """
     columns = sorted({name for roles in sets.values() for name in (*roles.numeric, *roles.categorical)})
     stored = materialize(rows.select(*dict.fromkeys(["row_id", "fl_date", "delay_class", *columns])))
@@ -81,11 +81,13 @@ def compare_role_sets(rows: DataFrame, sets: Mapping[str, RoleSet], test_share:
         encode = partial(settings.encode, keep=["delay_class", "n_flights"])
         examples = Examples.of(encode(earlier), settings)
         model = LogisticModel.fit(examples)
-        loss = model.objective(examples) / examples.n_flights
+        # The loss adds up over the stored tallies just as well, which saves merging them once more.
+        loss = model.objective(replace(examples, rows=encode(earlier))) / examples.n_flights
         (score,) = scores_by(model.predict(encode(later))).select(rounded(F.col("macro_f1"), "macro_f1")).first()
         return name, len(settings.feature_names), examples.n_flights, measured["n_scored"], loss, score
 
-    results = dict(zip(sets, side_by_side(rows.sparkSession, [partial(assess, name) for name in sets])))
+    at_once = room_for(rows.sparkSession, measured["n_rows"] * FIT_BYTES_PER_EXAMPLE)
+    results = dict(zip(sets, side_by_side(rows.sparkSession, [partial(assess, name) for name in sets], at_once)))
     schema = "role_set string, n_features int, n_fit bigint, n_scored bigint, fit_loss double, macro_f1 double"
     change = rounded(F.col("macro_f1") - results[STANDARD][-1], "f1_change")
     return small_table(rows.sparkSession, results.values(), schema).select("*", change).coalesce(1)
