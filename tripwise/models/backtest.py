@@ -9,15 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.concurrency import side_by_side
+from tripwise.concurrency import room_for, side_by_side
 from tripwise.functions.dates import date_literal, month_start
 from tripwise.models.baselines import MajorityBaseline
 from tripwise.models.examples import Examples, tally
-from tripwise.models.logistic import LogisticModel
+from tripwise.models.logistic import FIT_BYTES_PER_EXAMPLE, LogisticModel
 from tripwise.models.tuning import scores_by
 from tripwise.operators.evaluation import rounded
 from tripwise.operators.features import INPUT_COLUMNS, FeatureSettings
-from tripwise.sources.storage import materialize
+from tripwise.sources.storage import materialize_measured
 from tripwise.sources.tables import small_table
 
 WARM_UP_MONTHS = 3
@@ -26,10 +26,11 @@ WARM_UP_MONTHS = 3
 def walk_forward(rows: DataFrame, sizes: Mapping[str, int], warm_up: int = WARM_UP_MONTHS) -> DataFrame:
     """Score each month by settings and a logistic model that are learned afresh from all earlier rows.
 
-    The flights are read once. Every month's fit works on their tallies, and the fits run side by side.
+    The flights are read once. Every month's fit works on their tallies, and the fits run side by side
+    as far as memory allows.
     """
     monthly = rows.withColumn("month_start", month_start("fl_date"))
-    tallies = materialize(tally(monthly, "month_start", *INPUT_COLUMNS))
+    tallies, measured = materialize_measured(tally(monthly, "month_start", *INPUT_COLUMNS))
     months = sorted(tallies.groupBy("month_start").sum("n_flights").collect())
 
     def score_month(month: date, n_scored: int) -> tuple:
@@ -42,9 +43,10 @@ def walk_forward(rows: DataFrame, sizes: Mapping[str, int], warm_up: int = WARM_
         scores = [scores_by(model.predict(current)).first().macro_f1 for model in models]
         return month, examples.n_flights, n_scored, *scores
 
+    at_once = room_for(rows.sparkSession, measured["n_rows"] * FIT_BYTES_PER_EXAMPLE)
     results = small_table(
         rows.sparkSession,
-        side_by_side(rows.sparkSession, [partial(score_month, *month) for month in months[warm_up:]]),
+        side_by_side(rows.sparkSession, [partial(score_month, *month) for month in months[warm_up:]], at_once),
         "month_start date, n_fit bigint, n_scored bigint, macro_f1 double, majority_macro_f1 double",
     )
     return results.withColumns({name: rounded(F.col(name), name) for name in ("macro_f1", "majority_macro_f1")})
