@@ -83,3 +83,16 @@ def test_an_approximate_search_depends_on_neither_classes_nor_partitions(spark):
     found = search(spark, train, queries, k=10, reach=0.3, limits=Limits(block_size=16))
     with scattered(spark):
         assert search(spark, train.assign(delay_class=0), queries, 10, 0.3, Limits(block_size=16)) == found
+
+
+def test_cells_travel_as_parcels_and_the_search_stays_exact_far_from_the_origin(spark):
+    train, queries = cloud(7, 900, on_grid=True), cloud(8, 60, on_grid=True, n_codes=4)
+    train["row_id"] = (train.row_id - 450) * 2**53
+    for rows in (train, queries):
+        rows[list(Z_COLUMNS)] += 1e7 + 0.25
+    index = NeighbourIndex.build(distinct_vectors(spark.createDataFrame(train), 5), 5, Limits(64, sheet_size=250))
+    n_parcels, n_entries = index.entries.selectExpr("count(*)", "sum(n_entries)").first()
+    assert n_entries == 8 * len(train.drop_duplicates([*Z_COLUMNS, *INDICATOR_COLUMNS])) > 10 * n_parcels
+    found = index.search(spark.createDataFrame(queries)).selectExpr("row_id", "neighbours.row_id AS ids").collect()
+    nearest = brute_force.nearest(train, queries, 5)
+    assert dict(found) == {row_id: train.row_id.iloc[places].tolist() for row_id, (places, _) in nearest.items()}
