@@ -96,3 +96,9 @@ def test_cells_travel_as_parcels_and_the_search_stays_exact_far_from_the_origin(
     found = index.search(spark.createDataFrame(queries)).selectExpr("row_id", "neighbours.row_id AS ids").collect()
     nearest = brute_force.nearest(train, queries, 5)
     assert dict(found) == {row_id: train.row_id.iloc[places].tolist() for row_id, (places, _) in nearest.items()}
+
+
+def test_an_approximate_search_does_not_depend_on_the_sheets_that_filed_its_index(spark):
+    train, queries = cloud(5, 600, on_grid=True, n_codes=2), cloud(6, 60, on_grid=True, n_codes=2)
+    whole, cut = (search(spark, train, queries, 10, 0.3, Limits(16, sheet_size=size)) for size in (1000, 37))
+    assert whole == cut
