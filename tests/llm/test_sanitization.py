@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+import unicodedata
 from collections import Counter
 from random import Random
 
@@ -46,13 +47,44 @@ def plain_findings(doc):
     return doc["doc_id"], *map(len, spans.values()), hashlib.sha256(listed.encode()).hexdigest(), listed
 
 
+def plain_terms(text):
+    marks = "".join("w" if unicodedata.category(character)[0] in "LMN" else " " for character in text)
+    return {match.span(): text[slice(*match.span())].lower() for match in re.finditer("w+", marks)}
+
+
+def plain_findings_with_terms(docs):
+    findings, outside = list(map(plain_findings, docs)), []
+    n_entity, n_term, n_both = Counter(), Counter(), Counter()
+    for doc, (*_, listed) in zip(docs, findings):
+        text = blanked = doc["text"] or ""
+        entities = set()
+        for kind, *bounds in re.findall(r"(\w+):(\d+):(\d+)", listed):
+            start, end = map(int, bounds)
+            entities.add((kind, text[start:end].lower() if kind in ("email", "ip") else str(digits(text[start:end]))))
+            blanked = blanked[:start].ljust(end) + blanked[end:]
+        outside.append(plain_terms(blanked))
+        terms = {*plain_terms(text).values(), *outside[-1].values()}
+        n_entity.update(entities)
+        n_term.update(terms)
+        n_both.update((entity, term) for entity in entities for term in terms)
+    revealing = {
+        term
+        for (entity, term), n in n_both.items()
+        if math.log(len(docs) * n / n_entity[entity] / (n_term[term] + 0.5 * (n == 1)))
+        >= 0.9 * math.log(len(docs) / n_entity[entity])
+    }
+    for (*base, listed), terms in zip(findings, outside):
+        added = [f"term:{start}:{end}" for (start, end), term in terms.items() if term in revealing]
+        yield *base, ",".join(filter(None, [listed, *added]))
+
+
 def test_identifiers_equal_those_of_a_plain_search(spark, tables, tmp_path):
     random = Random(1)
     pieces = ["1", "25", "4111111111111111", ".", ".", "@", "+", " ", "-", "a", "_", "(", "é", "b.c", "1.2.3"]
     noise = ["".join(random.choices(pieces, k=120)) for _ in range(100)]
     docs = tables["documents"] + documents(*TRICKY, *noise, first_id=2000)
     found = jobs.find_personal_data(spark, write_corpus(tmp_path, clashing=True, documents=docs)).collect()
-    assert bag((*row[:-1], row.spans.partition(",term:")[0]) for row in found) == bag(map(plain_findings, docs))
+    assert bag(map(tuple, found)) == bag(plain_findings_with_terms(docs))
 
 
 def test_long_runs_and_many_mentions_stay_cheap(spark):
@@ -140,3 +172,9 @@ def test_the_threshold_follows_the_formula(spark):
 
 def test_no_documents(spark, empty_dir):
     assert jobs.find_personal_data(spark, empty_dir).collect() == []
+
+
+def test_a_revealing_name_is_also_found_in_a_text_without_an_identifier(spark, tmp_path):
+    docs = documents(*["Zyxwill wrote from zw@example.org"] * 5, "home from Zyxwill", *["nobody wrote from home"] * 60)
+    found = by("doc_id", jobs.find_personal_data(spark, write_corpus(tmp_path, documents=docs)))
+    assert (found[0].spans, found[5].spans, found[6].spans) == ("email:19:33,term:0:7", "term:10:17", "")

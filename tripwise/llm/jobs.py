@@ -59,7 +59,10 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document the number of identifiers of each kind, a digest of their spans, and all spans to be masked."""
+    """Per document the number of identifiers of each kind, a digest of their spans, and all spans to be masked.
+
+    Every text is searched for the terms that reveal an identifier, whether or not it holds one itself.
+    """
 
     def of_kind(kind: str) -> Column:
         return F.filter("spans", lambda span: span["kind"] == kind)
@@ -68,7 +71,7 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.concat(*map(of_kind, kinds))
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
-    return sanitize(read_table(spark, data_dir, "documents")).select(
+    return sanitize(read_table(spark, data_dir, "documents"), everywhere=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(listed(*KINDS), 256).alias("base_sha256"),
