@@ -64,3 +64,10 @@ def test_thousands_of_features_are_fitted(spark):
     rows = spark.createDataFrame(tallies, "distance_z double, origin_feature int, delay_class int, n_flights bigint")
     predicted = LogisticModel.fit(Examples.of(rows, wide)).predict(rows)
     assert sorted(predicted.select("delay_class", "predicted_class").collect()) == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_the_stored_examples_are_distinct_without_another_shuffle(examples):
+    assert "Exchange" not in examples.rows._jdf.queryExecution().executedPlan().toString()
+    regrouped = Examples.of(examples.rows, examples.settings)
+    assert sorted(regrouped.rows.collect()) == sorted(examples.rows.collect())
+    assert (regrouped.n_examples, regrouped.class_counts) == (examples.n_examples, examples.class_counts)

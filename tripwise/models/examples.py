@@ -84,10 +84,15 @@ class Examples:
     key: Sequence[str]
 
     @classmethod
-    def of(cls, tallies: DataFrame, settings: FeatureSettings) -> Examples:
-        """Merge encoded ``tally`` rows, which may be keyed more finely than by vector. They are read twice."""
+    def of(cls, tallies: DataFrame, settings: FeatureSettings, merged: bool = False) -> Examples:
+        """Merge encoded ``tally`` rows, which may be keyed more finely than by vector. They are read twice.
+
+        Tallies that are ``merged`` already, to one per vector and class, are spared a shuffle at each reading.
+        """
         key = [*settings.z_columns, *settings.indicator_columns, "delay_class"]
-        rows = tallies.groupBy(*key).agg(F.sum("n_flights").alias("n_flights"))
+        rows = tallies.select(*key, "n_flights")
+        if not merged:
+            rows = rows.groupBy(*key).agg(F.sum("n_flights").alias("n_flights"))
         if not (classes := sorted(rows.groupBy("delay_class").agg(F.sum("n_flights"), F.count("*")).collect())):
             raise InputError("There are no rows to fit a model on.")
         return cls(rows, settings, {label: n for label, n, _ in classes}, sum(n for _, _, n in classes), key)

@@ -91,4 +91,5 @@ class Dataset:
     @cached_property
     def examples(self) -> Examples:
         """The train side as weighted examples."""
-        return Examples.of(materialize(tally(on_side(self.matrix, "train"), *VECTOR_COLUMNS)), self.settings)
+        tallies = tally(on_side(self.matrix, "train"), *VECTOR_COLUMNS).drop("row_id")
+        return Examples.of(materialize(tallies), self.settings, merged=True)

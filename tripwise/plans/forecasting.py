@@ -83,17 +83,24 @@ def retrain_on_merged_flights(
     Writes ``labelled_flights``, ``leakage_checks``, ``version_comparison`` and ``forecaster_versions``.
     """
     out = OutputFolder.open(spark, output, "retrain_on_merged_flights")
-    merged = merge_feed_into_flights(spark, data_dir, out.root, config).drop("change_kind", "delay_class")
-    newer = Dataset(spark, data_dir, config, flights=merged.withColumn("row_id", F.xxhash64(*FLIGHT_KEY)))
-    require_no_leakage(newer, out)
-    datasets = {"current": Dataset(spark, data_dir, config), "refitted": newer}
-    versions = dict(zip(datasets, side_by_side(spark, [partial(fit_forecaster, data) for data in datasets.values()])))
+    older = Dataset(spark, data_dir, config)
+
+    def refit() -> tuple[Dataset, Forecaster]:
+        merged = merge_feed_into_flights(spark, data_dir, out.root, config).drop("change_kind", "delay_class")
+        data = Dataset(spark, data_dir, config, flights=merged.withColumn("row_id", F.xxhash64(*FLIGHT_KEY)))
+        require_no_leakage(data, out)
+        return data, fit_forecaster(data)
+
+    (newer, refitted), current = side_by_side(spark, [refit, partial(fit_forecaster, older)])
+    datasets = {"current": older, "refitted": newer}
+    versions = {"current": current, "refitted": refitted}
 
     last_cutoff = max(data.cutoff for data in datasets.values())
     unseen = newer.split.where(F.col("fl_date") > date_literal(last_cutoff))
     if unseen.isEmpty():
         raise InputError(f"No merged flight is dated after {last_cutoff}, so the versions cannot be compared.")
-    scores = {name: forecaster.assess(unseen) for name, forecaster in versions.items()}
+    assessments = [partial(forecaster.assess, unseen) for forecaster in versions.values()]
+    scores = dict(zip(versions, side_by_side(spark, assessments)))
     active = max(scores, key=lambda name: scores[name].macro_f1)
     fits = {name: (data.cutoff, data.examples.n_flights) for name, data in datasets.items()}
     comparison = small_table(
