@@ -4,7 +4,8 @@ import pytest
 
 from tests import brute_force
 from tests.support import run_sql, scattered
-from tripwise.models.neighbour_index import Limits, NeighbourIndex, distinct_vectors
+from tripwise.models import neighbour_index
+from tripwise.models.neighbour_index import FEW_CELLS, Limits, NeighbourIndex, distinct_vectors
 from tripwise.models.neighbours import NeighbourModel
 from tripwise.operators.features import INDICATOR_COLUMNS, Z_COLUMNS
 from tripwise.plans import training
@@ -102,3 +103,22 @@ def test_an_approximate_search_does_not_depend_on_the_sheets_that_filed_its_inde
     train, queries = cloud(5, 600, on_grid=True, n_codes=2), cloud(6, 60, on_grid=True, n_codes=2)
     whole, cut = (search(spark, train, queries, 10, 0.3, Limits(16, sheet_size=size)) for size in (1000, 37))
     assert whole == cut
+
+
+def test_candidates_are_stored_again_only_while_other_codes_are_in_reach(spark, monkeypatch):
+    train, queries = cloud(1, 900, on_grid=True), cloud(2, 120, on_grid=True, n_codes=4)
+    index = NeighbourIndex.build(distinct_vectors(spark.createDataFrame(train), 5), 5)
+    materialize, n_stored = neighbour_index.materialize, []
+
+    def counted(rows):
+        stored = materialize(rows)
+        if "found" in rows.columns:
+            n_stored.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(neighbour_index, "materialize", counted)
+    found = index.search(spark.createDataFrame(queries), steps=FEW_CELLS).select("row_id", "neighbours.row_id")
+    nearest = brute_force.nearest(train, queries, 5)
+    assert sorted(found.collect()) == sorted((key, train.row_id.iloc[x].tolist()) for key, (x, _) in nearest.items())
+    # A third of the queries have five neighbours at distance 0.
+    assert n_stored[0] == 120 and 0 < n_stored[2] <= n_stored[1] <= 80
