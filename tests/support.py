@@ -5,10 +5,12 @@ import math
 from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from tripwise.schema import EXPORT_TYPES, STREAM_SCHEMAS, ddl
 from tripwise.sql_definitions import sql_for
@@ -51,6 +53,31 @@ def session_settings(spark, settings):
             spark.conf.set(name, value)
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_actions(spark):
+    """Note the ``plan`` and input ``files`` of each table that is collected, or written as Parquet to a ``path``."""
+    frame, actions = type(spark.range(0)), []
+    collect, write = frame.collect, DataFrameWriter.parquet
+
+    def note(rows, path=None):
+        actions.append({"plan": plan_of(rows), "files": rows.inputFiles(), "path": path})
+
+    def noted_collect(rows):
+        note(rows)
+        return collect(rows)
+
+    def noted_write(writer, path, **options):
+        note(writer._df, path)
+        write(writer, path, **options)
+
+    with patch.object(frame, "collect", noted_collect), patch.object(DataFrameWriter, "parquet", noted_write):
+        yield actions
+
+
 def day(number):
     """The text of a day, counted from 1 January 2018."""
     return (date(2018, 1, 1) + timedelta(days=number)).isoformat()

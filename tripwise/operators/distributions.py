scaling_leak_detection: count each column on its own

Symptom: The job shuffled 159 MB for 72 MB of flights to report 18 rows.
Evidence: After de-duplication it grouped by all six numeric columns at once, which merges almost nothing: 2,566,468 rows and 47 MB went into a second shuffle.
Fix: Tally each column's values by side in one pass, which is all that medians, means and deviations need. vocabulary_leak_detection shares the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 442 -> 355 s, shuffle 1.69 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.35 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 1579 -> 1304 s, shuffle 10.43 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.10 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 452 -> 363 s, shuffle 1.69 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.35 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -35,6 +35,21 @@ def value_counts(rows: DataFrame, columns: Sequence[str], kind: str, weight: str
     return counts.select(F.get(F.lit(list(columns)), "place").alias("column_name"), "value", "n")
 
 
+def column_tallies(
+    rows: DataFrame, columns: Sequence[str], weight: str | None = None, within: Sequence[str] = ()
+) -> DataFrame:
+    """A summary that, weighted by its ``count``, has the same ``value_counts`` as the rows, in each group ``within``.
+
+    Every column is counted on its own, so there is one row per value and not per combination of values.
+    The other columns are null in that row. Those nulls are not gaps, so a last row with only nulls and
+    a negative count takes them out again.
+    """
+    n = count_sum(weight) if weight else F.count("*")
+    is_last = F.grouping_id() == 2 ** len(columns) - 1
+    grouped = rows.groupingSets([*([*within, name] for name in columns), within], *within, *columns)
+    return grouped.agg(F.when(is_last, -n * (len(columns) - 1)).otherwise(n).alias("count"))
+
+
 def number_counts(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """The ``value_counts`` of the numeric features."""
     return value_counts(rows, NUMERIC_COLUMNS, "double", weight)

@@ -11,13 +11,13 @@ from tripwise.concurrency import side_by_side
 from tripwise.config import DEFAULTS, Config
 from tripwise.operators import features, leakage, overlap, sketches
 from tripwise.operators.correlation import delay_correlations
-from tripwise.operators.distributions import code_counts
+from tripwise.operators.distributions import code_counts, column_tallies
 from tripwise.operators.split import on_side
 from tripwise.plans.dataset import Dataset
 from tripwise.schema import CODE_COLUMNS, NUMERIC_COLUMNS
 from tripwise.sources.inputs import read_flights
 from tripwise.sources.reports import OutputFolder
-from tripwise.sources.storage import materialize
+from tripwise.sources.storage import materialize_summary
 
 __all__ = [
     "feature_matrix",
@@ -104,8 +104,8 @@ def require_no_leakage(data: Dataset, out: OutputFolder) -> DataFrame:
 
 
 def _combinations(data: Dataset, columns: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    """The ``count`` of each combination of the columns, on both sides and on the train side alone."""
-    both = materialize(data.records.groupBy("side", *columns).count())
+    """The ``column_tallies`` of each combination of a side and a value: of both sides, and of the train side alone."""
+    both = materialize_summary(column_tallies(data.records, columns, within=["side"]))
     return both, on_side(both, "train")
 
 
