@@ -6,6 +6,8 @@ repeated a billion times costs one row per input partition.
 
 from __future__ import annotations
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,20 @@ def record_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name != "row_id"]
 
 
+def _shuffle_order(rows: DataFrame) -> list[str]:
+    """The ``record_columns`` in an order that compresses well: the numbers last, doubles and integers in turn.
+
+    A shuffled row gives each number eight bytes. A round double fills only the last of them and a small
+    integer only the first, so taking them in turn leaves a few long runs of zeros instead of many short ones.
+    """
+    # Going backwards puts an export's empty last column next to the head of the row, which hardly varies either.
+    names, kinds = record_columns(rows)[::-1], dict(rows.dtypes)
+    doubles = [name for name in names if kinds[name] == "double"]
+    integers = [name for name in names if kinds[name] in ("int", "bigint")]
+    numbers = [name for pair in zip_longest(doubles, integers) for name in pair if name is not None]
+    return [*(name for name in names if name not in numbers), *numbers]
+
+
 def distinct_records(rows: DataFrame) -> DataFrame:
     """Each record's source columns and ``n_copies``, and its lowest ``row_id`` if the rows have one.
 
@@ -27,7 +43,7 @@ def distinct_records(rows: DataFrame) -> DataFrame:
     """
     sources = rows.drop(*DERIVED_COLUMNS)
     first_id = [F.min("row_id").alias("row_id")] if "row_id" in rows.columns else []
-    records = sources.groupBy(record_columns(sources)).agg(*first_id, F.count("*").alias("n_copies"))
+    records = sources.groupBy(_shuffle_order(sources)).agg(*first_id, F.count("*").alias("n_copies"))
     return records.select(*sources.columns, "n_copies")
 
 
